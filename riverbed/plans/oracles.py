@@ -1,0 +1,3 @@
+"""DuckDB SQL stating the expected results of several queries, over the same
+tables registered as views under their names. Tests compare each query with
+its statement."""
