@@ -218,3 +218,77 @@ def municipality_csv(spark: SparkSession, path: str) -> DataFrame:
     from riverbed.sources.files import csv_scan
     return csv_scan(spark, path, MUNICIPALITY_CSV_SCHEMA, sep=";", header=True,
                     encoding="ISO-8859-1", trim_columns=["comunidad", "provincia", "municipio"])
+
+
+# DuckDB statements of the expected results, over the tables as views.
+# A ballot is decoded as: valid UTF-8, valid JSON, Codigo an integer token,
+# Partido read as text; copies of a record are equal in every column.
+_BALLOTS_SQL = """
+    SELECT DISTINCT "partition", "offset", key, try(decode(value)) AS t, "timestamp"
+    FROM ballots WHERE topic = 'votes'"""
+_VOTES_SQL = f"""
+    SELECT "partition", "offset",
+           CASE WHEN json_valid(t) AND json_type(t, '$.Codigo') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract(t, '$.Codigo') AS INTEGER) END AS codigo,
+           CASE WHEN json_valid(t) THEN json_extract_string(t, '$.Partido') END AS partido
+    FROM ({_BALLOTS_SQL})"""
+_MUNIS_SQL = """
+    SELECT codigo, trim(comunidad) AS comunidad, trim(provincia) AS provincia,
+           trim(municipio) AS municipio FROM municipalities"""
+_ENRICHED_SQL = f"SELECT * FROM ({_VOTES_SQL}) v JOIN ({_MUNIS_SQL}) m USING (codigo)"
+
+VOTE_TALLY_SQL = f"""
+SELECT comunidad, provincia, partido, CAST(count(*) AS BIGINT) AS votos
+FROM ({_ENRICHED_SQL}) GROUP BY comunidad, provincia, partido"""
+
+VOTE_RECOUNT_WITHOUT_PROVINCE_SQL = f"""
+SELECT comunidad, provincia, partido, CAST(count(*) AS BIGINT) AS votos
+FROM ({_ENRICHED_SQL}) e
+WHERE NOT coalesce(provincia = (SELECT max(trim(provincia)) FROM municipalities
+                                WHERE codigo = 17350), false)
+GROUP BY comunidad, provincia, partido"""
+
+VOTE_TALLY_REGION_RULE_SQL = f"""
+SELECT comunidad, provincia, partido, CAST(count(*) AS BIGINT) AS votos
+FROM ({_ENRICHED_SQL}) e
+WHERE comunidad IS NOT NULL AND NOT contains(comunidad, 'And')
+GROUP BY comunidad, provincia, partido"""
+
+VOTE_SUMMARY_BY_REGION_SQL = f"""
+SELECT comunidad, partido, CAST(sum(votos) AS BIGINT) AS votos
+FROM ({VOTE_TALLY_SQL}) t
+WHERE votos > 2 AND comunidad LIKE 'And%'
+GROUP BY comunidad, partido"""
+
+VOTE_TOP_TOTALS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY votos DESC, comunidad ASC NULLS FIRST,
+       provincia ASC NULLS FIRST, partido ASC NULLS FIRST) AS INTEGER) AS rank,
+       comunidad, provincia, partido, votos
+FROM ({VOTE_TALLY_SQL}) t
+ORDER BY rank LIMIT 100"""
+
+VOTE_ENRICH_STREAM_SQL = f"""
+SELECT "partition", "offset", codigo AS "CODIGO", comunidad AS "COMUNIDAD",
+       provincia AS "PROVINCIA", municipio AS "MUNICIPIO", partido AS "PARTIDO"
+FROM ({_ENRICHED_SQL}) e"""
+
+BALLOT_DEDUP_SQL = """
+SELECT "partition", "offset", any_value(key) AS key, any_value(value) AS value,
+       any_value("timestamp") AS event_time, CAST(count(*) AS BIGINT) AS copies
+FROM ballots GROUP BY topic, "partition", "offset" """
+
+VOTE_PARTITION_ROUTE_SQL = f"""
+SELECT "partition", "offset",
+       CAST(CASE WHEN regexp_matches(lower(left(try(decode(key)), 1)), '^[0-9a-f]$')
+                 THEN (strpos('0123456789abcdef', lower(left(try(decode(key)), 1))) - 1) % 12
+                 ELSE 0 END AS INTEGER) AS route
+FROM ({_BALLOTS_SQL})"""
+
+RESULTS_UNPIVOT_SQL = """
+SELECT CAST(codigo AS INTEGER) AS codigo, partido, CAST(trim(cell) AS BIGINT) AS votos
+FROM (UNPIVOT (SELECT * EXCLUDE (mesas, censo, votantes, validos) FROM wide_results)
+      ON COLUMNS(* EXCLUDE codigo) INTO NAME partido VALUE cell)
+WHERE regexp_full_match(trim(cell), '[+-]?[0-9]+') AND CAST(trim(cell) AS BIGINT) > 0"""
+
+MUNICIPALITY_INCREMENTAL_SYNC_SQL = """
+SELECT codigo, comunidad, provincia, municipio FROM municipalities"""
