@@ -27,7 +27,8 @@ def haversine_km(lat1, lon1, lat2, lon2, decimals: int | None = 2) -> Column:
     dlat = p2 - p1
     dlon = F.radians(_c(lon2)) - F.radians(_c(lon1))
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    # greatest/least would skip a null term; a null coordinate must stay null.
+    a = F.when(a < 0.0, F.lit(0.0)).when(a > 1.0, F.lit(1.0)).otherwise(a)
     d = F.lit(2 * EARTH_RADIUS_KM) * F.atan2(F.sqrt(a), F.sqrt(1 - a))
     return F.round(d, decimals) if decimals is not None else d
 

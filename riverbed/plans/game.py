@@ -132,3 +132,77 @@ def sightings_near_players(spark: SparkSession, data_dir: str, km: float = 50.0)
     return pairs.select("player_id", F.col("center_lat").alias("player_lat"),
                         F.col("center_lon").alias("player_lon"), "partition", "offset", "name",
                         "distance_km")
+
+
+# DuckDB statements of the expected results, over the tables as views.
+_GAME_SQL = """
+    SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value, try(decode(value)) AS t
+    FROM game_feed"""
+
+GAME_LIVE_COUNTERS_SQL = f"""
+SELECT CAST(count(*) FILTER (WHERE topic = 'pokemons') AS BIGINT) AS sightings,
+       CAST(coalesce(sum(CASE WHEN topic = 'users' AND value IS NOT NULL THEN 1
+                              WHEN topic = 'users' THEN -1 ELSE 0 END), 0) AS BIGINT)
+         AS users_online
+FROM ({_GAME_SQL})"""
+
+GAME_COUNTER_TRACE_SQL = f"""
+SELECT topic, "partition", "offset",
+       CAST(sum(CASE WHEN topic = 'pokemons' THEN 1 ELSE 0 END) OVER w AS BIGINT) AS sightings,
+       CAST(sum(CASE WHEN topic = 'users' AND value IS NOT NULL THEN 1
+                     WHEN topic = 'users' THEN -1 ELSE 0 END) OVER w AS BIGINT) AS users_online
+FROM ({_GAME_SQL}) WHERE topic IN ('pokemons', 'users')
+WINDOW w AS (ORDER BY "timestamp", topic, "partition", "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+LOGIN_NOTICES_SQL = f"""
+SELECT "partition", "offset", json_extract_string(t, '$.id') AS user_id,
+       json_extract_string(t, '$.name') AS name, "timestamp" AS login_time
+FROM ({_GAME_SQL})
+WHERE topic = 'users' AND value IS NOT NULL AND json_valid(t)
+  AND json_extract_string(t, '$.id') IS NOT NULL"""
+
+ONLINE_USERS_SQL = f"""
+SELECT user_id,
+       CASE WHEN json_valid(t) THEN json_extract_string(t, '$.name') END AS name,
+       CASE WHEN json_valid(t) AND json_type(t, '$.age') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(t, '$.age') AS INTEGER) END AS age,
+       "timestamp" AS since
+FROM (SELECT try(decode(key)) AS user_id, t, value, "timestamp",
+             row_number() OVER (PARTITION BY try(decode(key))
+                                ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) AS rn
+      FROM ({_GAME_SQL}) WHERE topic = 'users' AND key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL"""
+
+ONLINE_USERS_COUNT_SQL = f"SELECT CAST(count(*) AS BIGINT) AS users FROM ({ONLINE_USERS_SQL})"
+
+_SIGHTINGS_SQL = f"""
+    SELECT "partition", "offset",
+           CASE WHEN json_valid(t) THEN json_extract_string(t, '$.Name') END AS name,
+           CASE WHEN json_valid(t) THEN json_extract_string(t, '$.Type') END AS type,
+           CASE WHEN json_valid(t) AND json_type(t, '$.lat') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(t, '$.lat') AS DOUBLE) END AS lat,
+           CASE WHEN json_valid(t) AND json_type(t, '$.lon') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(t, '$.lon') AS DOUBLE) END AS lon
+    FROM ({_GAME_SQL}) WHERE topic = 'pokemons'"""
+
+
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    raw = (f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + "
+           f"cos(radians({lat1})) * cos(radians({lat2})) * "
+           f"pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))")
+    a = f"(CASE WHEN {raw} < 0 THEN 0.0 WHEN {raw} > 1 THEN 1.0 ELSE {raw} END)"
+    return f"round(2 * 6371.0 * atan2(sqrt({a}), sqrt(1 - {a})), 2)"
+
+
+SIGHTINGS_NEAR_POINT_SQL = f"""
+SELECT "partition", "offset", name, type, lat, lon, d AS distance_km
+FROM (SELECT *, {_haversine_sql('40.3222', '-3.5767', 'lat', 'lon')} AS d FROM ({_SIGHTINGS_SQL}))
+WHERE d < 50"""
+
+SIGHTINGS_NEAR_PLAYERS_SQL = f"""
+SELECT player_id, player_lat, player_lon, "partition", "offset", name, d AS distance_km
+FROM (SELECT p.player_id, p.lat AS player_lat, p.lon AS player_lon, s."partition", s."offset",
+             s.name, {_haversine_sql('p.lat', 'p.lon', 's.lat', 's.lon')} AS d
+      FROM players p, ({_SIGHTINGS_SQL}) s)
+WHERE d < 50"""

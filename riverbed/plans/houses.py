@@ -222,3 +222,51 @@ def house_price_predict(spark: SparkSession, data_dir: str, path: str | None = N
         model, _ = train_price_model(spark, data_dir, path)
     on_sale = read_table(spark, data_dir, "house_listings").where(F.col("price").isNull())
     return on_sale.select("id", linear_prediction(model, FEATURES).alias("predicted_price"))
+
+
+# DuckDB statements of the expected results, over the tables as views.
+_SALES_SQL = """
+    SELECT DISTINCT "partition", "offset", "timestamp", try(decode(value)) AS t
+    FROM house_sales WHERE topic = 'houses'"""
+_PRICED_SQL = f"""
+    SELECT "partition", "offset", "timestamp",
+           CASE WHEN json_valid(t) AND json_type(t, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN CAST(json_extract(t, '$.price') AS DOUBLE) END AS price,
+           CASE WHEN json_valid(t) AND json_type(t, '$.yr_built') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract(t, '$.yr_built') AS BIGINT) END AS yr_built
+    FROM ({_SALES_SQL})"""
+
+
+def _decade_windows_sql(size_s: int, slide_s: int) -> str:
+    copies = size_s // slide_s
+    return f"""
+SELECT decade_built, window_start, window_start + {size_s * 1000} AS window_end,
+       sum(price) / count(price) AS avg_price, CAST(count(price) AS BIGINT) AS num_houses
+FROM (
+  SELECT yr_built - (yr_built % 10 + 10) % 10 AS decade_built, price,
+         (CAST(floor(epoch_ms("timestamp") / {slide_s * 1000}) AS BIGINT) - k) * {slide_s * 1000}
+           AS window_start
+  FROM ({_PRICED_SQL}), range({copies}) r(k)
+) GROUP BY decade_built, window_start"""
+
+
+HOUSE_PRICE_DECADE_TUMBLING_SQL = _decade_windows_sql(120, 120)
+HOUSE_PRICE_DECADE_HOPPING_SQL = _decade_windows_sql(300, 60)
+
+HOUSE_PRICE_YEAR_RUNNING_SQL = f"""
+SELECT yr_built, sum(price) / count(price) AS avg_price, CAST(count(price) AS BIGINT) AS num_houses
+FROM ({_PRICED_SQL}) GROUP BY yr_built"""
+
+HOUSE_DASHBOARD_CLOSED_WINDOWS_SQL = f"""
+SELECT window_start, window_end, decade_built, num_houses, avg_price,
+       coalesce(CAST(decade_built AS VARCHAR), 'null') || ': ' || CAST(num_houses AS VARCHAR)
+       || ' houses at ' || coalesce(printf('%.2f', round(avg_price, 2)), 'null') || '$' AS line
+FROM ({HOUSE_PRICE_DECADE_TUMBLING_SQL})
+WHERE window_end <= (SELECT max(epoch_ms("timestamp")) FROM house_sales)"""
+
+HOUSE_SALES_BY_DECADE_STREAM_SQL = f"""
+SELECT "partition", "offset", price, yr_built - (yr_built % 10 + 10) % 10 AS decade_built,
+       "timestamp" AS event_time
+FROM ({_PRICED_SQL}) p
+WHERE "offset" IS NOT NULL AND ("partition", "offset") IN (
+  SELECT ("partition", "offset") FROM ({_SALES_SQL}) WHERE json_valid(t) AND json_type(t) = 'OBJECT')"""
