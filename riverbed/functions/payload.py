@@ -41,10 +41,12 @@ def decode_delimited(value, schema: str, sep: str = ",") -> Column:
     """Positional fields of a delimited payload, typed by ``schema``.
 
     A missing field is null, extra fields are ignored and a field that does not
-    convert to its type is null.
+    convert to its type is null. A value that is not valid UTF-8 is malformed
+    and gives all nulls.
     """
     st = DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    parts = F.split(decode_text(value), sep, -1)
+    text = _c(value).cast("string")
+    parts = F.split(F.when(F.is_valid_utf8(text), text), sep, -1)
     fields = [_typed(F.try_element_at(parts, F.lit(i)), f.dataType).alias(f.name)
               for i, f in enumerate(st.fields, start=1)]
     return F.struct(*fields)

@@ -44,3 +44,7 @@ def sync_table(spark: SparkSession, source_url: str, source_table: str, sink_url
     if count:
         new_rows.write.mode("append").jdbc(sink_url, sink_table, properties=props)
     return count
+
+
+# DuckDB statement of the expected result of a first run (no id copied yet).
+ACCOUNT_INCREMENTAL_SYNC_SQL = "SELECT id, nombre, edad FROM accounts"

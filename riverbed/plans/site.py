@@ -198,3 +198,124 @@ def order_address_city(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = orders_from(_feed(spark, data_dir, "orders_local"), {"orders_local": "LOCAL"})
     flat = flatten_struct(orders.select("orderid", "address"), "address")
     return flat.select("orderid", "city", "state", "zipcode")
+
+
+# DuckDB statements of the expected results, over the tables as views.
+_SITE_SQL = """
+    SELECT DISTINCT topic, "partition", "offset", "timestamp", try(decode(key)) AS k,
+           value, try(decode(value)) AS t
+    FROM site_feed"""
+
+
+def _jint(path: str, typ: str = "BIGINT", t: str = "t") -> str:
+    return (f"CASE WHEN json_valid({t}) AND json_type({t}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract({t}, '{path}') AS {typ}) END")
+
+
+def _jdbl(path: str, t: str = "t") -> str:
+    return (f"CASE WHEN json_valid({t}) AND json_type({t}, '{path}') IN "
+            f"('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract({t}, '{path}') AS DOUBLE) END")
+
+
+def _jstr(path: str, t: str = "t") -> str:
+    return f"CASE WHEN json_valid({t}) THEN json_extract_string({t}, '{path}') END"
+
+
+PAGEVIEW_DECODE_SQL = f"""
+SELECT "partition", "offset",
+       CASE WHEN regexp_full_match(trim(list_extract(p, 1)), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(list_extract(p, 1)) AS BIGINT) END AS viewtime,
+       list_extract(p, 2) AS userid, list_extract(p, 3) AS pageid, "timestamp" AS event_time
+FROM (SELECT *, string_split(t, ',') AS p FROM ({_SITE_SQL}) WHERE topic = 'pageviews')"""
+
+SITE_USERS_CURRENT_SQL = f"""
+SELECT k AS user_key, {_jint('$.registertime')} AS registertime, {_jstr('$.gender')} AS gender,
+       {_jstr('$.regionid')} AS regionid, {_jstr('$.userid')} AS userid, "timestamp" AS since
+FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY "timestamp" DESC, "offset" DESC,
+                                   "partition" DESC) AS rn
+      FROM ({_SITE_SQL}) WHERE topic = 'users' AND k IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL"""
+
+_ENRICHED_VIEWS_SQL = f"""
+    WITH rows AS (
+      SELECT "partition", "offset", userid AS k, pageid, event_time AS ts, 1 AS side,
+             NULL AS st
+      FROM ({PAGEVIEW_DECODE_SQL})
+      UNION ALL
+      SELECT "partition", "offset", k, NULL, "timestamp", 0,
+             {{'userid': {_jstr('$.userid')}, 'regionid': {_jstr('$.regionid')},
+               'gender': {_jstr('$.gender')}, 'deleted': value IS NULL}}
+      FROM ({_SITE_SQL}) WHERE topic = 'users' AND k IS NOT NULL
+    ), marked AS (
+      SELECT *, last_value(st IGNORE NULLS) OVER (
+                  PARTITION BY k ORDER BY ts, side, "offset", "partition"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cur
+      FROM rows
+    )
+    SELECT "partition", "offset",
+           CASE WHEN NOT cur.deleted THEN cur.userid END AS userid, pageid,
+           CASE WHEN NOT cur.deleted THEN cur.regionid END AS regionid,
+           CASE WHEN NOT cur.deleted THEN cur.gender END AS gender, ts
+    FROM marked WHERE side = 1"""
+
+PAGEVIEW_ENRICH_SQL = f"""
+SELECT "partition", "offset", userid, pageid, regionid, gender FROM ({_ENRICHED_VIEWS_SQL})"""
+
+PAGEVIEW_FEMALE_SQL = f"SELECT * FROM ({PAGEVIEW_ENRICH_SQL}) WHERE gender = 'FEMALE'"
+
+PAGEVIEW_REGION_LIKE_SQL = f"""
+SELECT * FROM ({PAGEVIEW_FEMALE_SQL}) WHERE regionid LIKE '%_8' OR regionid LIKE '%_9'"""
+
+PAGEVIEW_REGION_WINDOWS_SQL = f"""
+SELECT window_start, window_start + 30000 AS window_end, gender, regionid,
+       CAST(count(*) AS BIGINT) AS numusers
+FROM (SELECT *, CAST(floor(epoch_ms(ts) / 30000) AS BIGINT) * 30000 AS window_start
+      FROM ({_ENRICHED_VIEWS_SQL}))
+GROUP BY window_start, gender, regionid HAVING count(*) > 1"""
+
+PAGEVIEW_USER_PAGE_WINDOWS_SQL = f"""
+SELECT window_start, window_start + 60000 AS window_end, userid, pageid,
+       CAST(count(*) AS BIGINT) AS visits
+FROM (SELECT *, CAST(floor(epoch_ms(event_time) / 60000) AS BIGINT) * 60000 AS window_start
+      FROM ({PAGEVIEW_DECODE_SQL}))
+GROUP BY window_start, userid, pageid HAVING count(*) > 1"""
+
+ORDER_SHIPMENT_WITHIN_HOUR_SQL = f"""
+SELECT o.order_id, o.total_amount, o.customer_name, s.shipment_id, s.warehouse
+FROM (SELECT {_jint('$.order_id')} AS order_id, {_jdbl('$.total_amount')} AS total_amount,
+             {_jstr('$.customer_name')} AS customer_name, "timestamp" AS ts
+      FROM ({_SITE_SQL}) WHERE topic = 'new_orders') o
+JOIN (SELECT {_jint('$.order_id')} AS order_id, {_jint('$.shipment_id')} AS shipment_id,
+             {_jstr('$.warehouse')} AS warehouse, "timestamp" AS ts
+      FROM ({_SITE_SQL}) WHERE topic = 'shipments') s
+  ON o.order_id = s.order_id AND s.ts >= o.ts - INTERVAL 1 HOUR AND s.ts <= o.ts + INTERVAL 1 HOUR"""
+
+
+def _current_sql(topic: str, cols: str) -> str:
+    return f"""
+      SELECT {cols} FROM (
+        SELECT *, row_number() OVER (PARTITION BY k ORDER BY "timestamp" DESC, "offset" DESC,
+                                     "partition" DESC) AS rn
+        FROM ({_SITE_SQL}) WHERE topic = '{topic}' AND k IS NOT NULL)
+      WHERE rn = 1 AND value IS NOT NULL"""
+
+
+WAREHOUSE_CURRENT_JOIN_SQL = f"""
+SELECT l.warehouse_id, l.city, l.country, s.square_footage
+FROM ({_current_sql('warehouse_location', f"{_jint('$.warehouse_id')} AS warehouse_id, "
+                    f"{_jstr('$.city')} AS city, {_jstr('$.country')} AS country")}) l
+JOIN ({_current_sql('warehouse_size', f"{_jint('$.warehouse_id')} AS warehouse_id, "
+                    f"{_jdbl('$.square_footage')} AS square_footage")}) s
+  ON l.warehouse_id = s.warehouse_id"""
+
+ORDERS_TAGGED_UNION_SQL = f"""
+SELECT CASE topic WHEN 'orders_local' THEN 'LOCAL' ELSE '3RD PARTY' END AS src,
+       "partition", "offset", {_jint('$.orderid')} AS orderid,
+       {_jint('$.ordertime')} AS ordertime, {_jstr('$.itemid')} AS itemid,
+       {_jdbl('$.orderunits')} AS orderunits
+FROM ({_SITE_SQL}) WHERE topic IN ('orders_local', 'orders_3rdparty')"""
+
+ORDER_ADDRESS_CITY_SQL = f"""
+SELECT {_jint('$.orderid')} AS orderid, {_jstr('$.address.city')} AS city,
+       {_jstr('$.address.state')} AS state, {_jint('$.address.zipcode', 'INTEGER')} AS zipcode
+FROM ({_SITE_SQL}) WHERE topic = 'orders_local'"""
