@@ -244,7 +244,7 @@ SELECT decade_built, window_start, window_start + {size_s * 1000} AS window_end,
        sum(price) / count(price) AS avg_price, CAST(count(price) AS BIGINT) AS num_houses
 FROM (
   SELECT yr_built - (yr_built % 10 + 10) % 10 AS decade_built, price,
-         (CAST(floor(epoch_ms("timestamp") / {slide_s * 1000}) AS BIGINT) - k) * {slide_s * 1000}
+         (CAST(floor((epoch_us("timestamp") // 1000) / {slide_s * 1000}) AS BIGINT) - k) * {slide_s * 1000}
            AS window_start
   FROM ({_PRICED_SQL}), range({copies}) r(k)
 ) GROUP BY decade_built, window_start"""
@@ -262,7 +262,7 @@ SELECT window_start, window_end, decade_built, num_houses, avg_price,
        coalesce(CAST(decade_built AS VARCHAR), 'null') || ': ' || CAST(num_houses AS VARCHAR)
        || ' houses at ' || coalesce(printf('%.2f', round(avg_price, 2)), 'null') || '$' AS line
 FROM ({HOUSE_PRICE_DECADE_TUMBLING_SQL})
-WHERE window_end <= (SELECT max(epoch_ms("timestamp")) FROM house_sales)"""
+WHERE window_end <= (SELECT max((epoch_us("timestamp") // 1000)) FROM house_sales)"""
 
 HOUSE_SALES_BY_DECADE_STREAM_SQL = f"""
 SELECT "partition", "offset", price, yr_built - (yr_built % 10 + 10) % 10 AS decade_built,

@@ -269,14 +269,14 @@ SELECT * FROM ({PAGEVIEW_FEMALE_SQL}) WHERE regionid LIKE '%_8' OR regionid LIKE
 PAGEVIEW_REGION_WINDOWS_SQL = f"""
 SELECT window_start, window_start + 30000 AS window_end, gender, regionid,
        CAST(count(*) AS BIGINT) AS numusers
-FROM (SELECT *, CAST(floor(epoch_ms(ts) / 30000) AS BIGINT) * 30000 AS window_start
+FROM (SELECT *, CAST(floor((epoch_us(ts) // 1000) / 30000) AS BIGINT) * 30000 AS window_start
       FROM ({_ENRICHED_VIEWS_SQL}))
 GROUP BY window_start, gender, regionid HAVING count(*) > 1"""
 
 PAGEVIEW_USER_PAGE_WINDOWS_SQL = f"""
 SELECT window_start, window_start + 60000 AS window_end, userid, pageid,
        CAST(count(*) AS BIGINT) AS visits
-FROM (SELECT *, CAST(floor(epoch_ms(event_time) / 60000) AS BIGINT) * 60000 AS window_start
+FROM (SELECT *, CAST(floor((epoch_us(event_time) // 1000) / 60000) AS BIGINT) * 60000 AS window_start
       FROM ({PAGEVIEW_DECODE_SQL}))
 GROUP BY window_start, userid, pageid HAVING count(*) > 1"""
 

@@ -111,3 +111,81 @@ def keyed_line_join_from(feed: DataFrame, bucket_seconds: int = 3600) -> DataFra
 def keyed_line_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed event lines joined to the keyed table of lines as of each event."""
     return keyed_line_join_from(_feed(spark, data_dir, ["left", "right"]))
+
+
+# DuckDB statements of the expected results, over the tables as views.
+_LINES_SQL = """
+    SELECT DISTINCT "partition", "offset", "timestamp", try(decode(value)) AS t
+    FROM text_feed WHERE topic = 'lines'"""
+
+WORD_COUNT_RUNNING_SQL = f"""
+SELECT word, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT unnest(string_split(t, ' ')) AS word FROM ({_LINES_SQL}) WHERE t IS NOT NULL)
+GROUP BY word"""
+
+WORD_COUNT_NORMALIZED_SQL = f"""
+SELECT word, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT unnest(CASE WHEN l = '' THEN [''] WHEN NOT regexp_matches(l, '[A-Za-z0-9_]') THEN []
+                         ELSE regexp_split_to_array(regexp_replace(l, '[^A-Za-z0-9_]+$', ''),
+                                                    '[^A-Za-z0-9_]+') END) AS word
+      FROM (SELECT lower(t) AS l FROM ({_LINES_SQL}) WHERE t IS NOT NULL))
+GROUP BY word"""
+
+WORD_COUNT_PER_BATCH_SQL = f"""
+SELECT batch_start, word, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT date_trunc('second', "timestamp") AS batch_start,
+             unnest(string_split(t, ' ')) AS word
+      FROM ({_LINES_SQL}) WHERE t IS NOT NULL)
+GROUP BY batch_start, word"""
+
+
+def _word_windows_sql(size_ms: int, slide_ms: int) -> str:
+    return f"""
+SELECT window_start, window_start + {size_ms} AS window_end, word,
+       CAST(count(*) AS BIGINT) AS count
+FROM (SELECT (CAST(floor((epoch_us("timestamp") // 1000) / {slide_ms}) AS BIGINT) - k) * {slide_ms}
+               AS window_start, word
+      FROM (SELECT "timestamp", unnest(string_split(t, ' ')) AS word
+            FROM ({_LINES_SQL}) WHERE t IS NOT NULL), range({size_ms // slide_ms}) r(k))
+GROUP BY window_start, word"""
+
+
+WORD_COUNT_SLIDING_SQL = _word_windows_sql(30_000, 10_000)
+WORD_COUNT_MINUTE_TOPIC_SQL = _word_windows_sql(60_000, 60_000)
+
+WORDS_PER_MESSAGE_SQL = f"""
+SELECT "partition", "offset",
+       CAST(len(string_split(trim(regexp_replace(t, '[ ,.\\t\\n]+', ' ', 'g')), ' ')) AS INTEGER)
+         AS words,
+       CAST(len(string_split(regexp_replace(t, '[ ,.\\t\\n]+', ' ', 'g'), ' ')) AS INTEGER)
+         AS words_untrimmed
+FROM ({_LINES_SQL})"""
+
+DIGITS_ONLY_SQL = f"""
+SELECT "partition", "offset",
+       coalesce(nullif(regexp_replace(regexp_replace(t, '[^0-9]', '', 'g'), '^0+', ''), ''), '0')
+         AS digits
+FROM ({_LINES_SQL}) WHERE t IS NOT NULL"""
+
+ERROR_LINE_ROUTE_SQL = f"""
+SELECT "partition", "offset", 'ERROR' AS key, substr(t, 7) AS rest,
+       CAST(length(t) AS INTEGER) AS length
+FROM ({_LINES_SQL}) WHERE starts_with(t, 'ERROR:')"""
+
+KEYED_LINE_TABLE_JOIN_SQL = """
+WITH lines AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", try(decode(value)) AS t
+  FROM text_feed WHERE topic IN ('left', 'right')
+), split AS (
+  SELECT *, CASE WHEN strpos(t, ',') > 0 THEN left(t, strpos(t, ',') - 1) ELSE t END AS k,
+            CASE WHEN strpos(t, ',') > 0 THEN substr(t, strpos(t, ',') + 1) ELSE t END AS rest
+  FROM lines
+), marked AS (
+  SELECT *, last_value(CASE WHEN topic = 'right' THEN {'v': rest} END IGNORE NULLS) OVER (
+              PARTITION BY k ORDER BY "timestamp", CASE WHEN topic = 'right' THEN 0 ELSE 1 END,
+                                      "offset", "partition"
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cur
+  FROM split
+)
+SELECT "partition", "offset", k AS key, rest || ',' || coalesce(cur.v, 'null') AS value
+FROM marked WHERE topic = 'left'"""

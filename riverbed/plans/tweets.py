@@ -167,3 +167,82 @@ def archive_profile_join(spark: SparkSession, data_dir: str) -> DataFrame:
         p.getField("name").alias("name")))
     joined = archive.join(profiles, archive["userId"] == profiles["_pid"], "inner")
     return joined.select("id", "userId", "createdAt", "name")
+
+
+# DuckDB statements of the expected results, over the tables as views.
+_TWEET_SQL = """
+    SELECT DISTINCT topic, "partition", "offset", "timestamp", try(decode(value)) AS t
+    FROM tweet_feed"""
+_VALID_MESSAGES_SQL = f"""
+    SELECT * FROM ({_TWEET_SQL})
+    WHERE topic = 'stream' AND json_valid(t) AND json_type(t) = 'OBJECT'
+      AND json_type(t, '$.id') IN ('BIGINT', 'UBIGINT') AND json_type(t, '$.text') = 'VARCHAR'
+      AND json_type(t, '$.user') = 'OBJECT'
+      AND json_type(t, '$.user.id') IN ('BIGINT', 'UBIGINT')"""
+
+TWEET_DROP_MALFORMED_SQL = f"""
+SELECT "partition", "offset", CAST(json_extract(t, '$.id') AS BIGINT) AS id,
+       json_extract_string(t, '$.text') AS text,
+       CAST(json_extract(t, '$.user.id') AS BIGINT) AS user_id,
+       json_extract_string(t, '$.user.screen_name') AS screen_name,
+       json_extract_string(t, '$.created_at') AS created_at
+FROM ({_VALID_MESSAGES_SQL})"""
+
+TWEET_ASCII_TEXT_SQL = f"""
+SELECT "partition", "offset", CAST(json_extract(t, '$.id') AS BIGINT) AS id,
+       regexp_replace(json_extract_string(t, '$.text'), '[^\\x00-\\x7F]', '', 'g') AS text_ascii
+FROM ({_VALID_MESSAGES_SQL})"""
+
+TWEET_HASHTAG_FILTER_SQL = f"""
+SELECT "partition", "offset", CAST(json_extract(t, '$.id') AS BIGINT) AS id,
+       json_extract_string(t, '$.text') AS text
+FROM ({_VALID_MESSAGES_SQL})
+WHERE regexp_matches(lower(json_extract_string(t, '$.text')), '#datos([^\\p{{L}}\\p{{N}}_]|$)')"""
+
+TWEET_AUTHOR_JOIN_SQL = f"""
+WITH m AS (
+  SELECT CASE WHEN json_type(t, '$.id') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(t, '$.id') AS BIGINT) END AS message_id,
+         json_extract_string(t, '$.text') AS text,
+         CASE WHEN json_type(t, '$.user.id') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(t, '$.user.id') AS BIGINT) END AS user_id,
+         json_extract_string(t, '$.user.screen_name') AS screen_name,
+         json_extract_string(t, '$.user.location') AS location,
+         json_extract_string(t, '$.user.name') AS name
+  FROM ({_TWEET_SQL})
+  WHERE topic = 'stream' AND json_valid(t) AND json_type(t, '$.user') = 'OBJECT'
+)
+SELECT a.message_id, a.text, b.user_id, b.screen_name, b.location, b.name
+FROM m a JOIN m b ON a.user_id = b.user_id"""
+
+TWEET_ACTIVITY_SLIDING_SQL = f"""
+SELECT window_start, window_start + 10000 AS window_end, user_id, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT (CAST(floor((epoch_us("timestamp") // 1000) / 2000) AS BIGINT) - k) * 2000 AS window_start,
+             CASE WHEN json_valid(t) AND json_type(t, '$.user.id') IN ('BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract(t, '$.user.id') AS BIGINT) END AS user_id
+      FROM ({_TWEET_SQL}), range(5) r(k) WHERE topic = 'stream')
+GROUP BY window_start, user_id"""
+
+TWEET_ARCHIVE_SCAN_SQL = f"""
+SELECT "offset", id, event_ms, line FROM (
+  SELECT "offset", CASE WHEN json_valid(t) THEN json_extract_string(t, '$.id') END AS id,
+         epoch_ms(try_strptime(CASE WHEN json_valid(t) THEN json_extract_string(t, '$.createdAt')
+                                    END, '%b %-d, %Y %-I:%M:%S %p')) AS event_ms,
+         t AS line
+  FROM ({_TWEET_SQL}) WHERE topic = 'archive')
+WHERE event_ms IS NOT NULL"""
+
+TWEET_REPLAY_OFFSETS_SQL = f"""
+SELECT "offset", id, event_ms,
+       CAST(trunc((event_ms - (SELECT arg_min(event_ms, "offset") FROM ({TWEET_ARCHIVE_SCAN_SQL})))
+                  / 3.0) AS BIGINT) AS delay_ms
+FROM ({TWEET_ARCHIVE_SCAN_SQL})"""
+
+ARCHIVE_PROFILE_JOIN_SQL = f"""
+SELECT a.id, a.userId AS "userId", a.createdAt AS "createdAt", p.name
+FROM (SELECT json_extract_string(t, '$.id') AS id, json_extract_string(t, '$.userId') AS userId,
+             json_extract_string(t, '$.createdAt') AS createdAt
+      FROM ({_TWEET_SQL}) WHERE topic = 'archive' AND json_valid(t)) a
+JOIN (SELECT json_extract_string(t, '$.id') AS pid, json_extract_string(t, '$.name') AS name
+      FROM ({_TWEET_SQL}) WHERE topic = 'profiles' AND json_valid(t)) p
+  ON a.userId = p.pid"""
