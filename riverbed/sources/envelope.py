@@ -72,17 +72,24 @@ def records_once(df: DataFrame, keys: list[str] | None = None,
                  event_time: str = "timestamp") -> DataFrame:
     """Keep one row per record identity, dropping redelivered copies.
 
-    Batch: a distinct on the record id, planned as a hash aggregate on the id
-    columns only (select the needed columns first so the shuffle stays narrow).
+    Batch: copies agree in every column, so a distinct over the columns
+    selected so far (which include the record id) keeps one row per record.
+    It plans as a hash aggregate on those narrow columns; select and decode
+    first so the shuffle carries parsed fields, not raw payloads. Frames with
+    map columns (which cannot be grouped) fall back to a distinct on the id.
     Stream: with ``watermark_delay`` the seen-id state is bounded by the
     watermark (copies arrive with their original timestamp); without it the
     state keeps every id ever seen.
     """
     keys = keys or RECORD_ID
-    if df.isStreaming and watermark_delay:
-        return (df.withWatermark(event_time, watermark_delay)
-                  .dropDuplicatesWithinWatermark(keys))
-    return df.dropDuplicates(keys)
+    if df.isStreaming:
+        if watermark_delay:
+            return (df.withWatermark(event_time, watermark_delay)
+                      .dropDuplicatesWithinWatermark(keys))
+        return df.dropDuplicates(keys)
+    if any(f.dataType.typeName() == "map" for f in df.schema.fields):
+        return df.dropDuplicates(keys)
+    return df.distinct()
 
 
 def copies_per_record(df: DataFrame, keys: list[str] | None = None,
