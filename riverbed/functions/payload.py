@@ -69,3 +69,18 @@ def encode_json(*cols) -> Column:
 def upper_case_fields(df_cols: list[str]) -> list[Column]:
     """Columns renamed to upper case, for consumers that fold names."""
     return [F.col(c).alias(c.upper()) for c in df_cols]
+
+
+def with_json_fields(df, schema: str, keep: list, value: str = "value",
+                     rename: dict[str, str] | None = None):
+    """``keep`` columns plus the declared fields of the JSON payload.
+
+    The payload is parsed once into a struct in one projection and expanded in
+    the next; extracting fields straight from ``from_json`` would parse the
+    payload once per field."""
+    rename = rename or {}
+    st = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    parsed = df.select(*keep, decode_json(value, st).alias("_json"))
+    kept = [F.col(f"`{c}`") for c in parsed.columns if c != "_json"]
+    return parsed.select(*kept, *[F.col(f"_json.`{f.name}`").alias(rename.get(f.name, f.name))
+                                  for f in st.fields])

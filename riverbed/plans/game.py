@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.payload import decode_json
+from riverbed.functions.payload import with_json_fields
 from riverbed.operators.aggregates import running_totals, signed_counts
 from riverbed.operators.changelog import latest_by_key
 from riverbed.operators.joins import radius_join, within_radius
@@ -71,9 +71,9 @@ def game_counter_trace(spark: SparkSession, data_dir: str, bucket_seconds: int =
 def login_notices_from(feed: DataFrame) -> DataFrame:
     """One (user id, name) notice per login record; log-offs are skipped."""
     logins = feed.where(F.col("value").isNotNull())
-    v = decode_json("value", USER_FIELDS)
-    rows = logins.select("topic", "partition", "offset", v.getField("id").alias("user_id"),
-                         v.getField("name").alias("name"), F.col("timestamp").alias("login_time"))
+    rows = with_json_fields(logins, "id string, name string",
+                            ["topic", "partition", "offset", F.col("timestamp").alias("login_time")],
+                            rename={"id": "user_id"})
     return (records_once(rows).where(F.col("user_id").isNotNull())
             .select("partition", "offset", "user_id", "name", "login_time"))
 
@@ -90,10 +90,10 @@ def online_users_from(feed: DataFrame, keep_deleted: bool = False) -> DataFrame:
                        "value", F.col("value").isNull().alias("_tomb"))
     table = latest_by_key(rows, "user_id", ["timestamp", "offset", "partition"],
                           ["value", "timestamp"], deleted="_tomb", keep_deleted=keep_deleted)
-    v = decode_json("value", USER_FIELDS)
     extra = ["deleted"] if keep_deleted else []
-    return table.select("user_id", v.getField("name").alias("name"),
-                        v.getField("age").alias("age"), F.col("timestamp").alias("since"), *extra)
+    users = with_json_fields(table, "name string, age int",
+                             ["user_id", F.col("timestamp").alias("since"), *extra])
+    return users.select("user_id", "name", "age", "since", *extra)
 
 
 def online_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +108,8 @@ def online_users_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sightings_from(feed: DataFrame) -> DataFrame:
     """Decoded sighting records, one row per record."""
-    v = decode_json("value", SIGHTING_FIELDS)
-    rows = feed.select("topic", "partition", "offset", "timestamp",
-                       v.getField("Name").alias("name"), v.getField("Type").alias("type"),
-                       v.getField("lat").alias("lat"), v.getField("lon").alias("lon"))
+    rows = with_json_fields(feed, SIGHTING_FIELDS, ["topic", "partition", "offset", "timestamp"],
+                            rename={"Name": "name", "Type": "type"})
     return records_once(rows)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.format import format_summary
-from riverbed.functions.payload import decode_json, is_json_object
+from riverbed.functions.payload import is_json_object, with_json_fields
 from riverbed.functions.time import decade, truncate_seconds
 from riverbed.operators.aggregates import running_average
 from riverbed.operators.ml import (hash_percent, linear_prediction, load_model, r2_by_group,
@@ -37,12 +37,8 @@ def _sales(spark, data_dir):
 
 def priced_sales_from(feed: DataFrame) -> DataFrame:
     """One row per sale record: price, construction decade and event time."""
-    v = decode_json("value", PRICE_FIELDS)
-    rows = feed.select("topic", "partition", "offset", "timestamp",
-                       v.getField("price").alias("price"),
-                       decade(v.getField("yr_built")).alias("decade_built"),
-                       v.getField("yr_built").alias("yr_built"))
-    return records_once(rows)
+    rows = with_json_fields(feed, PRICE_FIELDS, ["topic", "partition", "offset", "timestamp"])
+    return records_once(rows.withColumn("decade_built", decade("yr_built")))
 
 
 def decade_windows_from(feed: DataFrame, size: str = "120 seconds", slide: str | None = None,
@@ -132,11 +128,9 @@ def house_late_window_revisions(spark: SparkSession, data_dir: str,
 
 def house_sales_by_decade_from(feed: DataFrame) -> DataFrame:
     """Sale price and decade of every record whose value is a JSON object."""
-    v = decode_json("value", PRICE_FIELDS)
-    rows = feed.where(is_json_object("value")).select(
-        "topic", "partition", "offset", v.getField("price").alias("price"),
-        decade(v.getField("yr_built")).alias("decade_built"),
-        F.col("timestamp").alias("event_time"))
+    rows = with_json_fields(feed.where(is_json_object("value")), PRICE_FIELDS,
+                            ["topic", "partition", "offset", F.col("timestamp").alias("event_time")])
+    rows = rows.withColumn("decade_built", decade("yr_built"))
     return records_once(rows).select("partition", "offset", "price", "decade_built", "event_time")
 
 
@@ -150,10 +144,8 @@ ARCHIVE_COLUMNS = ["source", "sale_hour"] + LISTING_COLUMNS
 
 def sales_records_from(feed: DataFrame) -> DataFrame:
     """Decoded sale records with a non-null id and price, filed by sale hour."""
-    v = decode_json("value", SALE_FIELDS)
-    rows = feed.select("topic", "partition", "offset",
-                       truncate_seconds("timestamp", 3600).alias("sale_hour"),
-                       *[v.getField(c).alias(c) for c in LISTING_COLUMNS])
+    rows = with_json_fields(feed, SALE_FIELDS, ["topic", "partition", "offset",
+                                                truncate_seconds("timestamp", 3600).alias("sale_hour")])
     return (records_once(rows).where(F.col("id").isNotNull() & F.col("price").isNotNull())
             .select(F.lit("stream").alias("source"), "sale_hour", *LISTING_COLUMNS))
 

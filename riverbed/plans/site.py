@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.payload import decode_delimited, decode_json
+from riverbed.functions.payload import decode_delimited, with_json_fields
 from riverbed.operators.asof import asof_join
 from riverbed.operators.changelog import latest_by_key
 from riverbed.operators.joins import interval_join, table_table_join
@@ -53,11 +53,9 @@ def pageview_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_user_changes_from(feed: DataFrame) -> DataFrame:
     """Users changelog records: key text, decoded payload, time and offset."""
-    v = decode_json("value", SITE_USER_FIELDS)
-    return feed.where(F.col("topic") == "users").select(
-        text_of("key").alias("user_key"), "timestamp", "offset", "partition",
-        *[v.getField(c).alias(c) for c in ["registertime", "gender", "regionid", "userid"]],
-        F.col("value").isNull().alias("_tomb"))
+    return with_json_fields(feed.where(F.col("topic") == "users"), SITE_USER_FIELDS,
+                            [text_of("key").alias("user_key"), "timestamp", "offset", "partition",
+                             F.col("value").isNull().alias("_tomb")])
 
 
 def enriched_pageviews_from(feed: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
@@ -128,10 +126,8 @@ def pageview_first_n(spark: SparkSession, data_dir: str, n: int = 3) -> DataFram
 
 
 def _json_events(feed: DataFrame, topic: str, fields: str) -> DataFrame:
-    v = decode_json("value", fields)
-    names = [f.split()[0] for f in fields.split(", ")]
-    rows = feed.where(F.col("topic") == topic).select(
-        "topic", "partition", "offset", "timestamp", *[v.getField(n).alias(n) for n in names])
+    rows = with_json_fields(feed.where(F.col("topic") == topic), fields,
+                            ["topic", "partition", "offset", "timestamp"])
     return records_once(rows)
 
 
@@ -149,10 +145,9 @@ def order_shipment_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(feed: DataFrame, topic: str, fields: str, payload: list[str]) -> DataFrame:
-    v = decode_json("value", fields)
-    rows = feed.where(F.col("topic") == topic).select(
-        text_of("key").alias("_key"), "timestamp", "offset", "partition",
-        *[v.getField(c).alias(c) for c in payload], F.col("value").isNull().alias("_tomb"))
+    rows = with_json_fields(feed.where(F.col("topic") == topic), fields,
+                            [text_of("key").alias("_key"), "timestamp", "offset", "partition",
+                             F.col("value").isNull().alias("_tomb")])
     return latest_by_key(rows, "_key", ["timestamp", "offset", "partition"], payload,
                          deleted="_tomb").drop("_key")
 
@@ -174,15 +169,12 @@ ORDER_SOURCES = {"orders_local": "LOCAL", "orders_3rdparty": "3RD PARTY"}
 def orders_from(feed: DataFrame, topics: dict[str, str] | None = None) -> DataFrame:
     """Decoded orders of both feeds in one pass, tagged with their source."""
     topics = topics or ORDER_SOURCES
-    v = decode_json("value", ORDER_FIELDS)
     src = None
     for t, label in topics.items():
         src = (F.when(F.col("topic") == t, F.lit(label)) if src is None
                else src.when(F.col("topic") == t, F.lit(label)))
-    rows = feed.where(F.col("topic").isin(list(topics))).select(
-        "topic", "partition", "offset", src.alias("src"),
-        *[v.getField(c).alias(c) for c in ["orderid", "ordertime", "itemid", "orderunits",
-                                           "address"]])
+    rows = with_json_fields(feed.where(F.col("topic").isin(list(topics))), ORDER_FIELDS,
+                            ["topic", "partition", "offset", src.alias("src")])
     return records_once(rows)
 
 

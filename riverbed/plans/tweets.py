@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.payload import decode_json
+from riverbed.functions.payload import decode_json, with_json_fields
 from riverbed.functions.text import ascii_only, has_hashtag
 from riverbed.functions.time import parse_event_time
 from riverbed.operators.joins import bag_join
@@ -125,11 +125,10 @@ def tweet_ascii_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_lines_from(feed: DataFrame, fmt: str = "MMM d, yyyy h:mm:ss a") -> DataFrame:
     """Archived lines with id, event time in epoch ms and the raw line; lines
     without a usable time are dropped."""
-    v = decode_json("value", ARCHIVE_FIELDS)
-    rows = feed.where(F.col("topic") == "archive").select(
-        "topic", "partition", "offset", v.getField("id").alias("id"),
-        parse_event_time(v.getField("createdAt"), fmt).alias("event_ms"),
-        text_of("value").alias("line"))
+    rows = with_json_fields(feed.where(F.col("topic") == "archive"), ARCHIVE_FIELDS,
+                            ["topic", "partition", "offset", text_of("value").alias("line")])
+    rows = rows.select("topic", "partition", "offset", "id",
+                       parse_event_time("createdAt", fmt).alias("event_ms"), "line")
     return records_once(rows).where(F.col("event_ms").isNotNull())
 
 
@@ -157,14 +156,11 @@ def tweet_replay_offsets(spark: SparkSession, data_dir: str, factor: int = 3) ->
 def archive_profile_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived messages with the names of every profile record of their user."""
     feed = _feed(spark, data_dir, ["archive", "profiles"])
-    a = decode_json("value", ARCHIVE_FIELDS)
-    archive = records_once(feed.where(F.col("topic") == "archive").select(
-        "topic", "partition", "offset", a.getField("id").alias("id"),
-        a.getField("userId").alias("userId"), a.getField("createdAt").alias("createdAt")))
-    p = decode_json("value", PROFILE_FIELDS)
-    profiles = records_once(feed.where(F.col("topic") == "profiles").select(
-        "topic", "partition", "offset", p.getField("id").alias("_pid"),
-        p.getField("name").alias("name")))
+    archive = records_once(with_json_fields(feed.where(F.col("topic") == "archive"),
+                                            ARCHIVE_FIELDS, ["topic", "partition", "offset"]))
+    profiles = records_once(with_json_fields(feed.where(F.col("topic") == "profiles"),
+                                             PROFILE_FIELDS, ["topic", "partition", "offset"],
+                                             rename={"id": "_pid"}))
     joined = archive.join(profiles, archive["userId"] == profiles["_pid"], "inner")
     return joined.select("id", "userId", "createdAt", "name")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.payload import decode_json
+from riverbed.functions.payload import decode_json, with_json_fields
 from riverbed.operators.aggregates import tally, tally_summary
 from riverbed.operators.joins import bounded_broadcast
 from riverbed.operators.reshape import expand_counts, route_partition, top_k, unpivot_counts
@@ -32,10 +32,8 @@ def ballots_from(feed: DataFrame) -> DataFrame:
 
     Decoding happens before the dedup so that its shuffle carries two small
     columns instead of the raw payload."""
-    v = decode_json("value", BALLOT_FIELDS)
-    decoded = feed.select("topic", "partition", "offset", "timestamp",
-                          v.getField("Codigo").alias("codigo"),
-                          v.getField("Partido").alias("partido"))
+    decoded = with_json_fields(feed, BALLOT_FIELDS, ["topic", "partition", "offset", "timestamp"],
+                               rename={"Codigo": "codigo", "Partido": "partido"})
     return records_once(decoded)
 
 
