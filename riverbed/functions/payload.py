@@ -84,3 +84,15 @@ def with_json_fields(df, schema: str, keep: list, value: str = "value",
     kept = [F.col(f"`{c}`") for c in parsed.columns if c != "_json"]
     return parsed.select(*kept, *[F.col(f"_json.`{f.name}`").alias(rename.get(f.name, f.name))
                                   for f in st.fields])
+
+
+def drop_malformed(df, schema: str, required: list[str], value: str = "value",
+                   keep: list | None = None):
+    """Rows whose payload parses as a JSON object with every ``required`` field
+    non-null, with the declared fields as columns; other rows are skipped
+    without failing the job."""
+    rows = with_json_fields(df.where(is_json_object(value)), schema, keep or [], value)
+    cond = F.lit(True)
+    for r in required:
+        cond = cond & F.col(r).isNotNull()
+    return rows.where(cond)

@@ -114,3 +114,12 @@ def fan_out(df: DataFrame, routes: dict[str, Column], keep: list[str] | None = N
     return (df.select(*(keep or []), F.explode(entries).alias("_r"))
               .where(F.col(f"_r.{value}").isNotNull())
               .select(*(keep or []), f"_r.{route}", f"_r.{value}"))
+
+
+def rekey(df: DataFrame, key: Column | str, partitions: int | None = None) -> DataFrame:
+    """Take the record key from a column (as text). ``partitions`` only
+    shapes the output files or topic partitions; joins and aggregations
+    partition by their own keys without it."""
+    k = F.col(key) if isinstance(key, str) else key
+    out = df.withColumn("key", k.cast("string"))
+    return out.repartition(partitions, "key") if partitions else out

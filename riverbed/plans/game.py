@@ -101,6 +101,12 @@ def online_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return online_users_from(_feed(spark, data_dir, "users"))
 
 
+def online_users_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The online-user table as an update stream carries it: one row per user
+    key, with ``deleted`` true for users whose latest record is a log-off."""
+    return online_users_from(_feed(spark, data_dir, "users"), keep_deleted=True)
+
+
 def online_users_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users currently logged in, counted as live keys (never negative)."""
     return online_users(spark, data_dir).agg(F.count(F.lit(1)).cast("bigint").alias("users"))

@@ -55,7 +55,7 @@ def tweet_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("m.created_at").alias("created_at"))
 
 
-def skipped_record_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+def tweet_skipped_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skipped stream records counted per kind: notice, malformed, missing field."""
     feed = _feed(spark, data_dir, "stream")
     keys = F.json_object_keys(F.when(F.is_valid_utf8(F.col("value").cast("string")),

@@ -29,6 +29,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.driver.memory", "4g")
                .config("spark.checkpoint.dir", checkpoint)
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="riverbed-wh-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -82,7 +82,7 @@ def test_fan_out_routes(spark):
 
 
 def test_skipped_kinds_add_up(spark):
-    kinds = {r.kind: r["count"] for r in tweets.skipped_record_kinds(spark, scale_dir()).collect()}
+    kinds = {r.kind: r["count"] for r in tweets.tweet_skipped_counts(spark, scale_dir()).collect()}
     feed = spark.read.parquet(scale_dir() + "/tweet_feed.parquet").where("topic = 'stream'")
     records = feed.dropDuplicates(["topic", "partition", "offset"]).count()
     kept = tweets.tweet_drop_malformed(spark, scale_dir()).count()
