@@ -114,7 +114,7 @@ def online_users_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sightings_from(feed: DataFrame) -> DataFrame:
     """Decoded sighting records, one row per record."""
-    rows = with_json_fields(feed, SIGHTING_FIELDS, ["topic", "partition", "offset", "timestamp"],
+    rows = with_json_fields(feed, SIGHTING_FIELDS, ["topic", "partition", "offset"],
                             rename={"Name": "name", "Type": "type"})
     return records_once(rows)
 

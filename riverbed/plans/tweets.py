@@ -31,15 +31,20 @@ def _feed(spark, data_dir, topics=None):
     return read_feed(spark, data_dir, "tweet_feed", topics)
 
 
-def messages_from(feed: DataFrame) -> DataFrame:
-    """Stream records decoded as messages, one row per record (all kept)."""
-    v = decode_json("value", MESSAGE_FIELDS)
+def messages_from(feed: DataFrame, fields: str = MESSAGE_FIELDS,
+                  with_time: bool = False) -> DataFrame:
+    """Stream records decoded as messages (struct ``m`` of ``fields``), one row
+    per record (all kept). Declare only the fields a query needs: they are the
+    columns the dedup shuffle carries."""
+    extra = ["timestamp"] if with_time else []
     rows = feed.where(F.col("topic") == "stream").select(
-        "topic", "partition", "offset", "timestamp", v.alias("m"),
-        text_of("value").alias("raw"))
+        "topic", "partition", "offset", *extra, decode_json("value", fields).alias("m"))
     return records_once(rows)
 
 
+VALID_FIELDS = "id bigint, text string, user struct<id: bigint>"
+
+
 def valid_message() -> F.Column:
     """A message has a non-null integer id, a text and a user with an id."""
     return (F.col("m.id").isNotNull() & F.col("m.text").isNotNull()
@@ -48,7 +53,8 @@ def valid_message() -> F.Column:
 
 def tweet_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that parse as a message with its required fields."""
-    m = messages_from(_feed(spark, data_dir, "stream")).where(valid_message())
+    fields = "created_at string, id bigint, text string, user struct<id: bigint, screen_name: string>"
+    m = messages_from(_feed(spark, data_dir, "stream"), fields).where(valid_message())
     return m.select("partition", "offset", F.col("m.id").alias("id"), F.col("m.text").alias("text"),
                     F.col("m.user.id").alias("user_id"),
                     F.col("m.user.screen_name").alias("screen_name"),
@@ -83,7 +89,9 @@ def tweet_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweet_author_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages joined to every author record published with them (bag
     semantics: n messages by one author give n x n rows)."""
-    m = messages_from(_feed(spark, data_dir, "stream")).where(F.col("m.user").isNotNull())
+    fields = ("id bigint, text string, "
+              "user struct<id: bigint, screen_name: string, location: string, name: string>")
+    m = messages_from(_feed(spark, data_dir, "stream"), fields).where(F.col("m.user").isNotNull())
     messages = m.select(F.col("m.id").alias("message_id"), F.col("m.text").alias("text"),
                         F.col("m.user.id").alias("_msg_user"))
     authors = m.select(F.col("m.user.id").alias("user_id"),
@@ -105,19 +113,20 @@ def activity_from(messages: DataFrame, watermark: str | None = "1 minute") -> Da
 
 def tweet_activity_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity per author over sliding windows (complete-mode result)."""
-    return activity_from(messages_from(_feed(spark, data_dir, "stream")))
+    return activity_from(messages_from(_feed(spark, data_dir, "stream"),
+                                       "user struct<id: bigint>", with_time=True))
 
 
 def tweet_hashtag_filter(spark: SparkSession, data_dir: str, tag: str = "datos") -> DataFrame:
     """Valid messages carrying ``#tag`` as a whole tag, in any case."""
-    m = messages_from(_feed(spark, data_dir, "stream")).where(valid_message())
+    m = messages_from(_feed(spark, data_dir, "stream"), VALID_FIELDS).where(valid_message())
     return (m.where(has_hashtag(F.col("m.text"), tag))
              .select("partition", "offset", F.col("m.id").alias("id"), F.col("m.text").alias("text")))
 
 
 def tweet_ascii_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid message texts with every non-ASCII character deleted."""
-    m = messages_from(_feed(spark, data_dir, "stream")).where(valid_message())
+    m = messages_from(_feed(spark, data_dir, "stream"), VALID_FIELDS).where(valid_message())
     return m.select("partition", "offset", F.col("m.id").alias("id"),
                     ascii_only(F.col("m.text")).alias("text_ascii"))
 

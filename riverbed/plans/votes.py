@@ -32,7 +32,7 @@ def ballots_from(feed: DataFrame) -> DataFrame:
 
     Decoding happens before the dedup so that its shuffle carries two small
     columns instead of the raw payload."""
-    decoded = with_json_fields(feed, BALLOT_FIELDS, ["topic", "partition", "offset", "timestamp"],
+    decoded = with_json_fields(feed, BALLOT_FIELDS, ["topic", "partition", "offset"],
                                rename={"Codigo": "codigo", "Partido": "partido"})
     return records_once(decoded)
 
