@@ -150,3 +150,33 @@ def test_monitored_readings_in_database_equal_batch(spark, name):
     db = sensors.monitored_readings_to_db(spark, scale_dir())
     batch = sensors.monitored_sensor_readings(spark, scale_dir())
     assert same(db.drop("batch_id"), batch)
+
+
+def test_enriched_pageviews_stream_in_one_batch_equals_batch(spark):
+    from riverbed.plans import site
+    folder, files = split_table("site_feed", 1)
+    publish(files, folder)
+    out = tempfile.mkdtemp(prefix="views-") + "/t"
+    site.run_enriched_pageviews(spark, folder, out, tempfile.mkdtemp(prefix="ck-"),
+                                tempfile.mkdtemp(prefix="hist-") + "/h")
+    got = spark.read.parquet(out).select(*site.ENRICHED_COLUMNS)
+    assert same(got, site.pageview_enrich(spark, scale_dir()))
+
+
+def test_enriched_pageviews_restart_keeps_user_history(spark):
+    """Across batches and a restart the users seen earlier stay known: views
+    whose user record arrived in an earlier batch are still enriched."""
+    from riverbed.plans import site
+    folder, files = split_table("site_feed", 4)
+    out = tempfile.mkdtemp(prefix="views-") + "/t"
+    ck, hist = tempfile.mkdtemp(prefix="ck-"), tempfile.mkdtemp(prefix="hist-") + "/h"
+    publish(files[:2], folder)
+    site.run_enriched_pageviews(spark, folder, out, ck, hist, max_files_per_trigger=1)
+    publish(files[2:], folder)
+    site.run_enriched_pageviews(spark, folder, out, ck, hist, max_files_per_trigger=1)
+    got = spark.read.parquet(out)
+    assert got.select("partition", "offset").distinct().count() == \
+        site.pageview_decode(spark, scale_dir()).count()
+    batch = site.pageview_enrich(spark, scale_dir())
+    known = got.where("userid IS NOT NULL").select("partition", "offset", "userid")
+    assert known.exceptAll(batch.select("partition", "offset", "userid")).count() == 0
