@@ -180,3 +180,30 @@ def test_enriched_pageviews_restart_keeps_user_history(spark):
     batch = site.pageview_enrich(spark, scale_dir())
     known = got.where("userid IS NOT NULL").select("partition", "offset", "userid")
     assert known.exceptAll(batch.select("partition", "offset", "userid")).count() == 0
+
+
+def test_vote_tally_app_starts_serves_and_stops(spark):
+    from riverbed.streaming.apps import start_vote_tally, wait_or_stop
+    folder, files = split_table("ballots", 2)
+    publish(files, folder)
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='derby-')}/db;create=true"
+    queries = start_vote_tally(spark, folder, scale_dir(), tempfile.mkdtemp(prefix="ck-"),
+                               view="tally_app", trigger="available_now", jdbc_url=url)
+    wait_or_stop(queries, seconds=120)
+    assert not any(q.isActive for q in queries)
+    munis = spark.read.parquet(scale_dir() + "/municipalities.parquet")
+    batch = votes.tally_from(spark.read.parquet(scale_dir() + "/ballots.parquet"), munis)
+    assert same(spark.table("tally_app"), batch)
+    table = spark.read.jdbc(url, "TALLY")
+    assert table.count() == batch.count()
+
+
+def test_decade_window_changelog_app(spark):
+    from riverbed.streaming.apps import start_decade_windows, wait_or_stop
+    folder, files = split_table("house_sales", 3)
+    publish(files, folder)
+    out = tempfile.mkdtemp(prefix="changelog-") + "/c"
+    wait_or_stop(start_decade_windows(spark, folder, out, tempfile.mkdtemp(prefix="ck-"),
+                                      trigger="available_now"), seconds=120)
+    rows = spark.read.json(out)
+    assert rows.count() > 0 and "avg_price" in rows.columns
