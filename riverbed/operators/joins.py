@@ -88,36 +88,65 @@ def table_table_join(left: DataFrame, right: DataFrame, on: str | list[str]) ->
     return left.join(right, on, "inner")
 
 
+def _lon_cells(band: Column, band_deg: float, reach_rad: float) -> Column:
+    """Number of longitude cells of a latitude band: each cell is at least as
+    wide as the longitude span of a circle of angular radius ``reach_rad``
+    centred anywhere in the band, and a band whose circles can reach a pole
+    is one cell."""
+    import math
+    edge = F.greatest(F.abs(band * band_deg), F.abs((band + 1) * band_deg))
+    cos_edge = F.cos(F.radians(F.least(edge, F.lit(90.0))))
+    span = F.degrees(F.asin(F.lit(math.sin(reach_rad)) / cos_edge)) * F.lit(1 + 1e-9)
+    return F.when(cos_edge <= F.lit(math.sin(reach_rad)), F.lit(1)).otherwise(
+        F.greatest(F.lit(1), F.floor(F.lit(360.0) / span).cast("int")))
+
+
+def _lon_cell(lon: Column, cells: Column) -> Column:
+    return F.pmod(F.floor((lon + F.lit(180.0)) / (F.lit(360.0) / cells)).cast("int"), cells)
+
+
 def radius_join(points: DataFrame, centers: DataFrame, km: float,
                 point_lat: str = "lat", point_lon: str = "lon",
                 center_lat: str = "center_lat", center_lon: str = "center_lon",
                 centers_max_rows: int | None = None) -> DataFrame:
     """All (center, point) pairs strictly nearer than ``km`` (rounded distance).
 
-    Equi-join on latitude bands instead of comparing every pair: bands are
-    ``latitude_band_deg(km)`` high, a point is keyed by its band and a center
-    by its own band and both neighbours, so no pair within the distance is
-    missed anywhere on the globe (longitude is not banded, so poles and the
-    date line need no special case). The exact haversine test then filters the
-    candidates. Points with a null coordinate never match.
+    An equi-join on grid cells replaces comparing every pair. Latitude bands
+    are ``latitude_band_deg(km)`` high; each band is cut into longitude cells
+    at least as wide as the longitude span of a ``km`` circle at the band's
+    highest latitude (one cell when such a circle can reach the pole), and
+    cells wrap at the date line. A point is keyed by its own (band, cell); a
+    center by the cells around it in its own and both neighbouring bands, so
+    no pair within the distance is missed anywhere on the globe. The exact
+    haversine test then filters the candidates. Points with a null coordinate
+    never match.
 
     The output has ``distance_km`` plus all columns of both sides. With
     ``centers_max_rows`` the centers are broadcast after a size check, so the
-    point side is never shuffled.
+    point side is never shuffled; otherwise both sides shuffle on the cell and
+    adaptive execution splits a crowded cell.
     """
-    band = latitude_band_deg(km)
-    pts = (points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull())
-                 .withColumn("_band", F.floor(F.col(point_lat) / F.lit(band)).cast("bigint")))
-    ctr = centers.withColumn(
-        "_band", F.explode(F.sequence(F.floor(F.col(center_lat) / F.lit(band)).cast("bigint") - 1,
-                                      F.floor(F.col(center_lat) / F.lit(band)).cast("bigint") + 1)))
+    from riverbed.functions.geo import EARTH_RADIUS_KM
+    band_deg = latitude_band_deg(km)
+    reach = (km + 0.005) / EARTH_RADIUS_KM
+    pts = points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull())
+    pband = F.floor(F.col(point_lat) / F.lit(band_deg)).cast("bigint")
+    pts = (pts.withColumn("_band", pband)
+              .withColumn("_cell", _lon_cell(F.col(point_lon), _lon_cells(pband, band_deg, reach))))
+    cband = F.floor(F.col(center_lat) / F.lit(band_deg)).cast("bigint")
+    ctr = centers.withColumn("_band", F.explode(F.sequence(cband - 1, cband + 1)))
+    cells = _lon_cells(F.col("_band"), band_deg, reach)
+    own = _lon_cell(F.col(center_lon), cells)
+    around = F.array_distinct(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)),
+                                          lambda d: F.pmod(own + d, cells)))
+    ctr = ctr.withColumn("_cell", F.explode(around))
     if centers_max_rows:
-        ctr = bounded_broadcast(ctr, 3 * centers_max_rows)
+        ctr = bounded_broadcast(ctr, 9 * centers_max_rows)
     dist = haversine_km(center_lat, center_lon, point_lat, point_lon)
-    return (pts.join(ctr, "_band", "inner")
+    return (pts.join(ctr, ["_band", "_cell"], "inner")
                .withColumn("distance_km", dist)
                .where(F.col("distance_km") < F.lit(km))
-               .drop("_band"))
+               .drop("_band", "_cell"))
 
 
 def within_radius(points: DataFrame, lat0: float, lon0: float, km: float,

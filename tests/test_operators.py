@@ -136,6 +136,28 @@ def test_radius_join_equals_all_pairs_anywhere(spark):
     assert ("c41", 1003) in got or ("c42", 1002) in got
 
 
+@pytest.mark.parametrize("km", [5.0, 50.0, 2500.0])
+def test_radius_join_cells_lose_no_pair(spark, km):
+    import random
+    rnd = random.Random(int(km))
+    pts = []
+    for i in range(1500):
+        lat = rnd.choice([rnd.uniform(-90, 90), rnd.uniform(80, 90), rnd.uniform(-90, -85),
+                          rnd.uniform(40, 41)])
+        lon = rnd.choice([rnd.uniform(-180, 180), rnd.uniform(179.5, 180), rnd.uniform(-180, -179.5),
+                          rnd.uniform(-4, -3)])
+        pts.append((i, lat, lon))
+    ctr = [(f"c{i}", la, lo) for i, la, lo in pts[::25]]
+    points = spark.createDataFrame(pts, "pid int, lat double, lon double")
+    centers = spark.createDataFrame(ctr, "cid string, center_lat double, center_lon double")
+    got = {(r.cid, r.pid) for r in radius_join(points, centers, km).collect()}
+    from riverbed.functions.geo import haversine_km
+    every = (points.crossJoin(centers)
+             .withColumn("d", haversine_km("center_lat", "center_lon", "lat", "lon"))
+             .where(F.col("d") < km))
+    assert got == {(r.cid, r.pid) for r in every.collect()}
+
+
 def test_watermark_modes_on_a_stream(spark):
     """Rows at 1 s, 300 s, 301 s, then 2 s, one per batch, 10 s windows and a
     one-minute watermark: complete keeps the late row, update drops it, and
