@@ -31,6 +31,20 @@ def decode_json(value, schema: str | StructType) -> Column:
     return F.when(F.is_valid_utf8(text), F.from_json(text, schema))
 
 
+def parse_once(parsed: Column) -> Column:
+    """``parsed`` marked so that the optimizer evaluates it exactly once.
+
+    Catalyst pushes filters on parsed fields (including the not-null filters
+    it infers from inner joins) through the projection that parses, which
+    copies the parse into the filter: the payload is then parsed twice, and
+    the copy runs before any repartition that was meant to spread the work.
+    A projection holding a nondeterministic expression is never pushed
+    through, so the parse is gated on the always-true, nondeterministic
+    ``spark_partition_id() >= 0`` (a comparison on ``rand()`` is folded away by
+    the optimizer and would not hold)."""
+    return F.when(F.spark_partition_id() >= F.lit(0), parsed)
+
+
 def is_json_object(value) -> Column:
     """True when the payload is valid UTF-8 holding a JSON object."""
     text = _c(value).cast("string")
@@ -77,10 +91,11 @@ def with_json_fields(df, schema: str, keep: list, value: str = "value",
 
     The payload is parsed once into a struct in one projection and expanded in
     the next; extracting fields straight from ``from_json`` would parse the
-    payload once per field."""
+    payload once per field, and :func:`parse_once` keeps filters on the fields
+    from copying the parse."""
     rename = rename or {}
     st = DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    parsed = df.select(*keep, decode_json(value, st).alias("_json"))
+    parsed = df.select(*keep, parse_once(decode_json(value, st)).alias("_json"))
     kept = [F.col(f"`{c}`") for c in parsed.columns if c != "_json"]
     return parsed.select(*kept, *[F.col(f"_json.`{f.name}`").alias(rename.get(f.name, f.name))
                                   for f in st.fields])

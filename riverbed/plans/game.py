@@ -57,7 +57,7 @@ def game_live_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_counters_from(_feed(spark, data_dir, ["pokemons", "users"]))
 
 
-def game_counter_trace(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+def game_counter_trace(spark: SparkSession, data_dir: str, bucket_seconds: int = 60) -> DataFrame:
     """The counters as printed after each record, in event order
     (timestamp, topic, partition, offset)."""
     feed = _feed(spark, data_dir, ["pokemons", "users"])

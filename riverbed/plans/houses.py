@@ -187,9 +187,20 @@ def training_rows(archive: DataFrame) -> DataFrame:
 
 
 def train_price_model(spark: SparkSession, data_dir: str, path: str | None = None):
-    """Fit the price model on the archive's train part and save it."""
-    rows = training_rows(house_sales_archive(spark, data_dir))
-    model = train_regression(rows.where(F.col("part") == "train"), "price", FEATURES)
+    """Fit the price model on the archive's train part and save it.
+
+    The solver passes over the training rows more than once, so the narrow
+    training rows (label, features, part) are kept in memory and on disk for
+    the fit instead of decoding the whole archive per pass; lost blocks are
+    recomputed from the archive."""
+    from pyspark import StorageLevel
+    rows = training_rows(house_sales_archive(spark, data_dir)).select("id", "price", *FEATURES,
+                                                                      "part")
+    train = rows.where(F.col("part") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = train_regression(train, "price", FEATURES)
+    finally:
+        train.unpersist()
     save_model(model, path or model_path(spark, data_dir))
     return model, rows
 

@@ -314,7 +314,7 @@ FROM ({_SITE_SQL}) WHERE topic = 'orders_local'"""
 
 
 def run_enriched_pageviews(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
-                           history_path: str, file_name_glob: str = "*.parquet",
+                           history_path: str, file_name_glob: str | None = None,
                            max_files_per_trigger: int | None = None):
     """Stream page views from envelope files into a derived parquet table of
     enriched views (users changelog kept in ``history_path`` across restarts)."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.payload import decode_json, with_json_fields
+from riverbed.functions.payload import decode_json, parse_once, with_json_fields
 from riverbed.functions.text import ascii_only, has_hashtag
 from riverbed.functions.time import parse_event_time
 from riverbed.operators.joins import bag_join
@@ -38,7 +38,8 @@ def messages_from(feed: DataFrame, fields: str = MESSAGE_FIELDS,
     columns the dedup shuffle carries."""
     extra = ["timestamp"] if with_time else []
     rows = feed.where(F.col("topic") == "stream").select(
-        "topic", "partition", "offset", *extra, decode_json("value", fields).alias("m"))
+        "topic", "partition", "offset", *extra,
+        parse_once(decode_json("value", fields)).alias("m"))
     return records_once(rows)
 
 

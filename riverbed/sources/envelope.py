@@ -21,19 +21,42 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A path pattern matching table ``name`` whether it is stored as one
+    parquet file or as a folder of part files. A stream over a plain file
+    path would fail, and one over the parent folder would not descend into a
+    folder-shaped table; the glob does both."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of one table of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str,
-              topics: list[str] | str | None = None) -> DataFrame:
+              topics: list[str] | str | None = None,
+              min_partitions: int | None = None) -> DataFrame:
     """Batch read of a topic dump, optionally restricted to some topics.
 
-    The topic filter is a plain predicate, so it is pushed into the parquet scan.
+    The topic filter is a plain predicate, so it is pushed into the parquet
+    scan. Payload decoding is the costly per-row work, and a parquet row group
+    cannot be split, so a feed stored in fewer splits than ``min_partitions``
+    (default: the cluster's cores) is spread round-robin first. A large feed
+    already has more splits than cores and is read as it is.
     """
-    df = spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(data_dir, name))
-    return only_topics(df, topics)
+    df = only_topics(spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(data_dir, name)),
+                     topics)
+    return spread(df, min_partitions)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` over at least ``min_partitions`` tasks (default: the cluster's
+    cores), repartitioning round-robin only when it has fewer."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def stream_feed(spark: SparkSession, path: str, topics: list[str] | str | None = None,
