@@ -65,10 +65,10 @@ def tweet_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweet_skipped_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skipped stream records counted per kind: notice, malformed, missing field."""
     feed = _feed(spark, data_dir, "stream")
-    keys = F.json_object_keys(F.when(F.is_valid_utf8(F.col("value").cast("string")),
-                                     F.col("value").cast("string")))
+    text = F.col("value").cast("string")
+    keys = parse_once(F.json_object_keys(F.when(F.is_valid_utf8(text), text)))
     rows = records_once(feed.select("topic", "partition", "offset", keys.alias("keys"),
-                                    decode_json("value", MESSAGE_FIELDS).alias("m")))
+                                    parse_once(decode_json("value", VALID_FIELDS)).alias("m")))
     kind = (F.when(F.col("keys").isNull(), "malformed")
              .when(F.array_contains("keys", "limit") | F.array_contains("keys", "delete"), "notice")
              .when(~valid_message(), "missing field"))
@@ -79,9 +79,9 @@ def tweet_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message record as route ``msgs`` (whole value) and route ``users``
     (its embedded user object), from one read."""
     feed = _feed(spark, data_dir, "stream")
-    raw_user = decode_json("value", RAW_USER_FIELDS).getField("user")
-    rows = records_once(feed.select("topic", "partition", "offset",
-                                    text_of("value").alias("raw"), raw_user.alias("user")))
+    rows = records_once(with_json_fields(feed, RAW_USER_FIELDS,
+                                         ["topic", "partition", "offset",
+                                          text_of("value").alias("raw")]))
     holders = rows.where(F.startswith(F.ltrim(F.col("user")), F.lit("{")))
     return fan_out(holders, {"msgs": F.col("raw"), "users": F.col("user")},
                    keep=["partition", "offset"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.payload import decode_json, with_json_fields
+from riverbed.functions.payload import with_json_fields
 from riverbed.operators.aggregates import tally, tally_summary
 from riverbed.operators.joins import bounded_broadcast
 from riverbed.operators.reshape import expand_counts, route_partition, top_k, unpivot_counts
@@ -151,10 +151,8 @@ def ballot_distinct_keys_approx(spark: SparkSession, data_dir: str,
 
     Copies share their key, so no dedup shuffle is needed; the sketch is
     merged partially, which keeps a hot region cheap."""
-    feed = _ballots(spark, data_dir)
-    v = decode_json("value", BALLOT_FIELDS)
-    ballots = feed.where(F.col("key").isNotNull()).select(
-        "key", v.getField("Codigo").alias("codigo"))
+    feed = _ballots(spark, data_dir).where(F.col("key").isNotNull())
+    ballots = with_json_fields(feed, "Codigo int", ["key"], rename={"Codigo": "codigo"})
     dim = bounded_broadcast(municipalities_from(_munis(spark, data_dir)), MUNICIPALITIES_MAX_ROWS)
     joined = ballots.join(dim, "codigo", "inner")
     return joined.groupBy("comunidad").agg(

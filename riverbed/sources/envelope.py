@@ -119,12 +119,12 @@ def copies_per_record(df: DataFrame, keys: list[str] | None = None,
                       carry: list[str] | None = None) -> DataFrame:
     """One row per record id with the number of rows carrying it.
 
-    ``carry`` columns are taken from any copy (copies agree in every column).
+    Copies agree in every column, so the ``carry`` columns join the grouping
+    keys; that keeps the plan a hash aggregate (taking any value of a binary
+    or text column would need a sort-based aggregate).
     """
     keys = keys or RECORD_ID
-    carry = carry or []
-    aggs = [F.any_value(c).alias(c) for c in carry] + [F.count(F.lit(1)).alias("copies")]
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys, *(carry or [])).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def replay_from(df: DataFrame, start) -> DataFrame:
