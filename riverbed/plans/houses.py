@@ -273,3 +273,19 @@ SELECT "partition", "offset", price, yr_built - (yr_built % 10 + 10) % 10 AS dec
 FROM ({_PRICED_SQL}) p
 WHERE "offset" IS NOT NULL AND ("partition", "offset") IN (
   SELECT ("partition", "offset") FROM ({_SALES_SQL}) WHERE json_valid(t) AND json_type(t) = 'OBJECT')"""
+
+
+def write_splits(split: DataFrame, path: str) -> None:
+    """Write each split to its own table (``split=history`` and so on under
+    ``path``), so the batch trainer, the stream emitter and the scorer each
+    read only their own rows."""
+    split.write.mode("overwrite").partitionBy("split").parquet(path)
+
+
+def dashboard_batch_lines(windows: DataFrame) -> DataFrame:
+    """Report lines of one micro-batch of closed windows, window by window and
+    sorted by decade (for ``foreachBatch`` over an append-mode stream, where a
+    window is emitted only once the watermark has passed its end)."""
+    return (windows.select("window_start", "decade_built",
+                           format_summary("decade_built", "num_houses", "avg_price").alias("line"))
+                   .orderBy("window_start", F.col("decade_built").asc_nulls_first()))

@@ -326,3 +326,43 @@ def run_enriched_pageviews(spark: SparkSession, source_dir: str, out_path: str,
                          enriched_pageviews_from, append_parquet(out_path), checkpoint)
     q.awaitTermination()
     return q
+
+
+def warehouse_join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final state of the warehouse-join changelog: one row per warehouse key,
+    flagged ``deleted`` when the join no longer holds that warehouse."""
+    return warehouse_join_changes_from(_feed(spark, data_dir, ["warehouse_location",
+                                                                "warehouse_size"]))
+
+
+def warehouse_join_changes_from(feed: DataFrame) -> DataFrame:
+    """The warehouse join as one aggregation that also runs as an update-mode
+    stream: per record key, the latest location and the latest size are kept
+    side by side (``max_by`` ignores rows of the other side), and each key's
+    row says whether the joined warehouse currently exists (``deleted`` false)
+    or was removed by a delete or by a side missing.
+
+    A change on either side revises that key's row, and a delete emits the key
+    flagged ``deleted`` so an upserting reader can drop it."""
+    loc = with_json_fields(feed.where(F.col("topic") == "warehouse_location"),
+                           "warehouse_id bigint, city string, country string",
+                           ["topic", text_of("key").alias("_key"), "timestamp", "offset",
+                            "partition", F.col("value").isNull().alias("_tomb")])
+    size = with_json_fields(feed.where(F.col("topic") == "warehouse_size"),
+                            "warehouse_id bigint, square_footage double",
+                            ["topic", text_of("key").alias("_key"), "timestamp", "offset",
+                             "partition", F.col("value").isNull().alias("_tomb")])
+    rows = loc.unionByName(size, allowMissingColumns=True).where(F.col("_key").isNotNull())
+    order = F.struct("timestamp", "offset", "partition")
+    is_loc = F.col("topic") == "warehouse_location"
+    latest = rows.groupBy("_key").agg(
+        F.max_by(F.struct("_tomb", "warehouse_id", "city", "country"),
+                 F.when(is_loc, order)).alias("l"),
+        F.max_by(F.struct("_tomb", F.col("warehouse_id").alias("size_id"), "square_footage"),
+                 F.when(~is_loc, order)).alias("s"))
+    present = (F.col("l").isNotNull() & ~F.col("l._tomb") & F.col("s").isNotNull()
+               & ~F.col("s._tomb") & (F.col("l.warehouse_id") == F.col("s.size_id")))
+    return latest.select(F.col("_key").alias("key"), F.col("l.warehouse_id").alias("warehouse_id"),
+                         F.col("l.city").alias("city"), F.col("l.country").alias("country"),
+                         F.col("s.square_footage").alias("square_footage"),
+                         (~F.coalesce(present, F.lit(False))).alias("deleted"))

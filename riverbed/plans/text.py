@@ -189,3 +189,17 @@ WITH lines AS (
 )
 SELECT "partition", "offset", k AS key, rest || ',' || coalesce(cur.v, 'null') AS value
 FROM marked WHERE topic = 'left'"""
+
+
+def run_keyed_line_join(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+                        history_path: str, max_files_per_trigger: int | None = None):
+    """Stream keyed lines (topics ``left`` and ``right`` of envelope files at
+    ``source``) into a parquet table of joined values; the right table's
+    changes are kept in ``history_path`` across restarts."""
+    from riverbed.sources.envelope import stream_feed
+    from riverbed.streaming.asof import append_parquet, run_history_asof
+    feed = stream_feed(spark, source, ["left", "right"], max_files_per_trigger)
+    q = run_history_asof(spark, feed, history_path, F.col("topic") == "right",
+                         keyed_line_join_from, append_parquet(out_path), checkpoint)
+    q.awaitTermination()
+    return q

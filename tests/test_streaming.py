@@ -207,3 +207,53 @@ def test_decade_window_changelog_app(spark):
                                       trigger="available_now"), seconds=120)
     rows = spark.read.json(out)
     assert rows.count() > 0 and "avg_price" in rows.columns
+
+
+def test_warehouse_changes_stream_equals_batch(spark):
+    from riverbed.plans import site
+    folder, files = split_table("site_feed", 3)
+    publish(files, folder)
+    rows = []
+
+    def keep(batch, batch_id):
+        rows.extend(batch.collect())
+
+    changes = site.warehouse_join_changes_from(stream_feed(spark, folder, max_files_per_trigger=1))
+    q = (changes.writeStream.outputMode("update").foreachBatch(keep)
+         .option("checkpointLocation", tempfile.mkdtemp(prefix="ck-"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    latest = {}
+    for r in rows:
+        latest[r.key] = r
+    live = {(r.warehouse_id, r.city, r.country, r.square_footage)
+            for r in latest.values() if not r.deleted}
+    batch = {tuple(r) for r in site.warehouse_current_join(spark, scale_dir()).collect()}
+    assert live == batch
+
+
+def test_keyed_line_join_stream_equals_batch(spark):
+    folder, files = split_table("text_feed", 1)
+    publish(files, folder)
+    out = tempfile.mkdtemp(prefix="kl-") + "/t"
+    text.run_keyed_line_join(spark, folder, out, tempfile.mkdtemp(prefix="ck-"),
+                             tempfile.mkdtemp(prefix="hist-") + "/h")
+    got = spark.read.parquet(out).drop("batch_id")
+    assert same(got, text.keyed_line_table_join(spark, scale_dir()))
+
+
+def test_dashboard_append_mode_emits_closed_windows_once(spark):
+    folder, files = split_table("house_sales", 4)
+    publish(files, folder)
+    lines = []
+
+    def show(batch, batch_id):
+        lines.extend(r.line for r in houses.dashboard_batch_lines(batch).collect())
+
+    windows = houses.decade_windows_from(stream_feed(spark, folder, max_files_per_trigger=1),
+                                         watermark="0 seconds")
+    q = (windows.writeStream.outputMode("append").foreachBatch(show)
+         .option("checkpointLocation", tempfile.mkdtemp(prefix="ck-"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert len(lines) > 0 and all(x.endswith("$") for x in lines)
