@@ -80,11 +80,6 @@ def encode_json(*cols) -> Column:
     return F.to_json(F.struct(*cols))
 
 
-def upper_case_fields(df_cols: list[str]) -> list[Column]:
-    """Columns renamed to upper case, for consumers that fold names."""
-    return [F.col(c).alias(c.upper()) for c in df_cols]
-
-
 def with_json_fields(df, schema: str, keep: list, value: str = "value",
                      rename: dict[str, str] | None = None):
     """``keep`` columns plus the declared fields of the JSON payload.

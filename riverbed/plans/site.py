@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.payload import decode_delimited, with_json_fields
+from riverbed.functions.payload import decode_delimited, parse_once, with_json_fields
 from riverbed.operators.asof import asof_join
 from riverbed.operators.changelog import latest_by_key
 from riverbed.operators.joins import interval_join, table_table_join
@@ -37,12 +37,11 @@ def _feed(spark, data_dir, topics=None):
 
 def pageviews_from(feed: DataFrame) -> DataFrame:
     """Typed page views, one row per record, with the record time."""
-    v = decode_delimited("value", PAGEVIEW_FIELDS)
+    v = parse_once(decode_delimited("value", PAGEVIEW_FIELDS))
     rows = feed.where(F.col("topic") == "pageviews").select(
-        "topic", "partition", "offset", v.getField("viewtime").alias("viewtime"),
-        v.getField("userid").alias("userid"), v.getField("pageid").alias("pageid"),
-        F.col("timestamp").alias("event_time"))
-    return records_once(rows)
+        "topic", "partition", "offset", F.col("timestamp").alias("event_time"), v.alias("_v"))
+    return records_once(rows.select("topic", "partition", "offset", "_v.viewtime", "_v.userid",
+                                    "_v.pageid", "event_time"))
 
 
 def pageview_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,17 @@ def tweet_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
                    keep=["partition", "offset"])
 
 
+def fan_out_topic_records(routes: DataFrame, topics: dict[str, str] | None = None) -> DataFrame:
+    """Fan-out rows as topic records for one Kafka sink: each route's rows go
+    to their own topic (the sink honours a per-row ``topic`` column)."""
+    topics = topics or {"msgs": "msgs", "users": "users"}
+    topic = None
+    for route, name in topics.items():
+        topic = (F.when(F.col("route") == route, F.lit(name)) if topic is None
+                 else topic.when(F.col("route") == route, F.lit(name)))
+    return routes.select(topic.alias("topic"), F.col("value"))
+
+
 def tweet_author_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages joined to every author record published with them (bag
     semantics: n messages by one author give n x n rows)."""

@@ -255,3 +255,34 @@ def test_replay_from_positions(spark):
     assert replay_from(df, "earliest").count() == 4
     assert replay_from(df, "latest").count() == 0
     assert sorted(tuple(r) for r in replay_from(df, {1: 3}).collect()) == [(0, 0), (0, 1), (1, 5)]
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from riverbed.sources.envelope import spread
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow, 6).rdd.getNumPartitions() == 6
+    wide = spark.range(100).repartition(10)
+    assert spread(wide, 6).rdd.getNumPartitions() == 10
+
+
+def test_parse_once_keeps_filters_out_of_the_scan(spark):
+    import contextlib
+    import io
+    from riverbed.functions.payload import with_json_fields
+    path = tempfile.mkdtemp(prefix="po-") + "/t"
+    spark.createDataFrame([('{"a": 1}',), ('{"a": null}',)], "value string").write.parquet(path)
+    rows = with_json_fields(spark.read.parquet(path), "a int", []).where(F.col("a").isNotNull())
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        rows.explain()
+    scan = [line for line in plan.getvalue().splitlines() if "FileScan" in line][0]
+    assert "from_json" not in scan
+    assert [r.a for r in rows.collect()] == [1]
+
+
+def test_fan_out_topic_records(spark):
+    from riverbed.plans.tweets import fan_out_topic_records
+    routes = spark.createDataFrame([("msgs", "{}"), ("users", "{}")], "route string, value string")
+    out = {r.topic for r in fan_out_topic_records(routes, {"msgs": "t-msgs", "users": "t-users"})
+           .collect()}
+    assert out == {"t-msgs", "t-users"}
