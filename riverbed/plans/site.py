@@ -57,7 +57,7 @@ def site_user_changes_from(feed: DataFrame) -> DataFrame:
                              F.col("value").isNull().alias("_tomb")])
 
 
-def enriched_pageviews_from(feed: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def enriched_pageviews_from(feed: DataFrame, bucket_seconds: int = 300) -> DataFrame:
     """Each view with the user record current at the view's time (left as-of)."""
     views = pageviews_from(feed).select("partition", "offset", F.col("userid").alias("_view_user"),
                                         "pageid", "event_time")

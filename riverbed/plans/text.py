@@ -94,7 +94,7 @@ def keyed_lines_from(feed: DataFrame, topic: str) -> DataFrame:
     return rows
 
 
-def keyed_line_join_from(feed: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def keyed_line_join_from(feed: DataFrame, bucket_seconds: int = 300) -> DataFrame:
     """Each left line joined as of its time to the right table: ``rest,rest``
     or ``rest,null`` when the key has no table row yet."""
     events = records_once(keyed_lines_from(feed, "left")).select(
