@@ -257,3 +257,46 @@ def test_dashboard_append_mode_emits_closed_windows_once(spark):
          .trigger(availableNow=True).start())
     q.awaitTermination()
     assert len(lines) > 0 and all(x.endswith("$") for x in lines)
+
+
+def test_author_join_as_two_streams_equals_batch(spark):
+    from riverbed.operators.joins import bag_join
+    from riverbed.plans import tweets
+    folder, files = split_table("tweet_feed", 3)
+    publish(files, folder)
+    fields = ("id bigint, text string, "
+              "user struct<id: bigint, screen_name: string, location: string, name: string>")
+    msgs = tweets.messages_from(stream_feed(spark, folder, "stream", 1), fields) \
+        .where(F.col("m.user").isNotNull()) \
+        .select(F.col("m.id").alias("message_id"), F.col("m.text").alias("text"),
+                F.col("m.user.id").alias("_msg_user"))
+    authors = tweets.messages_from(stream_feed(spark, folder, "stream", 1), fields) \
+        .where(F.col("m.user").isNotNull()) \
+        .select(F.col("m.user.id").alias("user_id"), F.col("m.user.screen_name").alias("screen_name"),
+                F.col("m.user.location").alias("location"), F.col("m.user.name").alias("name"))
+    pairs = bag_join(msgs, authors, "_msg_user", "user_id",
+                     ["user_id", "screen_name", "location", "name"]).select(
+        "message_id", "text", "user_id", "screen_name", "location", "name")
+    run_stream(pairs, "memory", "append", tempfile.mkdtemp(prefix="ck-"),
+               name="author_pairs").awaitTermination()
+    assert same(spark.table("author_pairs"), tweets.tweet_author_join(spark, scale_dir()))
+
+
+def test_archive_profile_join_stream_static_to_json(spark):
+    from riverbed.functions.payload import with_json_fields
+    from riverbed.plans import tweets
+    from riverbed.sources.envelope import read_feed, records_once
+    from riverbed.streaming.run import json_sink
+    folder, files = split_table("tweet_feed", 3)
+    publish(files, folder)
+    profiles = records_once(with_json_fields(
+        read_feed(spark, scale_dir(), "tweet_feed", "profiles"), tweets.PROFILE_FIELDS,
+        ["topic", "partition", "offset"], rename={"id": "_pid"})).select("_pid", "name")
+    archive = records_once(with_json_fields(stream_feed(spark, folder, "archive", 1),
+                                            tweets.ARCHIVE_FIELDS, ["topic", "partition", "offset"]))
+    joined = archive.join(profiles, archive["userId"] == profiles["_pid"]).select(
+        "id", "userId", "createdAt", "name")
+    out = tempfile.mkdtemp(prefix="apj-") + "/json"
+    json_sink(joined, out, tempfile.mkdtemp(prefix="ck-")).awaitTermination()
+    got = spark.read.schema("id string, userId string, createdAt string, name string").json(out)
+    assert same(got, tweets.archive_profile_join(spark, scale_dir()))
