@@ -300,3 +300,47 @@ def test_archive_profile_join_stream_static_to_json(spark):
     json_sink(joined, out, tempfile.mkdtemp(prefix="ck-")).awaitTermination()
     got = spark.read.schema("id string, userId string, createdAt string, name string").json(out)
     assert same(got, tweets.archive_profile_join(spark, scale_dir()))
+
+
+def test_stateful_asof_equals_batch_after_flush(spark):
+    """Keyed lines through the event-time stateful join, fed in four batches
+    in timestamp order and closed by a far-future row, equal the batch join."""
+    from riverbed.functions.text import concat_values
+    from riverbed.streaming.stateful_asof import flush_row, stateful_asof, unify
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    folder, files = split_table("text_feed", 4)
+    publish(files, folder)
+    feed = stream_feed(spark, folder, ["left", "right"], max_files_per_trigger=1)
+    from riverbed.sources.envelope import records_once
+    lines = records_once(text.keyed_lines_from(feed, "left")).select(
+        "partition", "offset", "timestamp", "key", "rest")
+    changes = text.keyed_lines_from(feed, "right").select(
+        "key", "timestamp", "offset", F.col("rest").alias("table_rest"))
+    unified = unify(lines, changes, "key", "timestamp", "timestamp", "offset", "offset")
+    flush_dir = tempfile.mkdtemp(prefix="flush-")
+    flush = spark.readStream.schema(unified.schema).parquet(flush_dir)
+    joined = stateful_asof(unified.unionByName(flush), "1 hour")
+    q = run_stream(joined, "memory", "append", tempfile.mkdtemp(prefix="ck-"), name="asof_state",
+                   trigger="1 second")
+    try:
+        import time as _t
+        deadline = _t.time() + 120
+        while q.lastProgress is None or q.status["isDataAvailable"]:
+            _t.sleep(1)
+            if _t.time() > deadline:
+                break
+        flush_row(spark).write.mode("append").parquet(flush_dir)
+        for _ in range(4):
+            q.processAllAvailable()
+    finally:
+        q.stop()
+    ev = F.from_json("ev", "partition int, offset long, timestamp timestamp, key string, rest string")
+    got = spark.table("asof_state").select(ev.alias("e"), F.get_json_object("ch", "$.table_rest")
+                                           .alias("t"))
+    got = got.select(F.col("e.partition").alias("partition"), F.col("e.offset").alias("offset"),
+                     F.col("e.key").alias("key"), concat_values(F.col("e.rest"), "t").alias("value"))
+    want = text.keyed_line_table_join(spark, scale_dir())
+    missing, extra = want.exceptAll(got), got.exceptAll(want)
+    assert missing.count() == 0 and extra.count() == 0, (
+        got.count(), want.count(), missing.limit(5).collect(), extra.limit(5).collect())
