@@ -146,3 +146,23 @@ def replay_from(df: DataFrame, start) -> DataFrame:
                             for x in (F.lit(int(p)), F.lit(int(o)))])
     begin = F.coalesce(F.try_element_at(starts, F.col("partition")), F.lit(0))
     return df.where(F.col("offset") >= begin)
+
+
+def store_feed(df: DataFrame, table: str, buckets: int, mode: str = "overwrite") -> None:
+    """Store an envelope feed as a table bucketed by the record id.
+
+    Copies of a record share (topic, partition, offset) and so land in the
+    same bucket: dropping them (:func:`records_once`) then needs no shuffle,
+    and neither does any later aggregation keyed by the record id. The offset
+    is part of the bucket key, so one busy topic partition still spreads over
+    all buckets. Pick ``buckets`` so a bucket file stays around 128-512 MB.
+    """
+    (df.write.mode(mode).format("parquet").bucketBy(buckets, *RECORD_ID)
+       .sortBy(*RECORD_ID).saveAsTable(table))
+
+
+def read_stored_feed(spark: SparkSession, table: str,
+                     topics: list[str] | str | None = None) -> DataFrame:
+    """A feed stored by :func:`store_feed`, keeping its bucketing (no spread:
+    a repartition would discard the layout)."""
+    return only_topics(spark.table(table), topics)

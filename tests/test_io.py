@@ -133,3 +133,23 @@ def test_json_sink_and_archive_scan(spark):
     out = folder + "/json"
     json_sink(stream, out, folder + "/ck").awaitTermination()
     assert spark.read.json(out).count() == 4
+
+
+def test_bucketed_feed_drops_copies_without_a_shuffle(spark):
+    import contextlib
+    import io
+    from riverbed.plans import votes
+    from riverbed.sources.envelope import read_stored_feed, store_feed
+    feed = spark.read.parquet(scale_dir() + "/ballots.parquet")
+    store_feed(feed, "ballots_bucketed", 8)
+    stored = read_stored_feed(spark, "ballots_bucketed", "votes")
+    once = votes.ballots_from(stored)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        once.explain()
+    assert "Exchange" not in plan.getvalue()
+    assert once.count() == feed.dropDuplicates(["topic", "partition", "offset"]).count()
+    munis = spark.read.parquet(scale_dir() + "/municipalities.parquet")
+    a = votes.tally_from(stored, munis)
+    b = votes.vote_tally_live(spark, scale_dir())
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
