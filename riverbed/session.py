@@ -70,3 +70,24 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     if fresh:
         tail = f"{tail}-{uuid.uuid4().hex[:12]}" if tail else uuid.uuid4().hex[:12]
     return f"{checkpoint_root(spark)}/{tail}"
+
+
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20,
+               broadcast_bytes: int = 64 << 20) -> dict:
+    """Settings sized for a job reading ``input_bytes`` on ``total_cores``.
+
+    Scan splits and shuffle partitions aim at ``target_partition_bytes`` each
+    (so a task's share fits executor memory and spills rarely), never fewer
+    than two waves of tasks; adaptive execution then coalesces small
+    partitions and splits skewed ones around the same size. Joins broadcast a
+    side automatically only below ``broadcast_bytes`` of measured size.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
+    }

@@ -286,3 +286,11 @@ def test_fan_out_topic_records(spark):
     out = {r.topic for r in fan_out_topic_records(routes, {"msgs": "t-msgs", "users": "t-users"})
            .collect()}
     assert out == {"t-msgs", "t-users"}
+
+
+def test_scale_conf_sizes_partitions():
+    from riverbed.session import scale_conf
+    big = scale_conf(100 << 40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    small = scale_conf(1 << 30, 64)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
