@@ -53,7 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     is set, a private temporary folder is created and registered, which is only
     appropriate for single-machine runs such as tests.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions have no context; the setting is the source.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

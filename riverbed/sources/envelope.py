@@ -53,10 +53,15 @@ def read_feed(spark: SparkSession, data_dir: str, name: str,
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` over at least ``min_partitions`` tasks (default: the cluster's
     cores), repartitioning round-robin only when it has fewer."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+    if df.isStreaming:
+        return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD layer (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)
 
 
 def stream_feed(spark: SparkSession, path: str, topics: list[str] | str | None = None,
