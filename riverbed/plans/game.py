@@ -210,3 +210,15 @@ FROM (SELECT p.player_id, p.lat AS player_lat, p.lon AS player_lon, s."partition
              s.name, {_haversine_sql('p.lat', 'p.lon', 's.lat', 's.lon')} AS d
       FROM players p, ({_SIGHTINGS_SQL}) s)
 WHERE d < 50"""
+
+ONLINE_USERS_CHANGELOG_SQL = f"""
+SELECT user_id,
+       CASE WHEN json_valid(t) THEN json_extract_string(t, '$.name') END AS name,
+       CASE WHEN json_valid(t) AND json_type(t, '$.age') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(t, '$.age') AS INTEGER) END AS age,
+       "timestamp" AS since, value IS NULL AS deleted
+FROM (SELECT try(decode(key)) AS user_id, t, value, "timestamp",
+             row_number() OVER (PARTITION BY try(decode(key))
+                                ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) AS rn
+      FROM ({_GAME_SQL}) WHERE topic = 'users' AND key IS NOT NULL)
+WHERE rn = 1"""

@@ -289,3 +289,48 @@ def dashboard_batch_lines(windows: DataFrame) -> DataFrame:
     return (windows.select("window_start", "decade_built",
                            format_summary("decade_built", "num_houses", "avg_price").alias("line"))
                    .orderBy("window_start", F.col("decade_built").asc_nulls_first()))
+
+HOUSE_WINDOW_LOOKUP_SQL = f"""
+SELECT * FROM ({HOUSE_PRICE_DECADE_TUMBLING_SQL}) w
+WHERE window_start < (SELECT max(epoch_us("timestamp") // 1000) FROM house_sales)
+  AND (SELECT max(epoch_us("timestamp") // 1000) FROM house_sales) < window_end"""
+
+HOUSE_LATE_WINDOW_REVISIONS_SQL = f"""
+WITH s AS (
+  SELECT *, epoch_us("timestamp") AS us,
+         max(epoch_us("timestamp")) OVER (PARTITION BY "partition" ORDER BY "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM ({_PRICED_SQL})
+), kept AS (
+  SELECT *, coalesce((us // 120000000) * 120000000 + 120000000 <= seen, false) AS late
+  FROM s WHERE seen IS NULL OR us >= seen - 600000000
+)
+SELECT yr_built - (yr_built % 10 + 10) % 10 AS decade_built,
+       (us // 120000000) * 120000 AS window_start,
+       (us // 120000000) * 120000 + 120000 AS window_end,
+       sum(price) / count(price) AS avg_price, CAST(count(price) AS BIGINT) AS num_houses,
+       CAST(sum(CASE WHEN late THEN 1 ELSE 0 END) AS BIGINT) AS late_records
+FROM kept GROUP BY 1, 2, 3"""
+
+
+def _sale_field(name: str, typ: str) -> str:
+    kinds = "('DOUBLE', 'BIGINT', 'UBIGINT')" if typ == "DOUBLE" else "('BIGINT', 'UBIGINT')"
+    return (f"CASE WHEN json_valid(t) AND json_type(t, '$.{name}') IN {kinds} "
+            f"THEN TRY_CAST(json_extract(t, '$.{name}') AS {typ}) END AS {name}")
+
+
+HOUSE_SALES_ARCHIVE_SQL = f"""
+SELECT 'seed' AS source, CAST(NULL AS TIMESTAMPTZ) AS sale_hour, id, price, bedrooms, bathrooms,
+       sqft_living, sqft_lot, floors, waterfront, view, yr_built
+FROM house_listings WHERE price IS NOT NULL
+UNION ALL
+SELECT * FROM (
+  SELECT 'stream' AS source, make_timestamptz((epoch_us("timestamp") // 3600000000) * 3600000000)
+           AS sale_hour,
+         {_sale_field('id', 'BIGINT')}, {_sale_field('price', 'DOUBLE')},
+         {_sale_field('bedrooms', 'INTEGER')}, {_sale_field('bathrooms', 'DOUBLE')},
+         {_sale_field('sqft_living', 'INTEGER')}, {_sale_field('sqft_lot', 'INTEGER')},
+         {_sale_field('floors', 'DOUBLE')}, {_sale_field('waterfront', 'INTEGER')},
+         {_sale_field('view', 'INTEGER')}, {_sale_field('yr_built', 'INTEGER')}
+  FROM ({_SALES_SQL}))
+WHERE id IS NOT NULL AND price IS NOT NULL"""

@@ -365,3 +365,23 @@ def warehouse_join_changes_from(feed: DataFrame) -> DataFrame:
                          F.col("l.city").alias("city"), F.col("l.country").alias("country"),
                          F.col("s.square_footage").alias("square_footage"),
                          (~F.coalesce(present, F.lit(False))).alias("deleted"))
+
+
+def _latest_per_key_sql(topic: str) -> str:
+    return f"""
+      SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY k ORDER BY "timestamp" DESC, "offset" DESC,
+                                     "partition" DESC) AS rn
+        FROM ({_SITE_SQL}) WHERE topic = '{topic}' AND k IS NOT NULL)
+      WHERE rn = 1"""
+
+
+WAREHOUSE_JOIN_CHANGELOG_SQL = f"""
+SELECT coalesce(l.k, s.k) AS key, {_jint('$.warehouse_id', t='l.t')} AS warehouse_id,
+       {_jstr('$.city', t='l.t')} AS city, {_jstr('$.country', t='l.t')} AS country,
+       {_jdbl('$.square_footage', t='s.t')} AS square_footage,
+       NOT coalesce(l.value IS NOT NULL AND s.value IS NOT NULL
+                    AND {_jint('$.warehouse_id', t='l.t')} = {_jint('$.warehouse_id', t='s.t')},
+                    false) AS deleted
+FROM ({_latest_per_key_sql('warehouse_location')}) l
+FULL OUTER JOIN ({_latest_per_key_sql('warehouse_size')}) s ON l.k = s.k"""

@@ -263,3 +263,16 @@ FROM (SELECT json_extract_string(t, '$.id') AS id, json_extract_string(t, '$.use
 JOIN (SELECT json_extract_string(t, '$.id') AS pid, json_extract_string(t, '$.name') AS name
       FROM ({_TWEET_SQL}) WHERE topic = 'profiles' AND json_valid(t)) p
   ON a.userId = p.pid"""
+
+TWEET_SKIPPED_COUNTS_SQL = f"""
+SELECT kind, CAST(count(*) AS BIGINT) AS count FROM (
+  SELECT CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'malformed'
+              WHEN json_exists(j, '$.limit') OR json_exists(j, '$.delete') THEN 'notice'
+              WHEN NOT coalesce(json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
+                                AND json_type(j, '$.text') = 'VARCHAR'
+                                AND json_type(j, '$.user') = 'OBJECT'
+                                AND json_type(j, '$.user.id') IN ('BIGINT', 'UBIGINT'), false)
+                   THEN 'missing field' END AS kind
+  FROM (SELECT CASE WHEN coalesce(json_valid(t), false) THEN t END AS j
+        FROM ({_TWEET_SQL}) WHERE topic = 'stream'))
+WHERE kind IS NOT NULL GROUP BY kind"""

@@ -14,6 +14,10 @@ CASES = [
     (houses, "house_price_year_running", houses.HOUSE_PRICE_YEAR_RUNNING_SQL),
     (houses, "house_dashboard_closed_windows", houses.HOUSE_DASHBOARD_CLOSED_WINDOWS_SQL),
     (houses, "house_sales_by_decade_stream", houses.HOUSE_SALES_BY_DECADE_STREAM_SQL),
+    (houses, "house_window_lookup", houses.HOUSE_WINDOW_LOOKUP_SQL),
+    (houses, "house_late_window_revisions", houses.HOUSE_LATE_WINDOW_REVISIONS_SQL),
+    (houses, "house_sales_archive", houses.HOUSE_SALES_ARCHIVE_SQL),
+    (game, "online_users_changelog", game.ONLINE_USERS_CHANGELOG_SQL),
     (game, "game_live_counters", game.GAME_LIVE_COUNTERS_SQL),
     (game, "game_counter_trace", game.GAME_COUNTER_TRACE_SQL),
     (game, "login_notices", game.LOGIN_NOTICES_SQL),

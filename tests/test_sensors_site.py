@@ -19,6 +19,7 @@ CASES = [
     (site, "pageview_user_page_windows", site.PAGEVIEW_USER_PAGE_WINDOWS_SQL),
     (site, "order_shipment_within_hour", site.ORDER_SHIPMENT_WITHIN_HOUR_SQL),
     (site, "warehouse_current_join", site.WAREHOUSE_CURRENT_JOIN_SQL),
+    (site, "warehouse_join_changelog", site.WAREHOUSE_JOIN_CHANGELOG_SQL),
     (site, "orders_tagged_union", site.ORDERS_TAGGED_UNION_SQL),
     (site, "order_address_city", site.ORDER_ADDRESS_CITY_SQL),
     (accounts, "account_incremental_sync", accounts.ACCOUNT_INCREMENTAL_SYNC_SQL),

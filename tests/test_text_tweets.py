@@ -30,6 +30,7 @@ CASES = [
     (tweets, "tweet_archive_scan", tweets.TWEET_ARCHIVE_SCAN_SQL),
     (tweets, "tweet_replay_offsets", tweets.TWEET_REPLAY_OFFSETS_SQL),
     (tweets, "archive_profile_join", tweets.ARCHIVE_PROFILE_JOIN_SQL),
+    (tweets, "tweet_skipped_counts", tweets.TWEET_SKIPPED_COUNTS_SQL),
 ]
 
 
