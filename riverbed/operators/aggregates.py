@@ -64,6 +64,8 @@ def running_totals(df: DataFrame, amounts: dict[str, Column], order: list[str],
     rows = df.withColumn("_bucket", time_bucket(time_col, bucket_seconds))
     for n, a in amounts.items():
         rows = rows.withColumn(f"_a_{n}", a.cast("bigint"))
+    # One shuffle by bucket serves both the bucket totals and the window.
+    rows = rows.repartition("_bucket")
     per_bucket = rows.groupBy("_bucket").agg(*[F.sum(f"_a_{n}").alias(f"_t_{n}") for n in names])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select("_bucket", *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0))
