@@ -61,6 +61,43 @@ def start_decade_windows(spark: SparkSession, feed_dir: str, out_dir: str, check
                           checkpoint, "update", trigger)]
 
 
+def start_house_dashboard(spark: SparkSession, feed_dir: str, checkpoint: str,
+                          lateness: str = "0 seconds", trigger: str | None = "1 second",
+                          out=print) -> list[StreamingQuery]:
+    """Print each 120-second decade window once it has closed (append mode:
+    the watermark must pass the window end, i.e. a later window has begun),
+    lines of one window sorted by decade."""
+    from riverbed.plans.houses import dashboard_batch_lines, decade_windows_from
+    windows = decade_windows_from(stream_feed(spark, feed_dir, "houses"), watermark=lateness)
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        for row in dashboard_batch_lines(batch).toLocalIterator():
+            out(row.line)
+
+    return [foreach_batch(windows, show, checkpoint, "append", trigger)]
+
+
+def print_notices(rows) -> None:
+    """Default notice sender: one line per login on the executor's output."""
+    for row in rows:
+        print(f"login: {row.user_id} {row.name}")
+
+
+def start_login_notices(spark: SparkSession, feed_dir: str, checkpoint: str,
+                        trigger: str | None = "1 second", send=print_notices) -> list[StreamingQuery]:
+    """Hand one notice (user id and name) per login to ``send``, which runs on
+    the executors for each partition of a micro-batch (so notices are sent in
+    parallel, never gathered in one process). The users topic has its own
+    checkpointed position."""
+    from riverbed.plans.game import login_notices_from
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch.select("user_id", "name").foreachPartition(send)
+
+    notices = login_notices_from(stream_feed(spark, feed_dir, "users"))
+    return [foreach_batch(notices, deliver, checkpoint, "append", trigger)]
+
+
 def start_word_count(spark: SparkSession, feed_dir: str, checkpoint: str,
                      trigger: str | None = "1 second") -> list[StreamingQuery]:
     """Running word counts printed in full after each batch."""
@@ -105,7 +142,11 @@ def main(argv: list[str] | None = None) -> None:
     h.add_argument("--out", required=True)
     w = sub.add_parser("word-count")
     w.add_argument("--feed", required=True)
-    for p in (v, h, w):
+    d = sub.add_parser("house-dashboard")
+    d.add_argument("--feed", required=True)
+    n = sub.add_parser("login-notices")
+    n.add_argument("--feed", required=True)
+    for p in (v, h, w, d, n):
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--seconds", type=float)
         p.add_argument("--trigger", default="1 second")
@@ -118,6 +159,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.app == "decade-windows":
         queries = start_decade_windows(spark, args.feed, args.out, args.checkpoint,
                                        trigger=args.trigger)
+    elif args.app == "house-dashboard":
+        queries = start_house_dashboard(spark, args.feed, args.checkpoint, trigger=args.trigger)
+    elif args.app == "login-notices":
+        queries = start_login_notices(spark, args.feed, args.checkpoint, trigger=args.trigger)
     else:
         queries = start_word_count(spark, args.feed, args.checkpoint, trigger=args.trigger)
     wait_or_stop(queries, args.seconds)

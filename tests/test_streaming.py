@@ -344,3 +344,28 @@ def test_stateful_asof_equals_batch_after_flush(spark):
     missing, extra = want.exceptAll(got), got.exceptAll(want)
     assert missing.count() == 0 and extra.count() == 0, (
         got.count(), want.count(), missing.limit(5).collect(), extra.limit(5).collect())
+
+
+def test_dashboard_and_notice_apps(spark):
+    from riverbed.streaming.apps import start_house_dashboard, start_login_notices, wait_or_stop
+    houses_dir, files = split_table("house_sales", 3)
+    publish(files, houses_dir)
+    lines, notices = [], []
+    wait_or_stop(start_house_dashboard(spark, houses_dir, tempfile.mkdtemp(prefix="ck-"),
+                                       trigger="available_now", out=lines.append), seconds=120)
+    game_dir, files = split_table("game_feed", 2)
+    publish(files, game_dir)
+    outbox = tempfile.mkdtemp(prefix="outbox-")
+
+    def send(rows):
+        import uuid
+        with open(os.path.join(outbox, uuid.uuid4().hex), "w") as f:
+            for r in rows:
+                f.write(f"{r.user_id}\n")
+
+    wait_or_stop(start_login_notices(spark, game_dir, tempfile.mkdtemp(prefix="ck-"),
+                                     trigger="available_now", send=send), seconds=120)
+    for name in os.listdir(outbox):
+        notices.extend(open(os.path.join(outbox, name)).read().split())
+    assert lines and all(x.endswith("$") for x in lines)
+    assert len(notices) == game.login_notices(spark, scale_dir()).count()
