@@ -32,13 +32,21 @@ def _jdbc_overwrite(url: str, table: str, properties: dict | None = None):
     return write
 
 
-def start_vote_tally(spark: SparkSession, feed_dir: str, tables_dir: str, checkpoint: str,
+def start_vote_tally(spark: SparkSession, feed_dir: str, tables_dir: str | None, checkpoint: str,
                      view: str = "tally", trigger: str | None = "1 second",
-                     jdbc_url: str | None = None, jdbc_table: str = "TALLY") -> list[StreamingQuery]:
+                     jdbc_url: str | None = None, jdbc_table: str = "TALLY",
+                     munis_url: str | None = None,
+                     munis_table: str = "MUNICIPALITIES") -> list[StreamingQuery]:
     """The live tally as a queryable view (complete mode), and optionally as a
-    database table rewritten after every micro-batch."""
+    database table rewritten after every micro-batch. Municipalities come from
+    the database at ``munis_url`` when given, else from ``tables_dir``."""
     from riverbed.plans.votes import tally_from
-    munis = read_table(spark, tables_dir, "municipalities")
+    from riverbed.sources.jdbc import jdbc_scan
+    if munis_url:
+        raw = jdbc_scan(spark, munis_url, munis_table)
+        munis = raw.toDF(*[c.lower() for c in raw.columns])
+    else:
+        munis = read_table(spark, tables_dir, "municipalities")
     tally = tally_from(stream_feed(spark, feed_dir, "votes"), munis)
     queries = [live_view(tally, view, "complete", f"{checkpoint}/view", trigger)]
     if jdbc_url:
@@ -135,8 +143,9 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="app", required=True)
     v = sub.add_parser("vote-tally")
     v.add_argument("--feed", required=True)
-    v.add_argument("--tables", required=True)
+    v.add_argument("--tables")
     v.add_argument("--jdbc-url")
+    v.add_argument("--municipalities-jdbc-url")
     h = sub.add_parser("decade-windows")
     h.add_argument("--feed", required=True)
     h.add_argument("--out", required=True)
@@ -155,7 +164,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"riverbed-{args.app}")
     if args.app == "vote-tally":
         queries = start_vote_tally(spark, args.feed, args.tables, args.checkpoint,
-                                   trigger=args.trigger, jdbc_url=args.jdbc_url)
+                                   trigger=args.trigger, jdbc_url=args.jdbc_url,
+                                   munis_url=args.municipalities_jdbc_url)
     elif args.app == "decade-windows":
         queries = start_decade_windows(spark, args.feed, args.out, args.checkpoint,
                                        trigger=args.trigger)

@@ -187,8 +187,12 @@ def test_vote_tally_app_starts_serves_and_stops(spark):
     folder, files = split_table("ballots", 2)
     publish(files, folder)
     url = f"jdbc:derby:{tempfile.mkdtemp(prefix='derby-')}/db;create=true"
-    queries = start_vote_tally(spark, folder, scale_dir(), tempfile.mkdtemp(prefix="ck-"),
-                               view="tally_app", trigger="available_now", jdbc_url=url)
+    munis_url = f"jdbc:derby:{tempfile.mkdtemp(prefix='derby-')}/db;create=true"
+    spark.read.parquet(scale_dir() + "/municipalities.parquet").write.jdbc(
+        munis_url, "MUNICIPALITIES", mode="overwrite")
+    queries = start_vote_tally(spark, folder, None, tempfile.mkdtemp(prefix="ck-"),
+                               view="tally_app", trigger="available_now", jdbc_url=url,
+                               munis_url=munis_url)
     wait_or_stop(queries, seconds=120)
     assert not any(q.isActive for q in queries)
     munis = spark.read.parquet(scale_dir() + "/municipalities.parquet")
