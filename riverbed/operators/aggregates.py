@@ -60,6 +60,9 @@ def running_totals(df: DataFrame, amounts: dict[str, Column], order: list[str],
     each row adds the running sum inside its own bucket. The output has all
     input columns plus one column per amount.
     """
+    if df.isStreaming:
+        raise ValueError("running_totals orders a finished table; on a stream keep the "
+                         "counters themselves with signed_counts in complete mode")
     names = list(amounts)
     rows = df.withColumn("_bucket", time_bucket(time_col, bucket_seconds))
     for n, a in amounts.items():

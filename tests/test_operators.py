@@ -294,3 +294,11 @@ def test_scale_conf_sizes_partitions():
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     small = scale_conf(1 << 30, 64)
     assert int(small["spark.sql.shuffle.partitions"]) == 128
+
+
+def test_batch_only_operators_reject_streams(spark):
+    stream = spark.readStream.format("rate").load().withColumnRenamed("value", "k")
+    with pytest.raises(ValueError):
+        asof_join(stream, stream, "k", ["timestamp"])
+    with pytest.raises(ValueError):
+        running_totals(stream, {"n": F.lit(1)}, ["timestamp"], "timestamp")
