@@ -116,6 +116,23 @@ def start_word_count(spark: SparkSession, feed_dir: str, checkpoint: str,
                        options={"truncate": "false", "numRows": "50"})]
 
 
+def start_batch_word_count(spark: SparkSession, feed_dir: str, checkpoint: str, out_dir: str,
+                           trigger: str | None = "1 second") -> list[StreamingQuery]:
+    """Word counts that restart with every micro-batch (one per trigger
+    interval): each batch's counts are appended to ``out_dir`` with the batch
+    id, instead of being merged into a running total."""
+    from riverbed.operators.words import word_count
+    from riverbed.plans.text import lines_from
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        (word_count(lines_from(batch), "text")
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("append").parquet(out_dir))
+
+    return [foreach_batch(stream_feed(spark, feed_dir, "lines"), count, checkpoint, "append",
+                          trigger)]
+
+
 def wait_or_stop(queries: list[StreamingQuery], seconds: float | None = None) -> None:
     """Block until every query ends, the time limit passes, or SIGINT/SIGTERM
     arrives; then stop all queries."""
@@ -151,11 +168,14 @@ def main(argv: list[str] | None = None) -> None:
     h.add_argument("--out", required=True)
     w = sub.add_parser("word-count")
     w.add_argument("--feed", required=True)
+    b = sub.add_parser("batch-word-count")
+    b.add_argument("--feed", required=True)
+    b.add_argument("--out", required=True)
     d = sub.add_parser("house-dashboard")
     d.add_argument("--feed", required=True)
     n = sub.add_parser("login-notices")
     n.add_argument("--feed", required=True)
-    for p in (v, h, w, d, n):
+    for p in (v, h, w, b, d, n):
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--seconds", type=float)
         p.add_argument("--trigger", default="1 second")
@@ -169,6 +189,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.app == "decade-windows":
         queries = start_decade_windows(spark, args.feed, args.out, args.checkpoint,
                                        trigger=args.trigger)
+    elif args.app == "batch-word-count":
+        queries = start_batch_word_count(spark, args.feed, args.checkpoint, args.out,
+                                         trigger=args.trigger)
     elif args.app == "house-dashboard":
         queries = start_house_dashboard(spark, args.feed, args.checkpoint, trigger=args.trigger)
     elif args.app == "login-notices":

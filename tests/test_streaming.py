@@ -373,3 +373,18 @@ def test_dashboard_and_notice_apps(spark):
         notices.extend(open(os.path.join(outbox, name)).read().split())
     assert lines and all(x.endswith("$") for x in lines)
     assert len(notices) == game.login_notices(spark, scale_dir()).count()
+
+
+def test_batch_word_counts_restart_each_batch(spark):
+    from riverbed.streaming.apps import start_batch_word_count, wait_or_stop
+    folder, files = split_table("text_feed", 3)
+    publish(files, folder)
+    out = tempfile.mkdtemp(prefix="bwc-") + "/o"
+    wait_or_stop(start_batch_word_count(spark, folder, tempfile.mkdtemp(prefix="ck-"), out,
+                                        trigger="available_now"), seconds=120)
+    got = spark.read.parquet(out)
+    assert got.select("batch_id").distinct().count() >= 1
+    # Copies of a record share its timestamp, so here they arrive in one batch
+    # and the per-batch counts add up to the running counts.
+    total = got.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+    assert same(total, text.word_count_running(spark, scale_dir()))
