@@ -15,7 +15,7 @@ from riverbed.functions.payload import with_json_fields
 from riverbed.operators.aggregates import running_totals, signed_counts
 from riverbed.operators.changelog import latest_by_key
 from riverbed.operators.joins import radius_join, within_radius
-from riverbed.sources.envelope import read_feed, read_table, records_once, text_of
+from riverbed.sources.envelope import read_feed, read_table, records_once, stream_time, text_of
 
 SIGHTING_FIELDS = "Name string, Type string, lat double, lon double"
 USER_FIELDS = "id string, name string, age int"
@@ -41,6 +41,7 @@ def counter_amounts(tombstone: str = "tombstone") -> dict:
 
 def _counter_records(feed: DataFrame, *extra: str) -> DataFrame:
     """One narrow row per record: id, tombstone flag and ``extra`` columns."""
+    extra = list(dict.fromkeys([*extra, *stream_time(feed)]))
     return records_once(feed.select("topic", "partition", "offset", *extra,
                                     F.col("value").isNull().alias("tombstone")))
 
@@ -74,7 +75,7 @@ def login_notices_from(feed: DataFrame) -> DataFrame:
     rows = with_json_fields(logins, "id string, name string",
                             ["topic", "partition", "offset", F.col("timestamp").alias("login_time")],
                             rename={"id": "user_id"})
-    return (records_once(rows).where(F.col("user_id").isNotNull())
+    return (records_once(rows, event_time="login_time").where(F.col("user_id").isNotNull())
             .select("partition", "offset", "user_id", "name", "login_time"))
 
 
@@ -114,7 +115,8 @@ def online_users_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sightings_from(feed: DataFrame) -> DataFrame:
     """Decoded sighting records, one row per record."""
-    rows = with_json_fields(feed, SIGHTING_FIELDS, ["topic", "partition", "offset"],
+    rows = with_json_fields(feed, SIGHTING_FIELDS,
+                            ["topic", "partition", "offset", *stream_time(feed)],
                             rename={"Name": "name", "Type": "type"})
     return records_once(rows)
 

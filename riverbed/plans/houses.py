@@ -131,7 +131,8 @@ def house_sales_by_decade_from(feed: DataFrame) -> DataFrame:
     rows = with_json_fields(feed.where(is_json_object("value")), PRICE_FIELDS,
                             ["topic", "partition", "offset", F.col("timestamp").alias("event_time")])
     rows = rows.withColumn("decade_built", decade("yr_built"))
-    return records_once(rows).select("partition", "offset", "price", "decade_built", "event_time")
+    return records_once(rows, event_time="event_time").select(
+        "partition", "offset", "price", "decade_built", "event_time")
 
 
 def house_sales_by_decade_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from riverbed.operators.changelog import latest_by_key
 from riverbed.operators.joins import interval_join, table_table_join
 from riverbed.operators.reshape import filter_like, first_n, flatten_struct
 from riverbed.operators.windows import window_count
-from riverbed.sources.envelope import read_feed, records_once, text_of
+from riverbed.sources.envelope import read_feed, records_once, stream_time, text_of
 
 PAGEVIEW_FIELDS = "viewtime bigint, userid string, pageid string"
 SITE_USER_FIELDS = "registertime bigint, gender string, regionid string, userid string"
@@ -41,7 +41,7 @@ def pageviews_from(feed: DataFrame) -> DataFrame:
     rows = feed.where(F.col("topic") == "pageviews").select(
         "topic", "partition", "offset", F.col("timestamp").alias("event_time"), v.alias("_v"))
     return records_once(rows.select("topic", "partition", "offset", "_v.viewtime", "_v.userid",
-                                    "_v.pageid", "event_time"))
+                                    "_v.pageid", "event_time"), event_time="event_time")
 
 
 def pageview_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,8 @@ def orders_from(feed: DataFrame, topics: dict[str, str] | None = None) -> DataFr
         src = (F.when(F.col("topic") == t, F.lit(label)) if src is None
                else src.when(F.col("topic") == t, F.lit(label)))
     rows = with_json_fields(feed.where(F.col("topic").isin(list(topics))), ORDER_FIELDS,
-                            ["topic", "partition", "offset", src.alias("src")])
+                            ["topic", "partition", "offset", src.alias("src"),
+                             *stream_time(feed)])
     return records_once(rows)
 
 

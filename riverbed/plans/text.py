@@ -24,7 +24,7 @@ def _feed(spark, data_dir, topics=None):
 
 def lines_from(feed: DataFrame, with_time: bool = False) -> DataFrame:
     """One row per line record: its text (U+FFFD for invalid bytes)."""
-    extra = ["timestamp"] if with_time else []
+    extra = ["timestamp"] if with_time or feed.isStreaming else []
     rows = feed.where(F.col("topic") == "lines").select(
         "topic", "partition", "offset", *extra, text_of("value").alias("text"))
     return records_once(rows)

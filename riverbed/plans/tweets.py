@@ -36,7 +36,7 @@ def messages_from(feed: DataFrame, fields: str = MESSAGE_FIELDS,
     """Stream records decoded as messages (struct ``m`` of ``fields``), one row
     per record (all kept). Declare only the fields a query needs: they are the
     columns the dedup shuffle carries."""
-    extra = ["timestamp"] if with_time else []
+    extra = ["timestamp"] if with_time or feed.isStreaming else []
     rows = feed.where(F.col("topic") == "stream").select(
         "topic", "partition", "offset", *extra,
         parse_once(decode_json("value", fields)).alias("m"))

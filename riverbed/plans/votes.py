@@ -16,7 +16,7 @@ from riverbed.operators.joins import bounded_broadcast
 from riverbed.operators.reshape import expand_counts, route_partition, top_k, unpivot_counts
 from riverbed.operators.validate import accept_all, reject_containing, reject_value, validate
 from riverbed.sources.envelope import (copies_per_record, read_feed, read_table, records_once,
-                                       replay_from, text_of)
+                                       replay_from, stream_time, text_of)
 from riverbed.sources.jdbc import rows_after
 
 BALLOT_FIELDS = "Codigo int, Partido string"
@@ -32,7 +32,8 @@ def ballots_from(feed: DataFrame) -> DataFrame:
 
     Decoding happens before the dedup so that its shuffle carries two small
     columns instead of the raw payload."""
-    decoded = with_json_fields(feed, BALLOT_FIELDS, ["topic", "partition", "offset"],
+    decoded = with_json_fields(feed, BALLOT_FIELDS,
+                               ["topic", "partition", "offset", *stream_time(feed)],
                                rename={"Codigo": "codigo", "Partido": "partido"})
     return records_once(decoded)
 

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Session setting that bounds the dedup state of every stream by a watermark.
+DEDUP_DELAY_SETTING = "riverbed.streaming.dedupDelay"
+
 ENVELOPE_SCHEMA = ("key binary, value binary, topic string, partition int, "
                    "offset bigint, timestamp timestamp")
 RECORD_ID = ["topic", "partition", "offset"]
@@ -105,14 +108,17 @@ def records_once(df: DataFrame, keys: list[str] | None = None,
     It plans as a hash aggregate on those narrow columns; select and decode
     first so the shuffle carries parsed fields, not raw payloads. Frames with
     map columns (which cannot be grouped) fall back to a distinct on the id.
-    Stream: with ``watermark_delay`` the seen-id state is bounded by the
-    watermark (copies arrive with their original timestamp); without it the
-    state keeps every id ever seen.
+    Stream: with ``watermark_delay`` (or the session setting
+    ``riverbed.streaming.dedupDelay``) the seen-id state is bounded by a
+    watermark on ``event_time``; copies carry their original timestamp, so the
+    delay only has to exceed how late an original record can arrive. Without
+    a delay, or without the time column, the state keeps every id ever seen.
     """
     keys = keys or RECORD_ID
     if df.isStreaming:
-        if watermark_delay:
-            return (df.withWatermark(event_time, watermark_delay)
+        delay = watermark_delay or df.sparkSession.conf.get(DEDUP_DELAY_SETTING, None)
+        if delay and event_time in df.columns:
+            return (df.withWatermark(event_time, delay)
                       .dropDuplicatesWithinWatermark(keys))
         return df.dropDuplicates(keys)
     if any(f.dataType.typeName() == "map" for f in df.schema.fields):
@@ -120,6 +126,13 @@ def records_once(df: DataFrame, keys: list[str] | None = None,
     return df.distinct()
 
 
+def stream_time(df: DataFrame, name: str = "timestamp") -> list[str]:
+    """``[name]`` on a stream (a watermark for the dedup needs the record
+    time), ``[]`` in batch, where the dedup needs no time and its shuffle stays
+    narrower without it."""
+    return [name] if df.isStreaming else []
+
+
 def copies_per_record(df: DataFrame, keys: list[str] | None = None,
                       carry: list[str] | None = None) -> DataFrame:
     """One row per record id with the number of rows carrying it.

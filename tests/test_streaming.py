@@ -388,3 +388,25 @@ def test_batch_word_counts_restart_each_batch(spark):
     # and the per-batch counts add up to the running counts.
     total = got.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
     assert same(total, text.word_count_running(spark, scale_dir()))
+
+
+def test_stream_dedup_bounded_by_session_setting(spark):
+    """With the dedup delay set, the stream's dedup keeps ids only within the
+    watermark, and with a delay beyond the feed's lateness the tally is exact."""
+    from riverbed.sources.envelope import DEDUP_DELAY_SETTING
+    munis = spark.read.parquet(os.path.join(scale_dir(), "municipalities.parquet"))
+    spark.conf.set(DEDUP_DELAY_SETTING, "7 hours")
+    try:
+        tally = votes.tally_from(stream_feed(spark, tempfile.mkdtemp(prefix="empty-")), munis)
+        import contextlib
+        import io
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            tally.explain()
+        assert "EventTimeWatermark" in plan.getvalue()
+        out = run_in_two_halves(spark, "ballots", lambda s: votes.tally_from(s, munis),
+                                "complete", "tally_bounded")
+    finally:
+        spark.conf.unset(DEDUP_DELAY_SETTING)
+    batch = votes.tally_from(spark.read.parquet(scale_dir() + "/ballots.parquet"), munis)
+    assert same(out, batch)
