@@ -106,3 +106,33 @@ def drop_malformed(df, schema: str, required: list[str], value: str = "value",
     for r in required:
         cond = cond & F.col(r).isNotNull()
     return rows.where(cond)
+
+
+def decode_json_lenient(value, schema: str | StructType) -> Column:
+    """A struct of the declared fields, matched case-insensitively, with
+    values sent as text or as whole numbers with a zero fraction accepted.
+
+    The strict :func:`decode_json` is the default for the applications; this
+    path reads producers that fold field names or quote numbers. The payload is
+    read as a map of field text, keys are lower-cased, and each declared field
+    is converted with ``try_cast`` (integers go through a decimal so ``1987.0``
+    reads as 1987 while ``1987.5`` stays null).
+    """
+    st = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    text = _c(value).cast("string")
+    fields = F.transform_keys(
+        F.when(F.is_valid_utf8(text), F.from_json(text, "map<string,string>")),
+        lambda k, v: F.lower(k))
+    out = []
+    for f in st.fields:
+        raw = F.try_element_at(fields, F.lit(f.name.lower()))
+        kind = f.dataType.typeName()
+        if kind == "string":
+            typed = raw
+        elif kind in ("integer", "long", "short", "byte"):
+            dec = raw.try_cast("decimal(38,6)")
+            typed = F.when(dec == F.floor(dec), dec.try_cast(f.dataType))
+        else:
+            typed = raw.try_cast(f.dataType)
+        out.append(typed.alias(f.name))
+    return F.struct(*out)

@@ -302,3 +302,19 @@ def test_batch_only_operators_reject_streams(spark):
         asof_join(stream, stream, "k", ["timestamp"])
     with pytest.raises(ValueError):
         running_totals(stream, {"n": F.lit(1)}, ["timestamp"], "timestamp")
+
+
+def test_lenient_json_accepts_folded_names_and_quoted_numbers(spark):
+    from riverbed.functions.payload import decode_json, decode_json_lenient
+    # Payloads made up for the test.
+    rows = spark.createDataFrame(
+        [('{"Codigo": 17350, "Partido": "A"}',), ('{"codigo": "17350", "PARTIDO": "B"}',),
+         ('{"Codigo": 17350.0, "Partido": "C"}',), ('{"Codigo": 17350.5, "Partido": "D"}',),
+         ("<html>",)], "value string")
+    strict = [tuple(r.v) if r.v else None
+              for r in rows.select(decode_json("value", "Codigo int, Partido string").alias("v"))
+              .collect()]
+    lenient = [tuple(r.v) for r in rows.select(
+        decode_json_lenient("value", "Codigo int, Partido string").alias("v")).collect()]
+    assert strict[:4] == [(17350, "A"), (None, None), (None, "C"), (None, "D")]
+    assert lenient == [(17350, "A"), (17350, "B"), (17350, "C"), (None, "D"), (None, None)]
