@@ -410,3 +410,17 @@ def test_stream_dedup_bounded_by_session_setting(spark):
         spark.conf.unset(DEDUP_DELAY_SETTING)
     batch = votes.tally_from(spark.read.parquet(scale_dir() + "/ballots.parquet"), munis)
     assert same(out, batch)
+
+
+def test_aggregate_changelog_read_back_equals_batch(spark):
+    from riverbed.operators.words import word_count_normalized
+    from riverbed.streaming.run import append_changelog, read_changelog
+    folder, files = split_table("text_feed", 3)
+    publish(files, folder)
+    counts = word_count_normalized(text.lines_from(stream_feed(spark, folder, max_files_per_trigger=1)),
+                                   "text")
+    path = tempfile.mkdtemp(prefix="changelog-") + "/c"
+    append_changelog(counts, path, tempfile.mkdtemp(prefix="ck-")).awaitTermination()
+    assert spark.read.parquet(path).select("batch_id").distinct().count() == 3
+    assert same(read_changelog(spark, path, ["word"]),
+                text.word_count_normalized_lines(spark, scale_dir()))
