@@ -187,25 +187,39 @@ def training_rows(archive: DataFrame) -> DataFrame:
     return archive.where(cond).withColumn("part", part)
 
 
-def train_price_model(spark: SparkSession, data_dir: str, path: str | None = None):
-    """Fit the price model on the archive's train part and save it.
-
-    The solver passes over the training rows more than once, so the narrow
-    training rows (label, features, part) are kept in memory and on disk for
-    the fit instead of decoding the whole archive per pass; lost blocks are
-    recomputed from the archive."""
+def read_history(spark: SparkSession, seed_path: str, archive_path: str) -> DataFrame:
+    """The sales history from its two folders: the seed listings and the
+    hourly archive written by :func:`riverbed.streaming.run.archive_stream`
+    (whose rows are :func:`sales_records_from` output)."""
+    seed = spark.read.parquet(seed_path).select(*ARCHIVE_COLUMNS)
+    archive = spark.read.parquet(archive_path).select(*ARCHIVE_COLUMNS)
+    return seed.unionByName(archive)
+
+
+def fit_price_model(history: DataFrame, path: str):
+    """Fit and save the price model on a sales history; returns the model and
+    the usable rows with their part."""
     from pyspark import StorageLevel
-    rows = training_rows(house_sales_archive(spark, data_dir)).select("id", "price", *FEATURES,
-                                                                      "part")
+    rows = training_rows(history).select("id", "price", *FEATURES, "part")
     train = rows.where(F.col("part") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = train_regression(train, "price", FEATURES)
     finally:
         train.unpersist()
-    save_model(model, path or model_path(spark, data_dir))
+    save_model(model, path)
     return model, rows
 
 
+def train_price_model(spark: SparkSession, data_dir: str, path: str | None = None):
+    """Fit the price model on the archive's train part and save it.
+
+    The solver passes over the training rows more than once, so the narrow
+    training rows (label, features, part) are kept in memory and on disk for
+    the fit instead of decoding the whole archive per pass; lost blocks are
+    recomputed from the archive."""
+    return fit_price_model(house_sales_archive(spark, data_dir), path or model_path(spark, data_dir))
+
+
 def house_price_train(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Train on all sales so far, save the model and report R2 per part."""
     model, rows = train_price_model(spark, data_dir, path)

@@ -153,3 +153,19 @@ def test_bucketed_feed_drops_copies_without_a_shuffle(spark):
     a = votes.tally_from(stored, munis)
     b = votes.vote_tally_live(spark, scale_dir())
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_history_folders_feed_the_trainer(spark):
+    from riverbed.plans import houses
+    from riverbed.sources.envelope import stream_feed
+    base = tempfile.mkdtemp(prefix="hist-")
+    spark.read.parquet(scale_dir() + "/house_sales.parquet").write.parquet(base + "/feed")
+    houses.seed_history(spark.read.parquet(scale_dir() + "/house_listings.parquet")) \
+        .write.parquet(base + "/seed")
+    sales = houses.sales_records_from(stream_feed(spark, base + "/feed"))
+    archive_stream(sales, base + "/archive", base + "/ck").awaitTermination()
+    history = houses.read_history(spark, base + "/seed", base + "/archive")
+    batch = houses.house_sales_archive(spark, scale_dir())
+    assert history.exceptAll(batch).count() == 0 and batch.exceptAll(history).count() == 0
+    model, rows = houses.fit_price_model(history, base + "/model")
+    assert len(model.stages[-1].coefficients) == len(houses.FEATURES)
