@@ -239,7 +239,13 @@ def house_price_predict(spark: SparkSession, data_dir: str, path: str | None = N
     except Exception:
         model, _ = train_price_model(spark, data_dir, path)
     on_sale = read_table(spark, data_dir, "house_listings").where(F.col("price").isNull())
-    return on_sale.select("id", linear_prediction(model, FEATURES).alias("predicted_price"))
+    return predicted_prices_from(model, on_sale)
+
+
+def predicted_prices_from(model, listings: DataFrame) -> DataFrame:
+    """(id, predicted_price) of listings, batch or streaming, from a loaded
+    model; no retraining and no Python per row."""
+    return listings.select("id", linear_prediction(model, FEATURES).alias("predicted_price"))
 
 
 # DuckDB statements of the expected results, over the tables as views.

@@ -424,3 +424,18 @@ def test_aggregate_changelog_read_back_equals_batch(spark):
     assert spark.read.parquet(path).select("batch_id").distinct().count() == 3
     assert same(read_changelog(spark, path, ["word"]),
                 text.word_count_normalized_lines(spark, scale_dir()))
+
+
+def test_saved_model_scores_a_stream_like_a_table(spark):
+    from riverbed.operators.ml import load_model
+    model_dir = tempfile.mkdtemp(prefix="model-") + "/m"
+    houses.house_price_train(spark, scale_dir(), model_dir).collect()
+    listings = spark.read.parquet(scale_dir() + "/house_listings.parquet").where("price IS NULL")
+    folder = tempfile.mkdtemp(prefix="listings-")
+    listings.repartition(3).write.parquet(folder + "/l")
+    stream = spark.readStream.schema(listings.schema).option("maxFilesPerTrigger", 1) \
+        .parquet(folder + "/l")
+    scored = houses.predicted_prices_from(load_model(model_dir), stream)
+    run_stream(scored, "memory", "append", tempfile.mkdtemp(prefix="ck-"),
+               name="scored_stream").awaitTermination()
+    assert same(spark.table("scored_stream"), houses.house_price_predict(spark, scale_dir(), model_dir))
