@@ -439,3 +439,15 @@ def test_saved_model_scores_a_stream_like_a_table(spark):
     run_stream(scored, "memory", "append", tempfile.mkdtemp(prefix="ck-"),
                name="scored_stream").awaitTermination()
     assert same(spark.table("scored_stream"), houses.house_price_predict(spark, scale_dir(), model_dir))
+
+
+def test_sightings_near_point_stream_equals_batch(spark):
+    from riverbed.operators.joins import within_radius
+    folder, files = split_table("game_feed", 3)
+    publish(files, folder)
+    sightings = game.sightings_from(stream_feed(spark, folder, "pokemons", 1))
+    near = within_radius(sightings, 40.3222, -3.5767, 50.0).select(
+        "partition", "offset", "name", "type", "lat", "lon", "distance_km")
+    run_stream(near, "memory", "append", tempfile.mkdtemp(prefix="ck-"),
+               name="near_stream").awaitTermination()
+    assert same(spark.table("near_stream"), game.sightings_near_point(spark, scale_dir()))
