@@ -451,3 +451,14 @@ def test_sightings_near_point_stream_equals_batch(spark):
     run_stream(near, "memory", "append", tempfile.mkdtemp(prefix="ck-"),
                name="near_stream").awaitTermination()
     assert same(spark.table("near_stream"), game.sightings_near_point(spark, scale_dir()))
+
+
+def test_order_feeds_merge_into_one_stream(spark):
+    from riverbed.plans import site
+    folder, files = split_table("site_feed", 3)
+    publish(files, folder)
+    orders = site.orders_from(stream_feed(spark, folder, list(site.ORDER_SOURCES), 1)).select(
+        "src", "partition", "offset", "orderid", "ordertime", "itemid", "orderunits")
+    run_stream(orders, "memory", "append", tempfile.mkdtemp(prefix="ck-"),
+               name="orders_stream").awaitTermination()
+    assert same(spark.table("orders_stream"), site.orders_tagged_union(spark, scale_dir()))
