@@ -462,3 +462,25 @@ def test_order_feeds_merge_into_one_stream(spark):
     run_stream(orders, "memory", "append", tempfile.mkdtemp(prefix="ck-"),
                name="orders_stream").awaitTermination()
     assert same(spark.table("orders_stream"), site.orders_tagged_union(spark, scale_dir()))
+
+
+def test_sliding_windows_stream_equals_batch(spark):
+    """Complete mode keeps every window even with the one-minute watermark,
+    so the streamed activity equals the batch result; so do sliding word
+    counts."""
+    from riverbed.operators.words import windowed_word_count
+    from riverbed.plans import tweets
+    t_dir, t_files = split_table("tweet_feed", 3)
+    publish(t_files, t_dir)
+    msgs = tweets.messages_from(stream_feed(spark, t_dir, "stream", 1), "user struct<id: bigint>",
+                                with_time=True)
+    run_stream(tweets.activity_from(msgs), "memory", "complete", tempfile.mkdtemp(prefix="ck-"),
+               name="activity_stream").awaitTermination()
+    assert same(spark.table("activity_stream"), tweets.tweet_activity_sliding(spark, scale_dir()))
+    w_dir, w_files = split_table("text_feed", 3)
+    publish(w_files, w_dir)
+    lines = text.lines_from(stream_feed(spark, w_dir, "lines", 1), with_time=True)
+    counts = windowed_word_count(lines, "text", "timestamp", "30 seconds", "10 seconds")
+    run_stream(counts, "memory", "complete", tempfile.mkdtemp(prefix="ck-"),
+               name="sliding_words").awaitTermination()
+    assert same(spark.table("sliding_words"), text.word_count_sliding(spark, scale_dir()))
