@@ -484,3 +484,35 @@ def test_sliding_windows_stream_equals_batch(spark):
     run_stream(counts, "memory", "complete", tempfile.mkdtemp(prefix="ck-"),
                name="sliding_words").awaitTermination()
     assert same(spark.table("sliding_words"), text.word_count_sliding(spark, scale_dir()))
+
+
+def test_line_queries_stream_equal_batch(spark):
+    from riverbed.functions.text import (after_prefix, code_points, digits_only,
+                                         starts_with_prefix, words_per_message)
+    from riverbed.operators.words import word_count_per_batch
+    folder, files = split_table("text_feed", 3)
+    publish(files, folder)
+
+    def lines():
+        return text.lines_from(stream_feed(spark, folder, "lines", 1))
+
+    checks = {
+        "digits_stream": (lines().where(F.col("text").isNotNull()).select(
+            "partition", "offset", digits_only("text").alias("digits")), "append",
+            text.digits_of_lines(spark, scale_dir())),
+        "errors_stream": (lines().where(starts_with_prefix("text", "ERROR:")).select(
+            "partition", "offset", F.lit("ERROR").alias("key"),
+            after_prefix("text", "ERROR:").alias("rest"), code_points("text").alias("length")),
+            "append", text.error_line_route(spark, scale_dir())),
+        "words_stream": (lines().select(
+            "partition", "offset", words_per_message("text", True).alias("words"),
+            words_per_message("text", False).alias("words_untrimmed")), "append",
+            text.words_per_line(spark, scale_dir())),
+        "per_second_stream": (word_count_per_batch(
+            text.lines_from(stream_feed(spark, folder, "lines", 1), with_time=True),
+            "text", "timestamp").select("batch_start", "word", "count"), "complete",
+            text.word_count_per_second(spark, scale_dir())),
+    }
+    for name, (df, mode, batch) in checks.items():
+        run_stream(df, "memory", mode, tempfile.mkdtemp(prefix="ck-"), name=name).awaitTermination()
+        assert same(spark.table(name), batch), name
