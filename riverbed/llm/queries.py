@@ -6,13 +6,15 @@ returned, without repeating whole texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import packing, token_files
+from riverbed.llm import html_text, lines, mixing, neighbours, packing, simhash, token_files, toxicity
 from riverbed.llm.tokens import tokenizer_json
 from riverbed.session import work_path
 
+TOXIC_SCORE = 0.3
+
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -29,3 +31,50 @@ def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = work_path(spark, "token-files")
     token_files.write_token_files(table(spark, sf_dir, "documents"), path, tokenizer_json())
     return token_files.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words the mix takes from every document, with its source's size and target."""
+    return mixing.mix(table(spark, sf_dir, "documents")).drop("source")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article text of every page, with its length."""
+    pages = table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    return html_text.with_article_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def boilerplate_free_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that many sources share, and how many it lost."""
+    return lines.without_boilerplate(table(spark, sf_dir, "documents"), removed="n_removed").select("doc_id", "text", "n_removed")
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint of every document, and the group of near duplicates it belongs to."""
+    found = simhash.near_duplicates(table(spark, sf_dir, "documents"), shingle_words=3, max_bits=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """The quarter of documents whose labels are never learned from."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4)) == 2
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
+    """Trained on the labelled documents that are not held out."""
+    labels = table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    known = docs.select("doc_id", "text").join(labels.where(~held_out()), "doc_id")
+    return toxicity.train(known)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document; it is predicted toxic from a score of 0.3."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = toxicity_model(spark, docs, sf_dir).score(docs)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
