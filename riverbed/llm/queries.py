@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import html_text, lines, mixing, neighbours, packing, simhash, token_files, toxicity
+from riverbed.llm import html_text, lines, mixing, neighbours, packing, simhash, substrings, token_files, toxicity
 from riverbed.llm.tokens import tokenizer_json
 from riverbed.session import work_path
 
@@ -78,3 +78,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     scored = toxicity_model(spark, docs, sf_dir).score(docs)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one holds."""
+    found = substrings.without_repeats(table(spark, sf_dir, "documents"), length=50)
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
