@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -165,14 +166,18 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 own = np.flatnonzero(part == answer["part"])
                 repeated[own] = np.unpackbits(np.frombuffer(answer["several"], np.uint8), count=len(own)).astype(bool)
             at, h, first, final = at[repeated], h[repeated], first[repeated], final[repeated]
-            whole = data.tobytes()
-            for i in range(0, len(at), 10_000):
-                s = slice(i, i + 10_000)
+            docs_of, whole = ids[np.searchsorted(ends, first, side="right")].tolist(), data.tobytes()
+            # Text that repeats within a document has many equal surroundings, which share one answer.
+            places: dict[tuple, list[bytes]] = {}
+            position = first.astype("<i4").tobytes()
+            for i, (mark, doc, ahead, a, b) in enumerate(zip(h.view(np.int64).tolist(), docs_of, (at - first).tolist(), first.tolist(), (final + length).tolist())):
+                places.setdefault((mark, doc, ahead, whole[a:b]), []).append(position[4 * i:4 * i + 4])
+            for i in range(0, len(places), 10_000):
+                some = list(islice(places.items(), i, i + 10_000))
+                mark, doc, ahead, text = zip(*(key for key, _ in some))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(h[s].view(np.int64)), pa.array(ids[np.searchsorted(ends, first[s], side="right")]),
-                    pa.array([batch["chunk"][row].as_py()] * len(at[s]), pa.int64()), pa.array(first[s].astype(np.int32)),
-                    pa.array((at[s] - first[s]).astype(np.int8)), pa.array((final[s] - first[s] + 1).astype(np.int8)),
-                    pa.array([whole[a:b] for a, b in zip(first[s].tolist(), (final[s] + length).tolist())], pa.binary())], names=SURROUNDING)
+                    pa.array(mark, pa.int64()), pa.array(doc, pa.int64()), pa.array([batch["chunk"][row].as_py()] * len(some), pa.int64()),
+                    pa.array([b"".join(x) for _, x in some], pa.binary()), pa.array(ahead, pa.int8()), pa.array(text, pa.binary())], names=SURROUNDING)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def answer(rows: pa.Table) -> pa.RecordBatch:
@@ -180,13 +185,15 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             text = rows["text"].combine_chunks().cast(pa.large_binary())
             offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text) + 1]
             number = lambda name: rows[name].to_numpy()
-            found = repeated_windows(number("mark"), number("doc"), number("before").astype(np.int64), number("windows").astype(np.int64),
+            found = repeated_windows(number("mark"), number("doc"), number("before").astype(np.int64), np.diff(offsets) - length + 1,
                                      np.frombuffer(text.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0], length)
             hit = np.flatnonzero(found)
             hit = hit[np.argsort(number("chunk")[hit], kind="stable")]
-            chunks, begin = np.unique(number("chunk")[hit], return_index=True)
-            spans = list(zip(begin, [*begin[1:], len(hit)]))
-            at, bits = number("at")[hit].astype("<i4"), found[hit]
+            places = rows["at"].take(pa.array(hit)).to_pylist()
+            times = np.array([len(p) // 4 for p in places], np.int64)
+            at, bits, chunk = np.frombuffer(b"".join(places), "<i4"), np.repeat(found[hit], times), np.repeat(number("chunk")[hit], times)
+            chunks, begin = np.unique(chunk, return_index=True)
+            spans = list(zip(begin, [*begin[1:], len(chunk)]))
             return pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), pa.array([at[a:b].tobytes() for a, b in spans], pa.binary()),
                                                pa.array([bits[a:b].tobytes() for a, b in spans], pa.binary())], names=["chunk", "at", "found"])
 
@@ -229,11 +236,11 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     several_schema = "part int, chunk bigint, several binary"
     answers = (chunks.mapInArrow(hashes, "part int, chunk bigint, hashes binary").groupBy("part").applyInArrow(several, several_schema)
                .groupBy("chunk").agg(F.collect_list(F.struct("part", "several")).alias("answers")))
-    around = (chunks.join(answers, "chunk").mapInArrow(surroundings, "mark bigint, doc bigint, chunk bigint, at int, before tinyint, windows tinyint, text binary")
+    around = (chunks.join(answers, "chunk").mapInArrow(surroundings, "mark bigint, doc bigint, chunk bigint, at binary, before tinyint, text binary")
               .repartition(parts, "mark").sortWithinPartitions("mark"))
     gone = (around.mapInArrow(compared, "chunk bigint, at binary, found binary")
             .groupBy("chunk").agg(F.collect_list(F.struct("at", "found")).alias("answers")))
     return chunks.join(gone, "chunk", "left").mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
-SURROUNDING = ["mark", "doc", "chunk", "at", "before", "windows", "text"]
+SURROUNDING = ["mark", "doc", "chunk", "at", "before", "text"]
