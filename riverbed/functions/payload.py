@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def _c(col) -> Column:
@@ -25,10 +25,27 @@ def decode_text(col) -> Column:
 def decode_json(value, schema: str | StructType) -> Column:
     """A struct of the declared fields of a JSON payload (bytes or text).
 
-    Values that are not valid UTF-8 decode to null, like malformed JSON.
+    Values that are not valid UTF-8 decode to null, like malformed JSON: anything
+    but one JSON object, single quotes, or a bare ``NaN`` or ``Infinity``. The
+    payload is read as the only element of an array, because the parser would
+    otherwise stop after the first object and ignore what follows.
     """
+    fields = DataType.fromDDL(schema) if isinstance(schema, str) else schema
     text = _c(value).cast("string")
-    return F.when(F.is_valid_utf8(text), F.from_json(text, schema))
+    only = F.from_json(F.concat(F.lit("["), F.when(F.is_valid_utf8(text), text), F.lit("]")), ArrayType(fields), STRICT_JSON)
+    return F.when(F.size(only) == 1, F.try_element_at(only, F.lit(1)))
+
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_type(value, field: str) -> Column:
+    """The type of a top-level field of a JSON payload (``STRING``, ``OBJECT<...>``, ...).
+
+    Null if the payload is malformed or lacks the field."""
+    text = _c(value).cast("string")
+    parsed = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
+    return F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
 
 
 def parse_once(parsed: Column) -> Column:

@@ -44,12 +44,12 @@ def words_per_message(text, trim: bool = True) -> Column:
     """Pieces left after collapsing runs of space, comma, period, tab and newline.
 
     Each run becomes one space; with ``trim`` the outer spaces are removed
-    before splitting. An empty result counts as one word. CR is not a separator.
+    before splitting. An empty result counts as one word, a null text has none. CR is not a separator.
     """
     collapsed = F.regexp_replace(_c(text), "[ ,.\t\n]+", " ")
     if trim:
         collapsed = F.trim(collapsed)
-    return F.size(F.split(collapsed, " ", -1)).cast("int")
+    return F.when(_c(text).isNull(), 0).otherwise(F.size(F.split(collapsed, " ", -1))).cast("int")
 
 
 def digits_only(text) -> Column:

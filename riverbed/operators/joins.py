@@ -47,13 +47,14 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
                   watermark: str | None = None) -> DataFrame:
     """Pairs with equal keys whose times are at most ``within`` apart, either way.
 
-    Bounds are inclusive. On streams both sides get a watermark (``watermark``,
-    default ``within``) so join state older than the interval is released.
+    Bounds are inclusive. Two streams need a ``watermark``: how late a record may
+    arrive. State older than that is released, and pairs of later records are lost.
     """
     if left.isStreaming and right.isStreaming:
-        wm = watermark or within
-        left = left.withWatermark(left_time, wm)
-        right = right.withWatermark(right_time, wm)
+        if not watermark:
+            raise ValueError("joining two streams needs a watermark: how late a record may arrive")
+        left = left.withWatermark(left_time, watermark)
+        right = right.withWatermark(right_time, watermark)
     span = F.expr(f"INTERVAL {within}")
     cond = ((left[left_key] == right[right_key])
             & (right[right_time] >= left[left_time] - span)

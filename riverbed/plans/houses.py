@@ -19,7 +19,7 @@ from riverbed.operators.ml import (hash_percent, linear_prediction, load_model,
                                    save_model, split_dataset, train_regression)
 from riverbed.operators.windows import (closed_windows, late_tolerant_records, window_average,
                                         window_lookup)
-from riverbed.session import checkpoint_root
+from riverbed.session import checkpoint_root, path_exists
 from riverbed.sources.envelope import read_feed, read_table, records_once
 
 PRICE_FIELDS = "price double, yr_built bigint"
@@ -234,10 +234,7 @@ def house_price_predict(spark: SparkSession, data_dir: str, path: str | None = N
     when none has been saved for this data). The same expression scores
     listings arriving on a stream."""
     path = path or model_path(spark, data_dir)
-    try:
-        model = load_model(path)
-    except Exception:
-        model, _ = train_price_model(spark, data_dir, path)
+    model = load_model(path) if path_exists(spark, path) else train_price_model(spark, data_dir, path)[0]
     on_sale = read_table(spark, data_dir, "house_listings").where(F.col("price").isNull())
     return predicted_prices_from(model, on_sale)
 

@@ -155,9 +155,9 @@ WORD_COUNT_MINUTE_TOPIC_SQL = _word_windows_sql(60_000, 60_000)
 
 WORDS_PER_MESSAGE_SQL = f"""
 SELECT "partition", "offset",
-       CAST(len(string_split(trim(regexp_replace(t, '[ ,.\\t\\n]+', ' ', 'g')), ' ')) AS INTEGER)
+       CAST(coalesce(len(string_split(trim(regexp_replace(t, '[ ,.\\t\\n]+', ' ', 'g')), ' ')), 0) AS INTEGER)
          AS words,
-       CAST(len(string_split(regexp_replace(t, '[ ,.\\t\\n]+', ' ', 'g'), ' ')) AS INTEGER)
+       CAST(coalesce(len(string_split(regexp_replace(t, '[ ,.\\t\\n]+', ' ', 'g'), ' ')), 0) AS INTEGER)
          AS words_untrimmed
 FROM ({_LINES_SQL})"""
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.payload import decode_json, parse_once, with_json_fields
+from riverbed.functions.payload import decode_json, json_type, parse_once, with_json_fields
 from riverbed.functions.text import ascii_only, has_hashtag
 from riverbed.functions.time import parse_event_time
 from riverbed.operators.joins import bag_join
@@ -32,14 +32,16 @@ def _feed(spark, data_dir, topics=None):
 
 
 def messages_from(feed: DataFrame, fields: str = MESSAGE_FIELDS,
-                  with_time: bool = False) -> DataFrame:
+                  with_time: bool = False, text_checked: bool = False) -> DataFrame:
     """Stream records decoded as messages (struct ``m`` of ``fields``), one row
     per record (all kept). Declare only the fields a query needs: they are the
-    columns the dedup shuffle carries."""
+    columns the dedup shuffle carries. With ``text_checked``, ``m`` is null where
+    the text is not a JSON string (the decoder reads a number as text, too)."""
     extra = ["timestamp"] if with_time or feed.isStreaming else []
     rows = feed.where(F.col("topic") == "stream").select(
         "topic", "partition", "offset", *extra,
-        parse_once(decode_json("value", fields)).alias("m"))
+        parse_once(F.when(json_type("value", "text") == "STRING", decode_json("value", fields))
+                   if text_checked else decode_json("value", fields)).alias("m"))
     return records_once(rows)
 
 
@@ -55,7 +57,7 @@ def valid_message() -> F.Column:
 def tweet_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that parse as a message with its required fields."""
     fields = "created_at string, id bigint, text string, user struct<id: bigint, screen_name: string>"
-    m = messages_from(_feed(spark, data_dir, "stream"), fields).where(valid_message())
+    m = messages_from(_feed(spark, data_dir, "stream"), fields, text_checked=True).where(valid_message())
     return m.select("partition", "offset", F.col("m.id").alias("id"), F.col("m.text").alias("text"),
                     F.col("m.user.id").alias("user_id"),
                     F.col("m.user.screen_name").alias("screen_name"),
@@ -81,8 +83,9 @@ def tweet_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _feed(spark, data_dir, "stream")
     rows = records_once(with_json_fields(feed, RAW_USER_FIELDS,
                                          ["topic", "partition", "offset",
-                                          text_of("value").alias("raw")]))
-    holders = rows.where(F.startswith(F.ltrim(F.col("user")), F.lit("{")))
+                                          text_of("value").alias("raw"),
+                                          F.startswith(json_type("value", "user"), F.lit("OBJECT")).alias("holds_user")]))
+    holders = rows.where("holds_user")
     return fan_out(holders, {"msgs": F.col("raw"), "users": F.col("user")},
                    keep=["partition", "offset"])
 
@@ -131,14 +134,14 @@ def tweet_activity_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_hashtag_filter(spark: SparkSession, data_dir: str, tag: str = "datos") -> DataFrame:
     """Valid messages carrying ``#tag`` as a whole tag, in any case."""
-    m = messages_from(_feed(spark, data_dir, "stream"), VALID_FIELDS).where(valid_message())
+    m = messages_from(_feed(spark, data_dir, "stream"), VALID_FIELDS, text_checked=True).where(valid_message())
     return (m.where(has_hashtag(F.col("m.text"), tag))
              .select("partition", "offset", F.col("m.id").alias("id"), F.col("m.text").alias("text")))
 
 
 def tweet_ascii_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid message texts with every non-ASCII character deleted."""
-    m = messages_from(_feed(spark, data_dir, "stream"), VALID_FIELDS).where(valid_message())
+    m = messages_from(_feed(spark, data_dir, "stream"), VALID_FIELDS, text_checked=True).where(valid_message())
     return m.select("partition", "offset", F.col("m.id").alias("id"),
                     ascii_only(F.col("m.text")).alias("text_ascii"))
 

@@ -13,25 +13,37 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 
-def starting_offsets(topic: str, start) -> str:
+# Kafka's number for the earliest offset of a partition.
+EARLIEST = -2
+
+
+def starting_offsets(topic: str, start, partitions: int | None = None) -> str:
     """Kafka's ``startingOffsets`` value for ``'earliest'``, ``'latest'`` or a
-    ``{partition: offset}`` map (partitions not in the map start earliest)."""
+    ``{partition: offset}`` map.
+
+    The source wants every partition named, so with a map that leaves some out,
+    ``partitions`` says how many the topic has; those start earliest."""
     if start in ("earliest", "latest"):
         return start
-    return json.dumps({topic: {str(int(p)): int(o) for p, o in sorted(start.items())}})
+    offsets = dict.fromkeys(range(partitions or 0), EARLIEST) | {int(p): int(o) for p, o in start.items()}
+    return json.dumps({topic: {str(p): offsets[p] for p in sorted(offsets)}})
 
 
 def kafka_options(servers: str, topics: list[str] | str, start="earliest",
-                  group_prefix: str | None = None, bounded: bool = False) -> dict:
-    """Options of a Kafka read subscribing to one or more topics."""
+                  group_prefix: str | None = None, bounded: bool = False,
+                  partitions: int | None = None, fail_on_data_loss: bool = True) -> dict:
+    """Options of a Kafka read subscribing to one or more topics.
+
+    Records that expired before they were read fail the query, unless
+    ``fail_on_data_loss`` is off."""
     if isinstance(topics, str):
         topics = [topics]
     opts = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics),
-            "failOnDataLoss": "false"}
+            "failOnDataLoss": str(fail_on_data_loss).lower()}
     if isinstance(start, dict):
         if len(topics) != 1:
             raise ValueError("an offset map applies to a single topic")
-        opts["startingOffsets"] = starting_offsets(topics[0], start)
+        opts["startingOffsets"] = starting_offsets(topics[0], start, partitions)
     else:
         opts["startingOffsets"] = start
     if bounded:
@@ -59,9 +71,9 @@ def topic_snapshot(spark: SparkSession, servers: str, topic: str) -> DataFrame:
 
 
 def offset_replay(spark: SparkSession, servers: str, topic: str, start,
-                  group_prefix: str | None = None) -> DataFrame:
+                  group_prefix: str | None = None, partitions: int | None = None) -> DataFrame:
     """A stream of ``topic`` from a chosen position, with its own consumer group
     prefix so that readers do not share positions. The position survives a
     restart through the query's checkpoint."""
     return spark.readStream.format("kafka").options(
-        **kafka_options(servers, topic, start, group_prefix=group_prefix)).load()
+        **kafka_options(servers, topic, start, group_prefix=group_prefix, partitions=partitions)).load()

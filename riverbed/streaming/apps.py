@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.sources.envelope import read_table, stream_feed
-from riverbed.streaming.run import foreach_batch, live_view, run_stream
+from riverbed.streaming.run import console_sink, foreach_batch, live_view
 
 
 def _jdbc_overwrite(url: str, table: str, properties: dict | None = None):
@@ -56,10 +56,11 @@ def start_vote_tally(spark: SparkSession, feed_dir: str, tables_dir: str | None,
 
 
 def start_decade_windows(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
-                         lateness: str = "10 minutes",
+                         lateness: str | None = None,
                          trigger: str | None = "1 second") -> list[StreamingQuery]:
     """Every revision of the 120-second decade windows as a JSON changelog
-    (update mode; records later than ``lateness`` are dropped)."""
+    (update mode). Every sale counts, however late; ``lateness`` bounds the state
+    kept for old windows, at the price of dropping sales later than that."""
     from riverbed.plans.houses import decade_windows_from
     windows = decade_windows_from(stream_feed(spark, feed_dir, "houses"), watermark=lateness)
     changelog = windows.select(F.to_json(F.struct("*")).alias("value"))
@@ -70,11 +71,13 @@ def start_decade_windows(spark: SparkSession, feed_dir: str, out_dir: str, check
 
 
 def start_house_dashboard(spark: SparkSession, feed_dir: str, checkpoint: str,
-                          lateness: str = "0 seconds", trigger: str | None = "1 second",
+                          lateness: str, trigger: str | None = "1 second",
                           out=print) -> list[StreamingQuery]:
     """Print each 120-second decade window once it has closed (append mode:
-    the watermark must pass the window end, i.e. a later window has begun),
-    lines of one window sorted by decade."""
+    the watermark must pass the window end), lines of one window sorted by decade.
+
+    A line is final, so it waits for ``lateness`` after the window's end; a sale
+    that arrives even later is missing from it."""
     from riverbed.plans.houses import dashboard_batch_lines, decade_windows_from
     windows = decade_windows_from(stream_feed(spark, feed_dir, "houses"), watermark=lateness)
 
@@ -112,8 +115,7 @@ def start_word_count(spark: SparkSession, feed_dir: str, checkpoint: str,
     from riverbed.operators.words import word_count
     from riverbed.plans.text import lines_from
     counts = word_count(lines_from(stream_feed(spark, feed_dir, "lines")), "text")
-    return [run_stream(counts, "console", "complete", checkpoint, trigger,
-                       options={"truncate": "false", "numRows": "50"})]
+    return [console_sink(counts, "complete", checkpoint, trigger)]
 
 
 def start_batch_word_count(spark: SparkSession, feed_dir: str, checkpoint: str, out_dir: str,
@@ -173,6 +175,7 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--out", required=True)
     d = sub.add_parser("house-dashboard")
     d.add_argument("--feed", required=True)
+    d.add_argument("--lateness", required=True, help="how late a sale may arrive, e.g. '7 hours'")
     n = sub.add_parser("login-notices")
     n.add_argument("--feed", required=True)
     for p in (v, h, w, b, d, n):
@@ -193,7 +196,8 @@ def main(argv: list[str] | None = None) -> None:
         queries = start_batch_word_count(spark, args.feed, args.checkpoint, args.out,
                                          trigger=args.trigger)
     elif args.app == "house-dashboard":
-        queries = start_house_dashboard(spark, args.feed, args.checkpoint, trigger=args.trigger)
+        queries = start_house_dashboard(spark, args.feed, args.checkpoint, args.lateness,
+                                        trigger=args.trigger)
     elif args.app == "login-notices":
         queries = start_login_notices(spark, args.feed, args.checkpoint, trigger=args.trigger)
     else:

@@ -318,3 +318,42 @@ def test_lenient_json_accepts_folded_names_and_quoted_numbers(spark):
         decode_json_lenient("value", "Codigo int, Partido string").alias("v")).collect()]
     assert strict[:4] == [(17350, "A"), (None, None), (None, "C"), (None, "D")]
     assert lenient == [(17350, "A"), (17350, "B"), (17350, "C"), (None, "D"), (None, None)]
+
+
+def test_topics_and_offsets_are_named_in_full():
+    from riverbed.sources.kafka import kafka_options
+    from riverbed.streaming.run import topic_options
+    options = kafka_options("h:9092", "votes", {1: 5}, partitions=3)
+    assert options["startingOffsets"] == '{"votes": {"0": -2, "1": 5, "2": -2}}'
+    assert options["failOnDataLoss"] == "true"
+    assert "topic" not in topic_options("h:9092")
+
+
+# Payloads made up for the test, most of them deliberately malformed.
+@pytest.mark.parametrize("payload, price", [
+    ('{"price": 1.5}', 1.5), (' {"price": 2} ', 2.0), ('{"price": 1.5} x', None), ('{"price": 1}{"price": 2}', None),
+    ('{"price": 1},{"price": 2}', None), ("{'price': 1}", None), ('{"price": "NaN"}', None), ('{"price": NaN}', None),
+    ("", None), ("[]", None), ('{"price": 1', None), ("5", None)])
+def test_json_payloads_are_read_strictly(spark, payload, price):
+    from riverbed.functions.payload import decode_json
+    row = spark.createDataFrame([(payload,)], "value string").select(decode_json("value", "price double").alias("m")).first()
+    assert (row.m and row.m.price) == price
+
+
+def test_json_type_tells_text_from_numbers(spark):
+    from riverbed.functions.payload import json_type
+    values = ['{"a": "5"}', '{"a": 5}', '{"a": {"b": 1}}', '{"a": "{x"}', '{"b": 1}', "{"]
+    rows = spark.createDataFrame([(v,) for v in values], "value string").select(json_type("value", "a").alias("t")).collect()
+    assert [r.t and r.t.split("<")[0] for r in rows] == ["STRING", "BIGINT", "OBJECT", "STRING", None, None]
+
+
+def test_null_text_has_no_words(spark):
+    from riverbed.functions.text import words_per_message
+    assert spark.range(1).select(words_per_message(F.lit(None).cast("string")).alias("n")).first().n == 0
+
+
+def test_only_a_missing_table_counts_as_missing(spark, tmp_path):
+    from riverbed.sources.jdbc import table_exists
+    assert not table_exists(spark, f"jdbc:derby:{tmp_path}/db;create=true", "NOWHERE")
+    with pytest.raises(Exception):
+        table_exists(spark, f"jdbc:derby:{tmp_path}/absent", "NOWHERE")

@@ -19,9 +19,9 @@ from tests.conftest import scale_dir
 
 
 def split_table(name: str, parts: int) -> tuple[str, list[str]]:
-    """Write the table as ``parts`` files in timestamp order; returns the
-    folder and the staged file paths (moved in one at a time by the test)."""
-    table = pq.read_table(os.path.join(scale_dir(), f"{name}.parquet")).sort_by("timestamp")
+    """Write the table as ``parts`` files in log order, late records included;
+    returns the folder and the staged file paths (moved in one at a time by the test)."""
+    table = pq.read_table(os.path.join(scale_dir(), f"{name}.parquet"))
     stage = tempfile.mkdtemp(prefix=f"stage-{name}-")
     step = (table.num_rows + parts - 1) // parts
     files = []
@@ -175,7 +175,7 @@ def test_enriched_pageviews_restart_keeps_user_history(spark):
     publish(files[2:], folder)
     site.run_enriched_pageviews(spark, folder, out, ck, hist, max_files_per_trigger=1)
     got = spark.read.parquet(out)
-    assert got.select("partition", "offset").distinct().count() == \
+    assert got.count() == \
         site.pageview_decode(spark, scale_dir()).count()
     batch = site.pageview_enrich(spark, scale_dir())
     known = got.where("userid IS NOT NULL").select("partition", "offset", "userid")
@@ -355,7 +355,7 @@ def test_dashboard_and_notice_apps(spark):
     houses_dir, files = split_table("house_sales", 3)
     publish(files, houses_dir)
     lines, notices = [], []
-    wait_or_stop(start_house_dashboard(spark, houses_dir, tempfile.mkdtemp(prefix="ck-"),
+    wait_or_stop(start_house_dashboard(spark, houses_dir, tempfile.mkdtemp(prefix="ck-"), "7 hours",
                                        trigger="available_now", out=lines.append), seconds=120)
     game_dir, files = split_table("game_feed", 2)
     publish(files, game_dir)
@@ -516,3 +516,33 @@ def test_line_queries_stream_equal_batch(spark):
     for name, (df, mode, batch) in checks.items():
         run_stream(df, "memory", mode, tempfile.mkdtemp(prefix="ck-"), name=name).awaitTermination()
         assert same(spark.table(name), batch), name
+
+
+def test_decade_window_changelog_counts_late_sales(spark):
+    """The last revision of every window equals the batch result, though sales come hours late."""
+    from riverbed.streaming.apps import start_decade_windows, wait_or_stop
+    folder, files = split_table("house_sales", 30)
+    publish(files, folder)
+    out = tempfile.mkdtemp(prefix="windows-") + "/t"
+    wait_or_stop(start_decade_windows(spark, folder, out, tempfile.mkdtemp(prefix="ck-"),
+                                      trigger="available_now"), seconds=300)
+    batch = houses.house_price_decade_tumbling(spark, scale_dir())
+    revisions = spark.read.schema(batch.schema).json(out)
+    last = revisions.groupBy("decade_built", "window_start").agg(F.max("num_houses").alias("num_houses"))
+    assert same(last, batch.select("decade_built", "window_start", "num_houses"))
+
+
+def test_two_streams_need_a_stated_lateness(spark):
+    from riverbed.operators.joins import interval_join
+    side = spark.readStream.format("rate").load()
+    with pytest.raises(ValueError, match="watermark"):
+        interval_join(side, side, "value", "value", "timestamp", "timestamp", "1 hour")
+
+
+def test_word_counts_are_printed_in_full(spark, capsys):
+    from riverbed.streaming.apps import start_word_count, wait_or_stop
+    folder, files = split_table("text_feed", 1)
+    publish(files, folder)
+    wait_or_stop(start_word_count(spark, folder, tempfile.mkdtemp(prefix="ck-"), trigger="available_now"), seconds=120)
+    printed = capsys.readouterr().out.splitlines()
+    assert len(printed) > text.word_count_running(spark, scale_dir()).count()
