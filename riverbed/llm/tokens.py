@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Text handled at once, in bytes. Bounds the memory of a task.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
 
 # Distinct words a Python worker remembers between batches.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 
 _encoders: dict[int, "TokenEncoder"] = {}
 
