@@ -114,7 +114,7 @@ def pack(docs: DataFrame, tokenizer: str, sequence_tokens: int = 4096, end_id: i
     id_type = TokenEncoder.of(tokenizer).id_type
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_chunks(batches, "ids"):
             rows = []
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["ids"], id_type).astype("<u4")
