@@ -40,6 +40,12 @@ def filter_like(df: DataFrame, col: str, patterns: list[str]) -> DataFrame:
     return df.where(cond)
 
 
+def parse_count(cell) -> Column:
+    """A text cell trimmed of spaces and read as a decimal integer; null if it is none."""
+    text = F.trim(F.col(cell) if isinstance(cell, str) else cell)
+    return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("bigint"))
+
+
 def unpivot_counts(df: DataFrame, id_cols: list[str], name: str = "partido",
                    value: str = "votos", value_cols: list[str] | None = None) -> DataFrame:
     """Every non-id column -> one (name, value) row; keep counts above 0.
@@ -49,9 +55,7 @@ def unpivot_counts(df: DataFrame, id_cols: list[str], name: str = "partido",
     """
     value_cols = value_cols or [c for c in df.columns if c not in id_cols]
     long = df.unpivot(id_cols, value_cols, name, "_raw")
-    cell = F.trim(F.col("_raw"))
-    parsed = F.when(cell.rlike("^[+-]?[0-9]+$"), cell.try_cast("bigint"))
-    return (long.withColumn(value, parsed).where(F.col(value) > 0).drop("_raw"))
+    return long.withColumn(value, parse_count("_raw")).where(F.col(value) > 0).drop("_raw")
 
 
 def expand_counts(df: DataFrame, count_col: str, seq_name: str = "seq",

@@ -8,7 +8,7 @@ value (tombstone) is a log-off. ``players`` holds the panel positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.payload import with_json_fields
@@ -140,6 +140,31 @@ def sightings_near_players(spark: SparkSession, data_dir: str, km: float = 50.0)
                         "distance_km")
 
 
+def user_sessions_from(feed: DataFrame) -> DataFrame:
+    """Each user's logins paired with the log-off that ended them.
+
+    A session runs from the first login while offline to the next log-off;
+    logins in between belong to it, and a log-off while offline is ignored."""
+    records = records_once(feed.select("topic", "partition", "offset", "timestamp", text_of("key").alias("user_id"),
+                                       F.col("value").isNotNull().alias("login"))).where(F.col("user_id").isNotNull())
+    in_order = Window.partitionBy("user_id").orderBy("timestamp", "offset", "partition")
+    online = F.coalesce(F.lag("login").over(in_order), F.lit(False))
+    starts = F.when(F.col("login") & ~F.col("online"), 1).otherwise(0)
+    numbered = (records.withColumn("online", online).where(F.col("login") | F.col("online"))
+                .withColumn("session", F.sum(starts).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    sessions = numbered.groupBy("user_id", "session").agg(
+        F.min(F.when(F.col("login"), F.col("timestamp"))).alias("login_time"),
+        F.max(F.when(~F.col("login"), F.col("timestamp"))).alias("logoff_time"),
+        F.count_if("login").alias("logins"))
+    duration = F.expr("(unix_micros(logoff_time) - unix_micros(login_time)) div 1000")
+    return sessions.select("user_id", "session", "login_time", "logoff_time", duration.alias("duration_ms"), "logins")
+
+
+def game_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play sessions of every user, the open ones included."""
+    return user_sessions_from(_feed(spark, data_dir, "users"))
+
+
 # DuckDB statements of the expected results, over the tables as views.
 _GAME_SQL = """
     SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value, try(decode(value)) AS t
@@ -224,3 +249,19 @@ FROM (SELECT try(decode(key)) AS user_id, t, value, "timestamp",
                                 ORDER BY "timestamp" DESC, "offset" DESC, "partition" DESC) AS rn
       FROM ({_GAME_SQL}) WHERE topic = 'users' AND key IS NOT NULL)
 WHERE rn = 1"""
+
+GAME_USER_SESSIONS_SQL = f"""
+WITH r AS (
+  SELECT try(decode(key)) AS user_id, "timestamp" AS ts, "offset", "partition", value IS NOT NULL AS login
+  FROM ({_GAME_SQL}) WHERE topic = 'users' AND key IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT login) OVER (PARTITION BY user_id ORDER BY ts, "offset", "partition"
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS logoffs_before
+  FROM r
+)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY stretch) AS session, login_time, logoff_time,
+       CAST((epoch_us(logoff_time) - epoch_us(login_time)) // 1000 AS BIGINT) AS duration_ms, logins
+FROM (SELECT user_id, logoffs_before AS stretch, min(ts) FILTER (WHERE login) AS login_time,
+             max(ts) FILTER (WHERE NOT login) AS logoff_time, CAST(count(*) FILTER (WHERE login) AS BIGINT) AS logins
+      FROM numbered GROUP BY user_id, logoffs_before)
+WHERE logins > 0"""

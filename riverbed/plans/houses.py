@@ -227,14 +227,19 @@ def house_price_train(spark: SparkSession, data_dir: str, path: str | None = Non
     return r2_by_group(scored, "price", "_prediction", "part").select("part", "rows", "r2")
 
 
+def saved_price_model(spark: SparkSession, data_dir: str, path: str | None = None):
+    """The price model saved for this data; trained only when none has been saved."""
+    path = path or model_path(spark, data_dir)
+    return load_model(path) if path_exists(spark, path) else train_price_model(spark, data_dir, path)[0]
+
+
 def house_price_predict(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Estimated prices of the houses on sale, from the saved model.
 
     Loads the model saved by :func:`house_price_train` (training it first only
     when none has been saved for this data). The same expression scores
     listings arriving on a stream."""
-    path = path or model_path(spark, data_dir)
-    model = load_model(path) if path_exists(spark, path) else train_price_model(spark, data_dir, path)[0]
+    model = saved_price_model(spark, data_dir, path)
     on_sale = read_table(spark, data_dir, "house_listings").where(F.col("price").isNull())
     return predicted_prices_from(model, on_sale)
 

@@ -192,6 +192,34 @@ def order_address_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.select("orderid", "city", "state", "zipcode")
 
 
+def order_fulfilment_from(feed: DataFrame) -> DataFrame:
+    """Every order with its shipments counted and whether one came within an hour.
+
+    Shipments are first reduced to the count, earliest and latest time per order
+    and hour. A span of two hours around the order holds a shipment of such an
+    hour only if it holds the earliest or the latest one."""
+    orders = with_json_fields(feed.where(F.col("topic") == "new_orders"), NEW_ORDER_FIELDS,
+                              ["partition", "offset", F.col("timestamp").alias("order_time")])
+    latest = latest_by_key(orders, "order_id", ["order_time", "offset", "partition"],
+                           ["total_amount", "customer_name", "order_time"])
+    hourly = (_json_events(feed, "shipments", SHIPMENT_FIELDS).where(F.col("order_id").isNotNull())
+              .groupBy("order_id", F.date_trunc("hour", "timestamp").alias("hour"))
+              .agg(F.count("*").alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
+    hour = F.expr("INTERVAL 1 HOUR")
+    near = (F.col("first").between(F.col("order_time") - hour, F.col("order_time") + hour)
+            | F.col("last").between(F.col("order_time") - hour, F.col("order_time") + hour))
+    status = (F.when(F.col("shipments") == 0, "unshipped").when(F.col("near"), "within_hour").otherwise("outside_hour"))
+    return (latest.join(hourly, "order_id", "left").groupBy("order_id", "total_amount", "customer_name", "order_time")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("shipments"), F.min("first").alias("first_shipment"),
+                 F.max(near).alias("near"))
+            .withColumn("status", status).drop("near"))
+
+
+def order_fulfilment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order as shipped within the hour, shipped outside it, or not shipped."""
+    return order_fulfilment_from(_feed(spark, data_dir, ["new_orders", "shipments"]))
+
+
 # DuckDB statements of the expected results, over the tables as views.
 _SITE_SQL = """
     SELECT DISTINCT topic, "partition", "offset", "timestamp", try(decode(key)) AS k,
@@ -283,6 +311,22 @@ JOIN (SELECT {_jint('$.order_id')} AS order_id, {_jint('$.shipment_id')} AS ship
   ON o.order_id = s.order_id AND s.ts >= o.ts - INTERVAL 1 HOUR AND s.ts <= o.ts + INTERVAL 1 HOUR"""
 
 
+ORDER_FULFILMENT_STATUS_SQL = f"""
+WITH o AS (
+  SELECT * FROM (SELECT {_jint('$.order_id')} AS order_id, {_jdbl('$.total_amount')} AS total_amount,
+                        {_jstr('$.customer_name')} AS customer_name, "timestamp" AS order_time, "offset", "partition"
+                 FROM ({_SITE_SQL}) WHERE topic = 'new_orders')
+  WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_time DESC, "offset" DESC, "partition" DESC) = 1
+), s AS (SELECT {_jint('$.order_id')} AS order_id, "timestamp" AS ts FROM ({_SITE_SQL}) WHERE topic = 'shipments')
+SELECT order_id, any_value(total_amount) AS total_amount, any_value(customer_name) AS customer_name,
+       any_value(order_time) AS order_time, CAST(count(ts) AS BIGINT) AS shipments, min(ts) AS first_shipment,
+       CASE WHEN count(ts) = 0 THEN 'unshipped'
+            WHEN bool_or(abs(epoch_us(ts) - epoch_us(order_time)) <= 3600000000) THEN 'within_hour'
+            ELSE 'outside_hour' END AS status
+FROM o LEFT JOIN s USING (order_id) GROUP BY order_id"""
+
+
 def _current_sql(topic: str, cols: str) -> str:
     return f"""
       SELECT {cols} FROM (

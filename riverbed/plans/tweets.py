@@ -9,12 +9,12 @@ of user names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.payload import decode_json, json_type, parse_once, with_json_fields
 from riverbed.functions.text import ascii_only, has_hashtag
-from riverbed.functions.time import parse_event_time
+from riverbed.functions.time import parse_event_time, truncate_seconds
 from riverbed.operators.joins import bag_join
 from riverbed.operators.reshape import fan_out
 from riverbed.operators.windows import window_count
@@ -189,6 +189,28 @@ def archive_profile_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("id", "userId", "createdAt", "name")
 
 
+def hashtags_from(feed: DataFrame) -> DataFrame:
+    """``timestamp, user_id, tag``: the distinct lower-case tags of each message.
+
+    Tags are found before copies are removed, so texts are never shuffled."""
+    decoded = feed.where(F.col("topic") == "stream").select(
+        "topic", "partition", "offset", "timestamp",
+        parse_once(F.when(json_type("value", "text") == "STRING", decode_json("value", VALID_FIELDS))).alias("m"))
+    tags = F.transform(F.regexp_extract_all("m.text", F.lit(r"#([\p{L}\p{Nd}_]+)")), F.lower)
+    tagged = decoded.where(valid_message()).select(
+        "topic", "partition", "offset", "timestamp", F.col("m.user.id").alias("user_id"), F.array_distinct(tags).alias("tags"))
+    return records_once(tagged.where(F.size("tags") > 0)).select("timestamp", "user_id", F.explode("tags").alias("tag"))
+
+
+def hashtag_trends_hourly(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` tags carried by most messages in each hour, with their number of authors."""
+    per_author = (hashtags_from(_feed(spark, data_dir, "stream"))
+                  .groupBy(truncate_seconds("timestamp", 3600).alias("hour_start"), "tag", "user_id").agg(F.count("*").alias("n")))
+    per_tag = per_author.groupBy("hour_start", "tag").agg(F.sum("n").alias("messages"), F.count("*").alias("authors"))
+    rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("messages"), "tag"))
+    return per_tag.withColumn("rank", rank).where(F.col("rank") <= k).select("hour_start", "rank", "tag", "messages", "authors")
+
+
 # DuckDB statements of the expected results, over the tables as views.
 _TWEET_SQL = """
     SELECT DISTINCT topic, "partition", "offset", "timestamp", try(decode(value)) AS t
@@ -279,3 +301,15 @@ SELECT kind, CAST(count(*) AS BIGINT) AS count FROM (
   FROM (SELECT CASE WHEN coalesce(json_valid(t), false) THEN t END AS j
         FROM ({_TWEET_SQL}) WHERE topic = 'stream'))
 WHERE kind IS NOT NULL GROUP BY kind"""
+
+HASHTAG_TRENDS_HOURLY_SQL = f"""
+SELECT hour_start, CAST(row_number() OVER (PARTITION BY hour_start ORDER BY messages DESC, tag) AS INTEGER) AS rank,
+       tag, messages, authors
+FROM (SELECT hour_start, tag, CAST(count(*) AS BIGINT) AS messages, CAST(count(DISTINCT user_id) AS BIGINT) AS authors
+      FROM (SELECT date_trunc('hour', "timestamp") AS hour_start, CAST(json_extract(t, '$.user.id') AS BIGINT) AS user_id,
+                   unnest(list_distinct(list_transform(
+                     regexp_extract_all(json_extract_string(t, '$.text'), '#([\\p{{L}}\\p{{Nd}}_]+)', 1),
+                     lambda x: lower(x)))) AS tag
+            FROM ({_VALID_MESSAGES_SQL}))
+      GROUP BY hour_start, tag)
+QUALIFY rank <= 5"""

@@ -27,13 +27,13 @@ TALLY_KEYS = ["comunidad", "provincia", "partido"]
 RESULT_ID_COLUMNS = ["codigo", "mesas", "censo", "votantes", "validos"]
 
 
-def ballots_from(feed: DataFrame) -> DataFrame:
+def ballots_from(feed: DataFrame, with_time: bool = False) -> DataFrame:
     """Decoded ballot records, one row per record (copies dropped).
 
     Decoding happens before the dedup so that its shuffle carries two small
     columns instead of the raw payload."""
     decoded = with_json_fields(feed, BALLOT_FIELDS,
-                               ["topic", "partition", "offset", *stream_time(feed)],
+                               ["topic", "partition", "offset", *(["timestamp"] if with_time else stream_time(feed))],
                                rename={"Codigo": "codigo", "Partido": "partido"})
     return records_once(decoded)
 
@@ -46,13 +46,13 @@ def municipalities_from(munis: DataFrame) -> DataFrame:
                         F.trim("municipio").alias("municipio"))
 
 
-def enriched_from(feed: DataFrame, munis: DataFrame) -> DataFrame:
+def enriched_from(feed: DataFrame, munis: DataFrame, with_time: bool = False) -> DataFrame:
     """Ballots joined to their municipality; null or unknown codes vanish.
 
     The fixed municipality table is broadcast after a size check, so ballots
     are never shuffled for the join and a hot municipality costs nothing."""
     dim = bounded_broadcast(municipalities_from(munis), MUNICIPALITIES_MAX_ROWS)
-    return ballots_from(feed).join(dim, "codigo", "inner")
+    return ballots_from(feed, with_time).join(dim, "codigo", "inner")
 
 
 def tally_from(feed: DataFrame, munis: DataFrame, rule: Column | None = None) -> DataFrame:
