@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from riverbed.functions.geo import haversine_km, latitude_band_deg
 
 
+# Copies that one step of a repetition produces from one row.
+REPEAT_BLOCK = 1000
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 
@@ -80,8 +84,12 @@ def bag_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     variants = (right.where(F.col(right_key).isNotNull())
                      .groupBy(*right_cols).agg(F.count(F.lit(1)).alias("_copies")))
     joined = left.join(variants, left[left_key] == variants[right_key], "inner")
-    return (joined.withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-                  .drop("_copies", "_rep"))
+    # Repeated in two steps, so that no row holds an array as long as its count.
+    blocks = F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / REPEAT_BLOCK).cast("bigint"))
+    here = F.least(F.lit(REPEAT_BLOCK), F.col("_copies") - F.col("_block") * REPEAT_BLOCK).cast("int")
+    return (joined.withColumn("_block", F.explode(blocks))
+                  .withColumn("_rep", F.explode(F.array_repeat(F.lit(True), here)))
+                  .drop("_copies", "_block", "_rep"))
 
 
 def table_table_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:

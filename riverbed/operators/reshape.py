@@ -110,6 +110,21 @@ def first_n(df: DataFrame, n: int) -> DataFrame:
     return df.limit(n)
 
 
+def first_records(df: DataFrame, n: int, keys: list[str]) -> DataFrame:
+    """``n`` rows that differ in ``keys`` (all, if fewer), without reading the whole input.
+
+    A few rows are taken and their copies dropped; more are taken only while
+    fewer than ``n`` remain. ``n`` is meant for display: the rows pass through
+    Spark's driver."""
+    taken = n
+    while True:
+        rows = df.take(taken)
+        found = list({tuple(r[k] for k in keys): r for r in rows}.values())
+        if len(found) >= n or len(rows) < taken:
+            return df.sparkSession.createDataFrame(found[:n], df.schema)
+        taken *= 4
+
+
 def fan_out(df: DataFrame, routes: dict[str, Column], keep: list[str] | None = None,
             route: str = "route", value: str = "value") -> DataFrame:
     """One input row -> one row per route whose value is not null, for a single

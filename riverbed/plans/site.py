@@ -18,9 +18,9 @@ from riverbed.functions.payload import decode_delimited, parse_once, with_json_f
 from riverbed.operators.asof import asof_join
 from riverbed.operators.changelog import latest_by_key
 from riverbed.operators.joins import interval_join, table_table_join
-from riverbed.operators.reshape import filter_like, first_n, flatten_struct
+from riverbed.operators.reshape import filter_like, first_records, flatten_struct
 from riverbed.operators.windows import window_count
-from riverbed.sources.envelope import read_feed, records_once, stream_time, text_of
+from riverbed.sources.envelope import RECORD_ID, read_feed, records_once, stream_time, text_of
 
 PAGEVIEW_FIELDS = "viewtime bigint, userid string, pageid string"
 SITE_USER_FIELDS = "registertime bigint, gender string, regionid string, userid string"
@@ -35,13 +35,17 @@ def _feed(spark, data_dir, topics=None):
     return read_feed(spark, data_dir, "site_feed", topics)
 
 
-def pageviews_from(feed: DataFrame) -> DataFrame:
-    """Typed page views, one row per record, with the record time."""
+def decoded_pageviews(feed: DataFrame) -> DataFrame:
+    """Typed page views with the record time, copies included."""
     v = parse_once(decode_delimited("value", PAGEVIEW_FIELDS))
     rows = feed.where(F.col("topic") == "pageviews").select(
         "topic", "partition", "offset", F.col("timestamp").alias("event_time"), v.alias("_v"))
-    return records_once(rows.select("topic", "partition", "offset", "_v.viewtime", "_v.userid",
-                                    "_v.pageid", "event_time"), event_time="event_time")
+    return rows.select("topic", "partition", "offset", "_v.viewtime", "_v.userid", "_v.pageid", "event_time")
+
+
+def pageviews_from(feed: DataFrame) -> DataFrame:
+    """Typed page views, one row per record, with the record time."""
+    return records_once(decoded_pageviews(feed), event_time="event_time")
 
 
 def pageview_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +124,9 @@ def pageview_user_page_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pageview_first_n(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Page ids of the first few views."""
-    return first_n(pageview_decode(spark, data_dir), n).select("pageid")
+    """Page ids of the first few views. Reading stops as soon as they are found."""
+    views = decoded_pageviews(read_feed(spark, data_dir, "site_feed", "pageviews", min_partitions=1))
+    return first_records(views.select(*RECORD_ID, "pageid"), n, RECORD_ID).select("pageid")
 
 
 def _json_events(feed: DataFrame, topic: str, fields: str) -> DataFrame:

@@ -7,7 +7,7 @@ Topic ``lines`` carries free text; ``left`` carries keyed event lines
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import (after_prefix, code_points, concat_values, digits_only,
@@ -15,7 +15,7 @@ from riverbed.functions.text import (after_prefix, code_points, concat_values, d
 from riverbed.operators.asof import asof_join
 from riverbed.operators.words import (windowed_word_count, word_count, word_count_normalized,
                                       word_count_per_batch)
-from riverbed.sources.envelope import read_feed, records_once, text_of
+from riverbed.sources.envelope import read_feed, records_once, stream_time, text_of
 
 
 def _feed(spark, data_dir, topics=None):
@@ -30,6 +30,15 @@ def lines_from(feed: DataFrame, with_time: bool = False) -> DataFrame:
     return records_once(rows)
 
 
+def line_results(feed: DataFrame, *results: Column, where: Column | None = None) -> DataFrame:
+    """``partition, offset`` and ``results``, columns computed from ``text``, per line record.
+
+    Copies are removed afterwards, so the texts themselves are never shuffled."""
+    lines = feed.where(F.col("topic") == "lines").withColumn("text", text_of("value"))
+    rows = lines if where is None else lines.where(where)
+    return records_once(rows.select("topic", "partition", "offset", *stream_time(feed), *results)).drop("topic", *stream_time(feed))
+
+
 def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of every space-separated token over all lines, case kept."""
     return word_count(lines_from(_feed(spark, data_dir, "lines")), "text")
@@ -66,24 +75,21 @@ def word_count_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def words_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words in each line with and without trimming the collapsed text."""
-    lines = lines_from(_feed(spark, data_dir, "lines"))
-    return lines.select("partition", "offset", words_per_message("text", True).alias("words"),
+    return line_results(_feed(spark, data_dir, "lines"), words_per_message("text", True).alias("words"),
                         words_per_message("text", False).alias("words_untrimmed"))
 
 
 def digits_of_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digits of each non-null line read as a number written as text."""
-    lines = lines_from(_feed(spark, data_dir, "lines")).where(F.col("text").isNotNull())
-    return lines.select("partition", "offset", digits_only("text").alias("digits"))
+    return line_results(_feed(spark, data_dir, "lines"), digits_only("text").alias("digits"),
+                        where=F.col("text").isNotNull())
 
 
 def error_line_route(spark: SparkSession, data_dir: str, prefix: str = "ERROR:") -> DataFrame:
     """Lines starting with ``ERROR:``: key ``ERROR``, the rest and the length."""
-    lines = lines_from(_feed(spark, data_dir, "lines"))
-    errors = lines.where(starts_with_prefix("text", prefix))
-    return errors.select("partition", "offset", F.lit(prefix.rstrip(":")).alias("key"),
-                         after_prefix("text", prefix).alias("rest"),
-                         code_points("text").alias("length"))
+    return line_results(_feed(spark, data_dir, "lines"), F.lit(prefix.rstrip(":")).alias("key"),
+                        after_prefix("text", prefix).alias("rest"), code_points("text").alias("length"),
+                        where=starts_with_prefix("text", prefix))
 
 
 def keyed_lines_from(feed: DataFrame, topic: str) -> DataFrame:

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 # Session setting that bounds the dedup state of every stream by a watermark.
 DEDUP_DELAY_SETTING = "riverbed.streaming.dedupDelay"
 
+# Only feeds of at most this many scan splits are spread over the cluster. They
+# hold about a gigabyte; shuffling the payloads of larger ones costs more than it gains.
+FEW_SPLITS = 8
+
 ENVELOPE_SCHEMA = ("key binary, value binary, topic string, partition int, "
                    "offset bigint, timestamp timestamp")
 RECORD_ID = ["topic", "partition", "offset"]
@@ -45,8 +49,8 @@ def read_feed(spark: SparkSession, data_dir: str, name: str,
     The topic filter is a plain predicate, so it is pushed into the parquet
     scan. Payload decoding is the costly per-row work, and a parquet row group
     cannot be split, so a feed stored in fewer splits than ``min_partitions``
-    (default: the cluster's cores) is spread round-robin first. A large feed
-    already has more splits than cores and is read as it is.
+    (default: the cluster's cores) is spread round-robin first. A feed of more
+    than ``FEW_SPLITS`` splits is read as it is.
     """
     df = only_topics(spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(data_dir, name)),
                      topics)
@@ -55,7 +59,7 @@ def read_feed(spark: SparkSession, data_dir: str, name: str,
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` over at least ``min_partitions`` tasks (default: the cluster's
-    cores), repartitioning round-robin only when it has fewer."""
+    cores), repartitioning round-robin only when it has fewer and is small."""
     if df.isStreaming:
         return df
     try:
@@ -64,7 +68,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     except Exception:
         # Sessions without an RDD layer (Spark Connect) keep the scan as it is.
         return df
-    return df if current >= target else df.repartition(target)
+    return df if current >= min(target, FEW_SPLITS + 1) else df.repartition(target)
 
 
 def stream_feed(spark: SparkSession, path: str, topics: list[str] | str | None = None,

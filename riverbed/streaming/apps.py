@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.sources.envelope import read_table, stream_feed
-from riverbed.streaming.run import console_sink, foreach_batch, live_view
+from riverbed.streaming.run import console_sink, foreach_batch, live_view, upsert_sink
 
 
 def _jdbc_overwrite(url: str, table: str, properties: dict | None = None):
@@ -109,6 +109,17 @@ def start_login_notices(spark: SparkSession, feed_dir: str, checkpoint: str,
     return [foreach_batch(notices, deliver, checkpoint, "append", trigger)]
 
 
+def start_online_users(spark: SparkSession, feed_dir: str, checkpoint: str, jdbc_url: str,
+                       table: str = "ONLINE_USERS", trigger: str | None = "1 second",
+                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """The users logged in now as a database table: logins insert or replace a
+    row, log-offs delete it."""
+    from riverbed.plans.game import online_users_from
+    users = online_users_from(stream_feed(spark, feed_dir, "users", max_files_per_trigger), keep_deleted=True)
+    return [upsert_sink(users, jdbc_url, table, ["user_id"], checkpoint, column_types="user_id VARCHAR(255)",
+                        trigger=trigger)]
+
+
 def start_word_count(spark: SparkSession, feed_dir: str, checkpoint: str,
                      trigger: str | None = "1 second") -> list[StreamingQuery]:
     """Running word counts printed in full after each batch."""
@@ -178,7 +189,10 @@ def main(argv: list[str] | None = None) -> None:
     d.add_argument("--lateness", required=True, help="how late a sale may arrive, e.g. '7 hours'")
     n = sub.add_parser("login-notices")
     n.add_argument("--feed", required=True)
-    for p in (v, h, w, b, d, n):
+    o = sub.add_parser("online-users")
+    o.add_argument("--feed", required=True)
+    o.add_argument("--jdbc-url", required=True)
+    for p in (v, h, w, b, d, n, o):
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--seconds", type=float)
         p.add_argument("--trigger", default="1 second")
@@ -200,6 +214,8 @@ def main(argv: list[str] | None = None) -> None:
                                         trigger=args.trigger)
     elif args.app == "login-notices":
         queries = start_login_notices(spark, args.feed, args.checkpoint, trigger=args.trigger)
+    elif args.app == "online-users":
+        queries = start_online_users(spark, args.feed, args.checkpoint, args.jdbc_url, trigger=args.trigger)
     else:
         queries = start_word_count(spark, args.feed, args.checkpoint, trigger=args.trigger)
     wait_or_stop(queries, args.seconds)

@@ -14,7 +14,7 @@ from tests.conftest import scale_dir
 
 # Queries that run a stream or train a model while being built are checked elsewhere.
 SKIP = {"monitored_readings_to_db", "house_price_train", "house_price_predict",
-        "train_price_model", "model_path", "warehouse_join_changelog"}
+        "train_price_model", "saved_price_model", "model_path", "warehouse_join_changelog"}
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 
@@ -47,3 +47,9 @@ def test_reference_tables_are_broadcast(spark):
     assert "BroadcastExchange" in physical_plan(votes.vote_tally_live(spark, scale_dir()))
     near = physical_plan(game.sightings_near_players(spark, scale_dir()))
     assert "BroadcastHashJoin" in near and "CartesianProduct" not in near
+
+
+def test_asof_join_shares_its_shuffle(spark):
+    enriched = site.pageview_enrich(spark, scale_dir())
+    enriched.collect()
+    assert "ReusedExchange" in physical_plan(enriched).split("Initial Plan")[0]
