@@ -98,6 +98,7 @@ def pack(docs: DataFrame, tokenizer: str, sequence_tokens: int = 4096, end_id: i
             yield pa.RecordBatch.from_arrays(
                 [chunk["doc_id"], pa.array(curve_positions(ids, starts)), pa.array(np.diff(starts)), binary_rows(ids, starts)],
                 names=["doc_id", "curve", "n_tokens", "ids"])
+        encoder.forget_words()
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext

@@ -81,6 +81,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                     "offsets": np.cumsum([0, *map(len, frames)]).tolist(), "frames": b"".join(frames),
                 }], schema=BLOCK_ARROW)
                 written += len(ids)
+        encoder.forget_words()
 
     spark = docs.sparkSession
     width = TokenEncoder.of(tokenizer).id_type.itemsize

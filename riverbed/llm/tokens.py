@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Text handled at once, in bytes. Bounds the memory of a task.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
-# Distinct words a Python worker remembers between batches.
-REMEMBERED_WORDS = 300_000
+# Distinct words a task remembers between batches.
+REMEMBERED_WORDS = 150_000
 
 _encoders: dict[int, "TokenEncoder"] = {}
 
@@ -79,6 +79,11 @@ class TokenEncoder:
             _encoders[key] = cls(definition)
         return _encoders[key]
 
+    def forget_words(self) -> None:
+        """Free the remembered words; for the end of a task, as idle Python workers keep their memory."""
+        self.known.clear()
+        pa.default_memory_pool().release_unused()
+
     def encode(self, text: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin (one more entry for the end).
 
