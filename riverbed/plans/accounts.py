@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.sources.envelope import read_table
-from riverbed.sources.jdbc import highest_copied, jdbc_incremental, rows_after
+from riverbed.sources.jdbc import highest_id, jdbc_incremental, rows_after
 from riverbed.streaming.run import as_topic_records
 
 ACCOUNT_COLUMNS = ["id", "nombre", "edad"]
@@ -38,7 +38,7 @@ def sync_table(spark: SparkSession, source_url: str, source_table: str, sink_url
     props = dict(properties or {})
     after = None
     if table_exists(spark, sink_url, sink_table, props):
-        after = highest_copied(spark.read.jdbc(sink_url, sink_table, properties=props), id_col)
+        after = highest_id(spark, sink_url, sink_table, id_col, props)
     new_rows = jdbc_incremental(spark, source_url, source_table, id_col, after, props)
     count = new_rows.count()
     if count:
