@@ -120,6 +120,17 @@ def start_online_users(spark: SparkSession, feed_dir: str, checkpoint: str, jdbc
                         trigger=trigger)]
 
 
+def start_current_warehouses(spark: SparkSession, feed_dir: str, checkpoint: str, jdbc_url: str,
+                             table: str = "CURRENT_WAREHOUSES", trigger: str | None = "1 second",
+                             max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Warehouses with their current location and size as a database table, one
+    row per record key; a warehouse that loses either side is deleted."""
+    from riverbed.plans.site import warehouse_join_changes_from
+    changes = warehouse_join_changes_from(stream_feed(spark, feed_dir, max_files_per_trigger=max_files_per_trigger))
+    return [upsert_sink(changes, jdbc_url, table, ["key"], checkpoint, column_types="key VARCHAR(255)",
+                        trigger=trigger)]
+
+
 def start_word_count(spark: SparkSession, feed_dir: str, checkpoint: str,
                      trigger: str | None = "1 second") -> list[StreamingQuery]:
     """Running word counts printed in full after each batch."""
@@ -192,7 +203,10 @@ def main(argv: list[str] | None = None) -> None:
     o = sub.add_parser("online-users")
     o.add_argument("--feed", required=True)
     o.add_argument("--jdbc-url", required=True)
-    for p in (v, h, w, b, d, n, o):
+    c = sub.add_parser("current-warehouses")
+    c.add_argument("--feed", required=True)
+    c.add_argument("--jdbc-url", required=True)
+    for p in (v, h, w, b, d, n, o, c):
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--seconds", type=float)
         p.add_argument("--trigger", default="1 second")
@@ -216,6 +230,8 @@ def main(argv: list[str] | None = None) -> None:
         queries = start_login_notices(spark, args.feed, args.checkpoint, trigger=args.trigger)
     elif args.app == "online-users":
         queries = start_online_users(spark, args.feed, args.checkpoint, args.jdbc_url, trigger=args.trigger)
+    elif args.app == "current-warehouses":
+        queries = start_current_warehouses(spark, args.feed, args.checkpoint, args.jdbc_url, trigger=args.trigger)
     else:
         queries = start_word_count(spark, args.feed, args.checkpoint, trigger=args.trigger)
     wait_or_stop(queries, args.seconds)
