@@ -9,6 +9,9 @@ share is carried along and tells which windows are equal.
 
 Texts stay in bucketed chunks that are never shuffled again. What travels is a
 short hash per mark, then the surroundings of marks that occur more than once.
+Equal surroundings within a chunk travel once. Marks that occur very often are
+replaced by the windows around them, so that no task has to hold all their
+surroundings.
 """
 
 from __future__ import annotations
@@ -112,13 +115,52 @@ def repeated_windows(mark: np.ndarray, doc: np.ndarray, before: np.ndarray, wind
     return found
 
 
-def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def distinct_surroundings(data: np.ndarray, ids: np.ndarray, ends: np.ndarray, found: tuple[np.ndarray, ...], often: np.ndarray,
+                          length: int) -> tuple[dict[tuple[int, int, bytes], tuple[int, list[bytes]]], bytes, np.ndarray]:
+    """Surroundings to compare with other chunks, and the windows known to be repeated from this chunk alone.
+
+    ``found`` is what ``marks`` gives. The surroundings, keyed by mark, bytes ahead
+    of it and text, have the smallest document that holds them and their places in
+    it; the same text in a later document is repeated as a whole. A mark that is
+    ``often`` there is replaced by each of its windows, with the window's hash as mark.
+    """
+    from xxhash import xxh3_64_intdigest
+
+    at, h, first, final = found
+    doc = ids[np.searchsorted(ends, first, side="right")]
+    by = np.argsort(doc, kind="stable")  # the smallest document comes first
+    whole, places, split = data.tobytes(), {}, {}
+    known_at, known = [], []
+
+    def placed(into: dict, key: tuple, doc: int, position: bytes, windows: int) -> None:
+        smallest, own = into.setdefault(key, (doc, []))
+        if smallest == doc:
+            own.append(position)
+        else:
+            known_at.append(position)
+            known.append(windows)
+
+    position = first[by].astype("<i4").tobytes()
+    rows = zip(h.view(np.int64)[by].tolist(), doc[by].tolist(), (at - first)[by].tolist(), first[by].tolist(), final[by].tolist(), often[by].tolist())
+    for i, (mark, owner, ahead, a, b, many) in enumerate(rows):
+        placed(split if many else places, (mark, ahead, whole[a:b + length]), owner, position[4 * i:4 * i + 4], b - a + 1)
+    for (_, _, text), (owner, own) in split.items():
+        for k in range(len(text) - length + 1):
+            window = text[k:k + length]
+            key = (xxh3_64_intdigest(window) - (1 << 63), 0, window)
+            for x in own:
+                placed(places, key, owner, (int.from_bytes(x, "little") + k).to_bytes(4, "little"), 1)
+    return places, b"".join(known_at), np.uint64(2**64 - 1) >> (64 - np.array(known, np.uint64))
+
+
+def without_repeats(docs: DataFrame, length: int = 50, often: int = 100_000) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``doc_id, text``.
 
     A byte goes if a string of ``length`` bytes around it also begins in a document
     with a smaller ``doc_id``. ``kept`` holds the remaining UTF-8 bytes. A null text
     is empty; rows without a ``doc_id`` count as the last document; rows that share
-    one don't shorten each other; an empty table gives an empty result.
+    one don't shorten each other; an empty table gives an empty result. A mark that
+    occurs more than ``often`` times is compared window by window, over many tasks.
     """
     if not MARK < length <= MARK + 63:
         raise ValueError(f"length must be from {MARK + 1} to {MARK + 63}")
@@ -155,29 +197,27 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def several(rows: pa.Table) -> pa.Table:
         every = [np.frombuffer(x, "<u4") for x in rows["hashes"].to_pylist()]
         _, where, count = np.unique(np.concatenate(every), return_inverse=True, return_counts=True)
-        split = np.split(count[where] > 1, np.cumsum([len(x) for x in every])[:-1])
-        return pa.table({"part": rows["part"], "chunk": rows["chunk"], "several": pa.array([np.packbits(x).tobytes() for x in split], pa.binary())})
+        split = np.split(count[where], np.cumsum([len(x) for x in every])[:-1])
+        return pa.table({"part": rows["part"], "chunk": rows["chunk"],
+                         "several": pa.array([np.packbits([x > 1, x > often]).tobytes() for x in split], pa.binary())})
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row, data, ids, ends in opened(batches):
-            at, h, first, final = marks(data, ends, length)
-            part, repeated = (h >> np.uint64(32)) % np.uint64(parts), np.zeros(len(h), bool)
+            found = marks(data, ends, length)
+            part, flags = (found[1] >> np.uint64(32)) % np.uint64(parts), np.zeros((2, len(found[1])), bool)
             for answer in batch["answers"][row].as_py():
                 own = np.flatnonzero(part == answer["part"])
-                repeated[own] = np.unpackbits(np.frombuffer(answer["several"], np.uint8), count=len(own)).astype(bool)
-            at, h, first, final = at[repeated], h[repeated], first[repeated], final[repeated]
-            docs_of, whole = ids[np.searchsorted(ends, first, side="right")].tolist(), data.tobytes()
-            # Text that repeats within a document has many equal surroundings, which share one answer.
-            places: dict[tuple, list[bytes]] = {}
-            position = first.astype("<i4").tobytes()
-            for i, (mark, doc, ahead, a, b) in enumerate(zip(h.view(np.int64).tolist(), docs_of, (at - first).tolist(), first.tolist(), (final + length).tolist())):
-                places.setdefault((mark, doc, ahead, whole[a:b]), []).append(position[4 * i:4 * i + 4])
-            for i in range(0, len(places), 10_000):
-                some = list(islice(places.items(), i, i + 10_000))
-                mark, doc, ahead, text = zip(*(key for key, _ in some))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(mark, pa.int64()), pa.array(doc, pa.int64()), pa.array([batch["chunk"][row].as_py()] * len(some), pa.int64()),
-                    pa.array([b"".join(x) for _, x in some], pa.binary()), pa.array(ahead, pa.int8()), pa.array(text, pa.binary())], names=SURROUNDING)
+                flags[:, own] = np.unpackbits(np.frombuffer(answer["several"], np.uint8), count=2 * len(own)).reshape(2, -1)
+            repeated, many = flags
+            places, known_at, known = distinct_surroundings(data, ids, ends, tuple(x[repeated] for x in found), many[repeated], length)
+            number, rows = batch["chunk"][row].as_py(), iter(places.items())
+            if len(known):
+                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip((number, 0, number, known_at, 0, b"", known.tobytes()), TYPES)], names=SURROUNDING)
+            while some := list(islice(rows, 10_000)):
+                mark, ahead, text = zip(*(key for key, _ in some))
+                doc, at = zip(*(value for _, value in some))
+                columns = (mark, doc, [number] * len(some), [b"".join(x) for x in at], ahead, text, [None] * len(some))
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, TYPES)], names=SURROUNDING)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def answer(rows: pa.Table) -> pa.RecordBatch:
@@ -200,6 +240,9 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         # Marks arrive in order, so all before the last one are complete.
         held, size = [], 0
         for batch in batches:
+            known = batch["found"].is_valid()
+            yield batch.filter(known).select(["chunk", "at", "found"])
+            batch = batch.filter(pc.invert(known))
             held.append(batch)
             size += batch.num_rows
             if size >= SORTED_ROWS:
@@ -236,11 +279,13 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     several_schema = "part int, chunk bigint, several binary"
     answers = (chunks.mapInArrow(hashes, "part int, chunk bigint, hashes binary").groupBy("part").applyInArrow(several, several_schema)
                .groupBy("chunk").agg(F.collect_list(F.struct("part", "several")).alias("answers")))
-    around = (chunks.join(answers, "chunk").mapInArrow(surroundings, "mark bigint, doc bigint, chunk bigint, at binary, before tinyint, text binary")
+    around = (chunks.join(answers, "chunk").mapInArrow(surroundings, "mark bigint, doc bigint, chunk bigint, at binary, before tinyint, text binary, found binary")
               .repartition(parts, "mark").sortWithinPartitions("mark"))
     gone = (around.mapInArrow(compared, "chunk bigint, at binary, found binary")
             .groupBy("chunk").agg(F.collect_list(F.struct("at", "found")).alias("answers")))
     return chunks.join(gone, "chunk", "left").mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
-SURROUNDING = ["mark", "doc", "chunk", "at", "before", "text"]
+# Rows with ``found`` are answers already; the others are to be compared.
+SURROUNDING = ["mark", "doc", "chunk", "at", "before", "text", "found"]
+TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int8(), pa.binary(), pa.binary()]

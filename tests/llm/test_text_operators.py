@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -97,7 +98,8 @@ def test_mix_meets_targets(docs, none):
     assert mixing.mixed_documents(none).count() == 0
 
 
-def test_repeated_strings_go_and_first_ones_stay(docs, none):
+@pytest.mark.parametrize("often", [3, 100_000])
+def test_repeated_strings_go_and_first_ones_stay(docs, none, often):
     seen, want = set(), {}
     for doc, text, *_ in texts():
         data, own = (text or "").encode(), set()
@@ -108,11 +110,30 @@ def test_repeated_strings_go_and_first_ones_stay(docs, none):
                 gone[i:i + 50] = True
         seen |= own
         want[doc] = (len(data), int(gone.sum()), bytes(np.frombuffer(data, np.uint8)[~gone]))
-    found = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in substrings.without_repeats(docs).collect()}
+    found = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in substrings.without_repeats(docs, often=often).collect()}
     assert found == want and any(n for _, n, _ in want.values())
     assert substrings.without_repeats(none).count() == 0
 
 
+def test_common_passage_gives_one_row_a_mark():
+    pick = random.Random(3)
+    letters = lambda n: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=n)).encode()
+    passage, count = letters(300), 400
+    texts = [letters(100) + passage + letters(100) for _ in range(count)]
+    data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
+    found = substrings.marks(data, ends, 50)
+    _, where, times = np.unique(found[1], return_inverse=True, return_counts=True)
+    places, known_at, known = substrings.distinct_surroundings(data, np.arange(count)[::-1], ends, found, times[where] > 1, 50)
+    assert max(Counter(mark for mark, *_ in places).values()) == 1
+    repeated = {at + k for at, bits in zip(np.frombuffer(known_at, "<i4").tolist(), known.tolist()) for k in range(35) if bits >> k & 1}
+    seen, want = set(), set()
+    for i in range(count)[::-1]:
+        own = [texts[i][k:k + 50] for k in range(451)]
+        want |= {500 * i + k for k, window in enumerate(own) if window in seen}
+        seen |= {*own}
+    assert repeated == want and len(want) >= 251 * (count - 1)
+
+
 def test_widespread_lines_stay_once(spark, none):
     rows = [(i, f"own line {i}\nshared by all\n\nshared by three {i % 2}", f"s{i % 5}", "x", i) for i in range(20)]
     rows += [(20, None, "s1", "x", 20), (21, "shared by all", None, "x", 21), (None, "shared by all", "s2", "x", 22)]
