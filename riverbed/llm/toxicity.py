@@ -81,7 +81,9 @@ def learn_lexicon(labelled: DataFrame, size: int = 5000) -> tuple[dict[str, tupl
               .groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
     share = totals.get(True, 0) / max(1, sum(totals.values()))
     excess = F.col("toxic") - share * (F.col("toxic") + F.col("other"))
-    telling = (counts.where((F.col("toxic") >= 2) & (F.length("unit") > 2) & (F.col("toxic") > 3 * share * (F.col("toxic") + F.col("other"))))
+    # Odds, unlike shares, can exceed three times the overall value however many documents are toxic.
+    likelier = F.col("toxic") * F.lit(totals.get(False, 0)) > 3 * F.col("other") * F.lit(totals.get(True, 0))
+    telling = (counts.where((F.col("toxic") >= 2) & (F.length("unit") > 2) & likelier)
                .orderBy(excess.desc(), "unit").limit(size))
     return {r["unit"]: (r["toxic"], r["other"]) for r in telling.collect()}, totals.get(True, 0), totals.get(False, 0)
 

@@ -229,3 +229,14 @@ def test_toxicity_is_learned(spark, none):
     assert all(0 <= r.score <= 1 and (r.score >= 0.3) == bool(r.label) for r in scored)
     assert model.score(none).count() == 0
     assert {r.score for r in toxicity.train(known.where("label = 0")).score(known).select("score").distinct().collect()} == {0.0}
+
+
+@pytest.mark.parametrize("calm_every", [2, 4])
+def test_toxic_words_are_learned_where_most_texts_are_toxic(spark, calm_every):
+    pick = random.Random(4)
+    words, rude = [f"word{i}" for i in range(80)], ["foulword", "nastyword"]  # made-up insults
+    rows = [(i, " ".join([*pick.choices(words, k=30), pick.choice(rude) if i % calm_every else "mildword"]), int(i % calm_every > 0)) for i in range(600)]
+    known = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    model = toxicity.train(known.where("doc_id < 400"), trees=5)
+    assert {*rude} <= {*model.lexicon} and "mildword" not in model.lexicon
+    assert all((r.score > 0.5) == bool(r.label) for r in model.score(known.where("doc_id >= 400")).collect())
