@@ -4,8 +4,9 @@ Every paragraph is hashed to a wide vector, and a document's fingerprint is the
 sum of its paragraphs' vectors modulo powers of two. Hence the order of
 paragraphs doesn't matter, and one can be added or taken away without reading
 the rest. Four 64-bit numbers hashed from whole paragraphs tell documents apart;
-128 small counters, to which each short stretch of bytes adds or subtracts one,
-make fingerprints of similar documents similar.
+128 counters, to which each short stretch of bytes adds or subtracts one, make
+fingerprints of similar documents similar. They have 32 bits, which no single text
+can exceed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from riverbed.llm.tokens import text_chunks
 
-FINGERPRINT = np.dtype([("exact", "<u8", 4), ("counters", "<i2", 128)])
+FINGERPRINT = np.dtype([("exact", "<u8", 4), ("counters", "<i4", 128)])
 COUNTERS = 128
 STRETCH = 8
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
@@ -62,7 +63,7 @@ def fingerprint_texts(text: pa.Array) -> np.ndarray:
     cells.append((owner[short] * COUNTERS + (whole[short] >> np.uint64(57)).astype(np.int64)).astype(np.int32))
     signs.append((whole[short] & np.uint64(1)).astype(np.int8) * 2 - 1)
     sums = sum(np.bincount(c, weights=s, minlength=docs * COUNTERS) for c, s in zip(cells, signs))
-    out["counters"] = sums.reshape(docs, COUNTERS).astype(np.int64).astype(np.int16)
+    out["counters"] = sums.reshape(docs, COUNTERS).astype(np.int64).astype(np.int32)
     return out
 
 

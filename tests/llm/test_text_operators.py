@@ -187,6 +187,13 @@ def test_fingerprints_add_up(docs, none):
     assert fingerprints.with_fingerprints(none, {"text": "print"}, {}).count() == 0
 
 
+def test_likeness_of_long_repetitive_texts():
+    import pyarrow as pa
+    text, other = "the " * 40_000, "".join(random.Random(6).choices("abcdefgh ", k=40_000))
+    whole, edited = fingerprints.fingerprint_texts(pa.array([text, text[:120_000] + other]))[:, None]
+    assert fingerprints.likeness(whole, edited) > 0.7
+
+
 def test_article_text_without_the_rest(spark):
     story = "This is a story that goes on for quite a while, and then a bit more than that. " * 3
     page = (f"<html><head><title>t</title><script>if (a < b) '</p>'</script></head><body><nav><ul><li><a>Home</a></li></ul></nav>"
