@@ -97,7 +97,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, relax: float =
     double precision; equal distances go to the smaller ``vec_id``. A row is never
     its own neighbour. Rows with a null id take no part, nor do vectors that are
     null, empty or zero or hold a null or non-finite component; vectors are
-    compared only with others of their length. Repeated rows are each found.
+    compared only with others of their length. Repeated rows of ``vectors`` are each
+    found; a repeated query is answered once, and queries that share an id but not
+    the vector are ranked apart.
     Shards hold at least ``shard_rows`` vectors and are no more than the session's
     shuffle partitions, so each fits a task.
     """
@@ -125,17 +127,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, relax: float =
                 wanted = asked.field("vector").flatten().to_numpy().reshape(len(query_ids), -1)
                 away, near = TreeSearch(ids, data.reshape(len(ids), -1), nodes, k, relax).search(query_ids, wanted)
                 there = np.isfinite(away)
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, there.sum(axis=1))), pa.array(near[there]), pa.array(away[there])],
-                                                 names=["query_id", "vec_id", "score"])
+                times = there.sum(axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, times)), pa.array(np.repeat(asked.field("query").to_numpy(), times)),
+                                                  pa.array(near[there]), pa.array(away[there])], names=["query_id", "query", "vec_id", "score"])
 
     shards = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-vectors.count() // shard_rows)))
     blocks = -(-queries.count() // block) or 1
     trees = (usable(vectors).groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), "length")
              .applyInArrow(tree, "shard bigint, length int, ids binary, data binary, nodes binary"))
     # Every shard has to see every query; they come in blocks that fit a task.
-    asked = (usable(queries).groupBy("length", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-             .agg(F.collect_list(F.struct("vec_id", "vector")).alias("asked"))
+    asked = (usable(queries).distinct().withColumn("query", F.xxhash64("vector")).groupBy("length", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
+             .agg(F.collect_list(F.struct("vec_id", "query", "vector")).alias("asked"))
              .select("length", "asked", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint"))).alias("shard")))
-    near = trees.join(asked, ["shard", "length"]).select("ids", "data", "nodes", "asked").mapInArrow(found, "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    near = trees.join(asked, ["shard", "length"]).select("ids", "data", "nodes", "asked").mapInArrow(found, "query_id bigint, query bigint, vec_id bigint, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy("score", "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

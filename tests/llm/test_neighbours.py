@@ -31,3 +31,14 @@ def test_search_is_exact_without_relaxation_and_near_with_it(spark):
     near = found(1.5)
     assert np.mean([len({i for i, _ in near[q]} & {i for i, _ in want[q]}) / 10 for q in want]) >= 0.9
     assert nearest(table.where("false"), queries.where("false")).count() == 0
+
+
+def test_repeated_queries_are_answered_once(spark):
+    vectors = np.random.default_rng(4).normal(size=(100, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    one, other = (table.where(f"vec_id = {i}") for i in (7, 8))
+    want = sorted(nearest(table, one, relax=1).collect())
+    assert len({r.vec_id for r in want}) == 10
+    assert sorted(nearest(table, one.unionAll(one), relax=1).collect()) == want
+    renamed = other.selectExpr("7L AS vec_id", "embedding")
+    assert sorted(nearest(table, one.unionAll(renamed), relax=1).collect()) == sorted(want + nearest(table, renamed, relax=1).collect())
