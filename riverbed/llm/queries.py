@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import html_text, lines, mixing, neighbours, packing, simhash, substrings, token_files, toxicity
-from riverbed.llm.tokens import tokenizer_json
+from riverbed.llm import alignment, html_text, lines, mixing, neighbours, packing, simhash, substrings, token_files, toxicity, warc
+from riverbed.llm.tokens import tokenizer_file, tokenizer_json
 from riverbed.session import work_path
 
 TOXIC_SCORE = 0.3
@@ -84,3 +84,27 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier one holds."""
     found = substrings.without_repeats(table(spark, sf_dir, "documents"), length=50)
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def tokenizer_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer agree on every document, judged by all documents."""
+    docs = table(spark, sf_dir, "documents")
+    return alignment.link_agreement(docs, tokenizer_json("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as read back from web archives, with size and digest of its payload."""
+    path = work_path(spark, "web-archives")
+    warc.write_archives(table(spark, sf_dir, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def run_digests(runs: DataFrame) -> DataFrame:
+    """From what ``periodic_runs.find_runs`` returns: the number of runs, the longest one, and digests of all runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return runs.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -26,15 +26,17 @@ REMEMBERED_WORDS = 150_000
 _encoders: dict[int, "TokenEncoder"] = {}
 
 
-def tokenizer_json(path: str | None = None) -> str:
-    """The tokenizer file's content, read once and sent along with the tasks.
-
-    ``path`` defaults to the word-level vocabulary in ``$TOKENIZER_DIR``.
-    """
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), encoding="utf-8") as f:
+def tokenizer_file(path: str) -> bytes:
+    """The content of a tokenizer file, read once and sent along with the tasks. A mere name lies in ``$TOKENIZER_DIR``."""
+    with open(path if os.path.dirname(path) else os.path.join(os.environ["TOKENIZER_DIR"], path), "rb") as f:
         return f.read()
 
 
+def tokenizer_json(path: str | None = None) -> str:
+    """A tokenizer's definition; by default, of the word-level vocabulary."""
+    return tokenizer_file(path or DEFAULT_TOKENIZER).decode()
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``limit`` bytes of text each, one row at least."""
@@ -102,9 +104,10 @@ class TokenEncoder:
         return np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
 
     def _encode_by_word(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # The tokenizer lower-cases, and separates a letter or number from the
-        # marks after it, so doing both first changes no id and leaves fewer words.
-        text = pc.replace_substring_regex(pc.ascii_lower(text), r"([\pL\pN])([.,;:!?|)]+)(\s|$)", r"\1 \2\3")
+        # The tokenizer lower-cases, and separates a letter or number from the marks
+        # after it, so doing both first changes no id and leaves fewer words. Other
+        # letters stay, as some change in lower case with what follows them.
+        text = pc.replace_substring_regex(pc.ascii_lower(text), r"([a-z0-9])([.,;:!?|)]+)(\s|$)", r"\1 \2\3")
         words = pc.ascii_split_whitespace(text)
         coded = words.values.slice(words.offsets[0].as_py()).dictionary_encode()
         coded_ids = self._word_ids(coded.dictionary.to_pylist())
