@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.payload import decode_delimited, parse_once, with_json_fields
-from riverbed.operators.asof import asof_join
+from riverbed.operators.asof import BUSY_ROWS, asof_join
 from riverbed.operators.changelog import latest_by_key
 from riverbed.operators.joins import interval_join, table_table_join
 from riverbed.operators.reshape import filter_like, first_records, flatten_struct
@@ -61,7 +61,7 @@ def site_user_changes_from(feed: DataFrame) -> DataFrame:
                              F.col("value").isNull().alias("_tomb")])
 
 
-def enriched_pageviews_from(feed: DataFrame, bucket_seconds: int = 300) -> DataFrame:
+def enriched_pageviews_from(feed: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Each view with the user record current at the view's time (left as-of)."""
     views = pageviews_from(feed).select("partition", "offset", F.col("userid").alias("_view_user"),
                                         "pageid", "event_time")
@@ -69,7 +69,7 @@ def enriched_pageviews_from(feed: DataFrame, bucket_seconds: int = 300) -> DataF
     joined = asof_join(views, users.withColumnRenamed("user_key", "_view_user"), "_view_user",
                        ["userid", "regionid", "gender"], event_time="event_time",
                        change_time="timestamp", change_order=["offset", "partition"],
-                       deleted="_tomb", bucket_seconds=bucket_seconds)
+                       deleted="_tomb", busy_rows=busy_rows)
     return joined.select(*ENRICHED_COLUMNS, "event_time")
 
 

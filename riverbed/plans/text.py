@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.text import (after_prefix, code_points, concat_values, digits_only,
                                      split_key_value, starts_with_prefix, words_per_message)
-from riverbed.operators.asof import asof_join
+from riverbed.operators.asof import BUSY_ROWS, asof_join
 from riverbed.operators.words import (windowed_word_count, word_count, word_count_normalized,
                                       word_count_per_batch)
 from riverbed.sources.envelope import read_feed, records_once, stream_time, text_of
@@ -100,7 +100,7 @@ def keyed_lines_from(feed: DataFrame, topic: str) -> DataFrame:
     return rows
 
 
-def keyed_line_join_from(feed: DataFrame, bucket_seconds: int = 300) -> DataFrame:
+def keyed_line_join_from(feed: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Each left line joined as of its time to the right table: ``rest,rest``
     or ``rest,null`` when the key has no table row yet."""
     events = records_once(keyed_lines_from(feed, "left")).select(
@@ -109,7 +109,7 @@ def keyed_line_join_from(feed: DataFrame, bucket_seconds: int = 300) -> DataFram
         "key", "timestamp", "offset", "partition", F.col("rest").alias("table_rest"))
     joined = asof_join(events, table, "key", ["table_rest"], event_time="timestamp",
                        change_time="timestamp", change_order=["offset", "partition"],
-                       bucket_seconds=bucket_seconds)
+                       busy_rows=busy_rows)
     return joined.select("partition", "offset", "key",
                          concat_values("rest", "table_rest").alias("value"))
 

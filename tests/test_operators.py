@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.payload import drop_malformed, encode_json
 from riverbed.functions.text import concat_values, split_key_value
 from riverbed.operators.aggregates import running_totals, signed_counts
-from riverbed.operators.asof import asof_join, status_gate
+from riverbed.operators.asof import asof_join, busy_buckets, status_gate
 from riverbed.operators.changelog import latest_by_key
 from riverbed.operators.joins import bag_join, interval_join, radius_join, table_table_join
 from riverbed.operators.ml import split_dataset
@@ -60,7 +60,7 @@ def test_asof_join_sequence_and_concat(spark):
     table = rows.where("topic = 'right'").select("key", "ts", "offset",
                                                   F.col("rest").alias("table_rest"))
     out = asof_join(events, table, "key", ["table_rest"], "ts", "ts", ["offset"],
-                    bucket_seconds=2)
+                    busy_rows=2)
     got = [r.v for r in out.orderBy("offset").select(concat_values("rest", "table_rest")
                                                       .alias("v"), "offset").collect()]
     assert got == ["a,null", "b,on"]
@@ -74,7 +74,7 @@ def test_asof_join_tie_and_delete(spark):
                                      ("u", at(25), 2, "C", False)],
                                     "k string, ts timestamp, o long, v string, d boolean")
     out = asof_join(events, changes, "k", ["v"], "ts", "ts", ["o"], deleted="d",
-                    bucket_seconds=7)
+                    busy_rows=1)
     assert {r.id: r.v for r in out.collect()} == {1: "A", 2: None, 3: "C", 4: None}
 
 
@@ -357,3 +357,23 @@ def test_only_a_missing_table_counts_as_missing(spark, tmp_path):
     assert not table_exists(spark, f"jdbc:derby:{tmp_path}/db;create=true", "NOWHERE")
     with pytest.raises(Exception):
         table_exists(spark, f"jdbc:derby:{tmp_path}/absent", "NOWHERE")
+
+
+def test_asof_join_cuts_a_busy_moment_of_one_key(spark):
+    """One key with thousands of rows within a few seconds is sorted in many small
+    pieces, and every event still sees the newest change up to its own time."""
+    import bisect
+    import random
+    pick = random.Random(4)
+    times = [pick.randrange(3_000_000) for _ in range(4000)]
+    at = {i: t for i, t in enumerate(times)}
+    changes = {i: t for i, t in at.items() if i % 40 == 0}
+    df = spark.createDataFrame(list(at.items()), "id int, us bigint").select("id", F.lit("hot").alias("k"), F.timestamp_micros("us").alias("ts"))
+    changed = df.where("id % 40 = 0").withColumnRenamed("id", "v")
+    joined = asof_join(df.where("id % 40 <> 0"), changed, "k", ["v"], "ts", "ts", ["v"], busy_rows=50)
+    order = sorted((t, i) for i, t in changes.items())
+    for r in joined.collect():
+        last = bisect.bisect_right(order, (at[r.id], 10**9)) - 1
+        assert r.v == (order[last][1] if last >= 0 else None)
+    moments = df.select(F.struct("k").alias("_key"), F.lit(0).alias("_bucket"), F.unix_micros("ts").alias("_us"))
+    assert busy_buckets(moments, 50).first()["_pieces"] == 80

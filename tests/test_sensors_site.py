@@ -31,10 +31,10 @@ def test_matches_duckdb(spark, duck, mod, name, sql):
     assert_same_rows(getattr(mod, name)(spark, scale_dir()), duck.sql(sql))
 
 
-def test_asof_bucket_width_does_not_change_result(spark):
+def test_asof_pieces_do_not_change_the_result(spark):
     feed = spark.read.parquet(scale_dir() + "/sensor_feed.parquet")
-    a = sensors.monitored_readings_from(feed, bucket_seconds=60)
-    b = sensors.monitored_readings_from(feed, bucket_seconds=7 * 86_400)
+    a = sensors.monitored_readings_from(feed, busy_rows=3)
+    b = sensors.monitored_readings_from(feed, busy_rows=10**9)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
