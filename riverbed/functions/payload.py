@@ -8,7 +8,7 @@ codec of our own; Spark's JSON and CSV readers do the parsing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -17,11 +17,6 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def decode_text(col) -> Column:
-    """Bytes -> text, with invalid UTF-8 replaced by U+FFFD."""
-    return F.make_valid_utf8(_c(col).cast("string"))
-
-
 def decode_json(value, schema: str | StructType) -> Column:
     """A struct of the declared fields of a JSON payload (bytes or text).
 
@@ -63,9 +58,8 @@ def parse_once(parsed: Column) -> Column:
 
 
 def is_json_object(value) -> Column:
-    """True when the payload is valid UTF-8 holding a JSON object."""
-    text = _c(value).cast("string")
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when :func:`decode_json` reads the payload: valid UTF-8 holding one JSON object and nothing else."""
+    return decode_json(value, "any string").isNotNull()
 
 
 def decode_delimited(value, schema: str, sep: str = ",") -> Column:
@@ -114,15 +108,24 @@ def with_json_fields(df, schema: str, keep: list, value: str = "value",
 
 
 def drop_malformed(df, schema: str, required: list[str], value: str = "value",
-                   keep: list | None = None):
+                   keep: list | None = None, counted: Observation | str | None = None):
     """Rows whose payload parses as a JSON object with every ``required`` field
     non-null, with the declared fields as columns; other rows are skipped
-    without failing the job."""
-    rows = with_json_fields(df.where(is_json_object(value)), schema, keep or [], value)
-    cond = F.lit(True)
+    without failing the job.
+
+    ``counted`` collects in the same pass how many rows were ``kept``,
+    ``malformed`` and ``incomplete`` (an object without a required field). In batch,
+    pass an ``Observation`` and read it after an action; on a stream, a name under
+    which each micro-batch's progress reports them."""
+    parsed = df.select(*(keep or []), parse_once(decode_json(value, schema)).alias("_json"))
+    complete = F.col("_json").isNotNull()
     for r in required:
-        cond = cond & F.col(r).isNotNull()
-    return rows.where(cond)
+        complete = complete & F.col(f"_json.`{r}`").isNotNull()
+    if counted is not None:
+        parsed = parsed.observe(counted, F.count_if(complete).alias("kept"), F.count_if(F.col("_json").isNull()).alias("malformed"),
+                                F.count_if(F.col("_json").isNotNull() & ~complete).alias("incomplete"))
+    kept = [F.col(f"`{c}`") for c in parsed.columns if c != "_json"]
+    return parsed.where(complete).select(*kept, "_json.*")
 
 
 def decode_json_lenient(value, schema: str | StructType) -> Column:

@@ -7,12 +7,15 @@ table; the highest copied id is where the next run resumes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.sources.envelope import read_table
-from riverbed.sources.jdbc import highest_id, jdbc_incremental, rows_after
-from riverbed.streaming.run import as_topic_records
+from riverbed.sources.jdbc import highest_id, jdbc_incremental, merge_rows, rows_after
+from riverbed.streaming.run import as_topic_records, foreach_batch
 
 ACCOUNT_COLUMNS = ["id", "nombre", "edad"]
 
@@ -46,5 +49,29 @@ def sync_table(spark: SparkSession, source_url: str, source_table: str, sink_url
     return count
 
 
+ACCOUNT_SCHEMA = "id bigint, nombre string, edad int"
+
+
+def publish_new_accounts(rows: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], None],
+                         sink_url: str | None = None, sink_table: str = "ACCOUNTS", properties: dict | None = None,
+                         trigger: str | None = "available_now") -> StreamingQuery:
+    """Publish a stream of new account rows keyed by id and copy them to a table.
+
+    ``publish(records, batch_id)`` takes the topic records of a micro-batch. The table
+    is merged by id, so a batch that is repeated after a failure copies nothing twice;
+    its records may be published again."""
+
+    def copy(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            publish(account_records(batch), batch_id)
+            if sink_url:
+                merge_rows(batch.withColumn("deleted", F.lit(False)), sink_url, sink_table, ["id"], properties=properties)
+        finally:
+            batch.unpersist()
+
+    return foreach_batch(rows, copy, checkpoint, "append", trigger)
+
+
 # DuckDB statement of the expected result of a first run (no id copied yet).
 ACCOUNT_INCREMENTAL_SYNC_SQL = "SELECT id, nombre, edad FROM accounts"

@@ -364,15 +364,16 @@ FROM ({_SITE_SQL}) WHERE topic = 'orders_local'"""
 
 def run_enriched_pageviews(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
                            history_path: str, file_name_glob: str | None = None,
-                           max_files_per_trigger: int | None = None):
+                           max_files_per_trigger: int | None = None, **summing: int):
     """Stream page views from envelope files into a derived parquet table of
-    enriched views (users changelog kept in ``history_path`` across restarts)."""
+    enriched views (users changelog kept in ``history_path`` across restarts;
+    ``summing`` says how often it is summed up)."""
     from riverbed.sources.envelope import stream_feed
     from riverbed.streaming.asof import append_parquet, run_history_asof
     feed = stream_feed(spark, source_dir, ["pageviews", "users"], max_files_per_trigger,
                        file_name_glob)
-    q = run_history_asof(spark, feed, history_path, F.col("topic") == "users",
-                         enriched_pageviews_from, append_parquet(out_path), checkpoint)
+    q = run_history_asof(spark, feed, history_path, F.col("topic") == "users", text_of("key"),
+                         enriched_pageviews_from, append_parquet(out_path), checkpoint, **summing)
     q.awaitTermination()
     return q
 

@@ -205,7 +205,7 @@ def run_keyed_line_join(spark: SparkSession, source: str, out_path: str, checkpo
     from riverbed.sources.envelope import stream_feed
     from riverbed.streaming.asof import append_parquet, run_history_asof
     feed = stream_feed(spark, source, ["left", "right"], max_files_per_trigger)
-    q = run_history_asof(spark, feed, history_path, F.col("topic") == "right",
+    q = run_history_asof(spark, feed, history_path, F.col("topic") == "right", split_key_value(text_of("value"))[0],
                          keyed_line_join_from, append_parquet(out_path), checkpoint)
     q.awaitTermination()
     return q

@@ -32,12 +32,14 @@ def _feed(spark, data_dir, topics=None):
 
 
 def messages_from(feed: DataFrame, fields: str = MESSAGE_FIELDS,
-                  with_time: bool = False, text_checked: bool = False) -> DataFrame:
+                  with_time: bool = False, text_checked: bool = False, notices: bool = False) -> DataFrame:
     """Stream records decoded as messages (struct ``m`` of ``fields``), one row
     per record (all kept). Declare only the fields a query needs: they are the
     columns the dedup shuffle carries. With ``text_checked``, ``m`` is null where
-    the text is not a JSON string (the decoder reads a number as text, too)."""
+    the text is not a JSON string (the decoder reads a number as text, too). With
+    ``notices``, ``whole`` is any JSON object, with its notice fields."""
     extra = ["timestamp"] if with_time or feed.isStreaming else []
+    extra += [parse_once(decode_json("value", "limit string, delete string")).alias("whole")] if notices else []
     rows = feed.where(F.col("topic") == "stream").select(
         "topic", "partition", "offset", *extra,
         parse_once(F.when(json_type("value", "text") == "STRING", decode_json("value", fields))
@@ -64,17 +66,19 @@ def tweet_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("m.created_at").alias("created_at"))
 
 
+def skip_reason() -> F.Column:
+    """Why a record decoded with ``text_checked`` is skipped; null if it is kept.
+
+    A notice has a ``limit`` or ``delete`` object instead of a message."""
+    kept = F.col("whole").isNotNull() & F.coalesce(valid_message(), F.lit(False))
+    notice = F.col("whole.limit").isNotNull() | F.col("whole.delete").isNotNull()
+    return F.when(~kept, F.when(F.col("whole").isNull(), "malformed").when(notice, "notice").otherwise("missing field"))
+
+
 def tweet_skipped_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skipped stream records counted per kind: notice, malformed, missing field."""
-    feed = _feed(spark, data_dir, "stream")
-    text = F.col("value").cast("string")
-    keys = parse_once(F.json_object_keys(F.when(F.is_valid_utf8(text), text)))
-    rows = records_once(feed.select("topic", "partition", "offset", keys.alias("keys"),
-                                    parse_once(decode_json("value", VALID_FIELDS)).alias("m")))
-    kind = (F.when(F.col("keys").isNull(), "malformed")
-             .when(F.array_contains("keys", "limit") | F.array_contains("keys", "delete"), "notice")
-             .when(~valid_message(), "missing field"))
-    return rows.select(kind.alias("kind")).where(F.col("kind").isNotNull()).groupBy("kind").count()
+    rows = messages_from(_feed(spark, data_dir, "stream"), VALID_FIELDS, text_checked=True, notices=True)
+    return rows.select(skip_reason().alias("kind")).where(F.col("kind").isNotNull()).groupBy("kind").count()
 
 
 def tweet_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +89,8 @@ def tweet_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
                                          ["topic", "partition", "offset",
                                           text_of("value").alias("raw"),
                                           F.startswith(json_type("value", "user"), F.lit("OBJECT")).alias("holds_user")]))
-    holders = rows.where("holds_user")
+    # A value with anything after its object counts as malformed: no user is read from it.
+    holders = rows.where("holds_user and user is not null")
     return fan_out(holders, {"msgs": F.col("raw"), "users": F.col("user")},
                    keep=["partition", "offset"])
 
@@ -292,12 +297,10 @@ JOIN (SELECT json_extract_string(t, '$.id') AS pid, json_extract_string(t, '$.na
 TWEET_SKIPPED_COUNTS_SQL = f"""
 SELECT kind, CAST(count(*) AS BIGINT) AS count FROM (
   SELECT CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'malformed'
+              WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') AND json_type(j, '$.text') = 'VARCHAR'
+                   AND json_type(j, '$.user') = 'OBJECT' AND json_type(j, '$.user.id') IN ('BIGINT', 'UBIGINT') THEN NULL
               WHEN json_exists(j, '$.limit') OR json_exists(j, '$.delete') THEN 'notice'
-              WHEN NOT coalesce(json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
-                                AND json_type(j, '$.text') = 'VARCHAR'
-                                AND json_type(j, '$.user') = 'OBJECT'
-                                AND json_type(j, '$.user.id') IN ('BIGINT', 'UBIGINT'), false)
-                   THEN 'missing field' END AS kind
+              ELSE 'missing field' END AS kind
   FROM (SELECT CASE WHEN coalesce(json_valid(t), false) THEN t END AS j
         FROM ({_TWEET_SQL}) WHERE topic = 'stream'))
 WHERE kind IS NOT NULL GROUP BY kind"""

@@ -11,6 +11,7 @@ from ``--tables``. Checkpoints make a restart resume where the last run stopped.
 from __future__ import annotations
 
 import argparse
+import json
 import signal
 import threading
 
@@ -131,6 +132,21 @@ def start_current_warehouses(spark: SparkSession, feed_dir: str, checkpoint: str
                         trigger=trigger)]
 
 
+def start_account_sync(spark: SparkSession, driver: str, connect: dict, table: str, checkpoint: str, topic_dir: str,
+                       jdbc_url: str | None = None, trigger: str | None = "1 second") -> list[StreamingQuery]:
+    """Publish new rows of a database's accounts table to the folder ``topic_dir``,
+    keyed by id, and copy them to another database. A restart goes on after the last
+    row published."""
+    from riverbed.plans.accounts import ACCOUNT_SCHEMA, publish_new_accounts
+    from riverbed.sources.database_stream import new_rows_stream
+
+    def publish(records: DataFrame, batch_id: int) -> None:
+        records.write.mode("append").parquet(topic_dir)
+
+    rows = new_rows_stream(spark, driver, connect, table, ACCOUNT_SCHEMA)
+    return [publish_new_accounts(rows, checkpoint, publish, jdbc_url, trigger=trigger)]
+
+
 def start_word_count(spark: SparkSession, feed_dir: str, checkpoint: str,
                      trigger: str | None = "1 second") -> list[StreamingQuery]:
     """Running word counts printed in full after each batch."""
@@ -206,7 +222,13 @@ def main(argv: list[str] | None = None) -> None:
     c = sub.add_parser("current-warehouses")
     c.add_argument("--feed", required=True)
     c.add_argument("--jdbc-url", required=True)
-    for p in (v, h, w, b, d, n, o, c):
+    a = sub.add_parser("account-sync")
+    a.add_argument("--driver", required=True, help="a Python database driver, e.g. psycopg2")
+    a.add_argument("--connect", required=True, type=json.loads, help="arguments of its connect function, as JSON")
+    a.add_argument("--table", default="accounts")
+    a.add_argument("--topic-dir", required=True)
+    a.add_argument("--jdbc-url")
+    for p in (v, h, w, b, d, n, o, c, a):
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--seconds", type=float)
         p.add_argument("--trigger", default="1 second")
@@ -232,6 +254,8 @@ def main(argv: list[str] | None = None) -> None:
         queries = start_online_users(spark, args.feed, args.checkpoint, args.jdbc_url, trigger=args.trigger)
     elif args.app == "current-warehouses":
         queries = start_current_warehouses(spark, args.feed, args.checkpoint, args.jdbc_url, trigger=args.trigger)
+    elif args.app == "account-sync":
+        queries = start_account_sync(spark, args.driver, args.connect, args.table, args.checkpoint, args.topic_dir, args.jdbc_url, args.trigger)
     else:
         queries = start_word_count(spark, args.feed, args.checkpoint, trigger=args.trigger)
     wait_or_stop(queries, args.seconds)

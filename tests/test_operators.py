@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from riverbed.functions.payload import drop_malformed, encode_json
@@ -218,6 +219,37 @@ def test_drop_malformed_and_rekey(spark):
     assert keyed.first().key == "1" and keyed.rdd.getNumPartitions() == 2
 
 
+# Records made up for the test, most of them deliberately malformed.
+ODD_MESSAGES = [
+    '{"id": 1, "text": "hola", "user": {"id": 2}}', '{"id": 1, "text": "hola", "user": {"id": 2}} x', '{"user": {"id": 2}} x', '{"user": {"id": 2}}',
+    '{"id": 1, "text": 5, "user": {"id": 2}}', '{"limit": {"track": 3}}', '{"limit": {"track": 3}} x', "{'id': 1}", "[]", "", None, '{"user": "ana"}']
+
+
+def test_skipped_records_are_counted_in_the_same_pass(spark, tmp_path):
+    rows = spark.createDataFrame([(m,) for m in ODD_MESSAGES], "value string")
+    counted = Observation("skips")
+    kept = drop_malformed(rows, "id bigint, text string", ["id", "text"], counted=counted).count()
+    assert counted.get == {"kept": kept, "malformed": 7, "incomplete": 3} and kept + 10 == len(ODD_MESSAGES)
+    rows.write.parquet(f"{tmp_path}/in")
+    stream = drop_malformed(spark.readStream.schema("value string").parquet(f"{tmp_path}/in"), "id bigint, text string", ["id", "text"], counted="skips")
+    query = stream.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/ck").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.recentProgress[0]["observedMetrics"]["skips"].asDict() == counted.get
+
+
+def test_malformed_messages_are_not_published(spark, tmp_path):
+    from riverbed.plans import tweets
+    (spark.createDataFrame(list(enumerate(ODD_MESSAGES)), "offset bigint, value string")
+     .selectExpr("cast(null as binary) key", "cast(value as binary) value", "'stream' topic", "0 partition", "offset", "timestamp'2026-06-01' timestamp")
+     .write.parquet(f"{tmp_path}/tweet_feed.parquet"))
+    routes = {(r.offset, r.route): r.value for r in tweets.tweet_fan_out(spark, str(tmp_path)).collect()}
+    assert sorted(routes) == [(i, route) for i in (0, 3, 4) for route in ("msgs", "users")]
+    assert all(routes[i, "msgs"] == ODD_MESSAGES[i] for i in (0, 3, 4))
+    skipped = {r.kind: r["count"] for r in tweets.tweet_skipped_counts(spark, str(tmp_path)).collect()}
+    assert skipped == {"malformed": 7, "notice": 1, "missing field": 3}
+    assert tweets.tweet_drop_malformed(spark, str(tmp_path)).count() + sum(skipped.values()) == len(ODD_MESSAGES)
+
+
 def test_encode_json_omits_nulls(spark):
     df = spark.createDataFrame([(1, None)], "a int, b string")
     assert df.select(encode_json("a", "b").alias("j")).first().j == '{"a":1}'

@@ -182,6 +182,25 @@ def test_enriched_pageviews_restart_keeps_user_history(spark):
     assert known.exceptAll(batch.select("partition", "offset", "userid")).count() == 0
 
 
+def test_summed_up_history_changes_no_answer(spark):
+    """With a summary after every second batch, which keeps little but one record a
+    user, views are enriched as with all earlier changes, across a restart too."""
+    from riverbed.plans import site
+    found = {}
+    for name, summing in {"all": {"summed_batches": 1000}, "summed": {"summed_batches": 2, "recent_seconds": 60}}.items():
+        folder, files = split_table("site_feed", 6)
+        work = tempfile.mkdtemp(prefix="asof-")
+        for half in (files[:3], files[3:]):
+            publish(half, folder)
+            site.run_enriched_pageviews(spark, folder, f"{work}/out", f"{work}/ck", f"{work}/hist", max_files_per_trigger=1, **summing)
+        found[name] = spark.read.parquet(f"{work}/out")
+    assert same(found["all"], found["summed"])
+    assert found["all"].where("userid is not null").count() > 100
+    changes = spark.read.parquet(f"{work}/hist/changes").count()
+    last = spark.read.parquet(f"{work}/hist/summary/batch=5")
+    assert 0 < last.count() < changes / 2
+
+
 def test_vote_tally_app_starts_serves_and_stops(spark):
     from riverbed.streaming.apps import start_vote_tally, wait_or_stop
     folder, files = split_table("ballots", 2)
