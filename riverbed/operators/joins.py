@@ -27,25 +27,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def batch_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
-               how: str = "inner") -> DataFrame:
-    """Join on differently named keys, keeping the left key only."""
-    return left.join(right, left[left_on] == right[right_on], how).drop(right[right_on])
-
-
-def stream_static_join(stream: DataFrame, dim: DataFrame, on, how: str = "inner",
-                       dim_max_rows: int | None = None) -> DataFrame:
-    """Enrich events (batch or streaming) from a static table.
-
-    Unmatched events vanish in an inner join. With ``dim_max_rows`` the
-    dimension is broadcast after a size check, so the event side is never
-    shuffled for the join.
-    """
-    if dim_max_rows:
-        dim = bounded_broadcast(dim, dim_max_rows)
-    return stream.join(dim, on, how)
-
-
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   left_time: str, right_time: str, within: str,
                   watermark: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reshaping: projections, struct access, unpivot, expansion, routing, unions,
+"""Reshaping: struct access, unpivot, expansion, routing, unions,
 ordering, limits and fan-out."""
 
 from __future__ import annotations
@@ -7,23 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None,
-            rename: dict[str, str] | None = None) -> DataFrame:
-    """Select, drop and rename columns (names with spaces or dots allowed)."""
-    out = df.select(*[F.col(f"`{c}`") for c in keep]) if keep else df
-    if drop:
-        out = out.drop(*drop)
-    if rename:
-        out = out.withColumnsRenamed(rename)
-    return out
-
-
-def nested_field(df: DataFrame, path: str, alias: str) -> DataFrame:
-    """Add a column read from inside a struct (``address.city``); null when the
-    struct or the field is null."""
-    return df.withColumn(alias, F.col(path))
-
-
 def flatten_struct(df: DataFrame, col: str, prefix: str = "") -> DataFrame:
     """Lift the fields of struct ``col`` to top-level columns."""
     fields = df.schema[col].dataType.fieldNames()
@@ -105,11 +88,6 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> Dat
     return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def first_n(df: DataFrame, n: int) -> DataFrame:
-    """Stop after ``n`` rows; which rows is not specified."""
-    return df.limit(n)
-
-
 def first_records(df: DataFrame, n: int, keys: list[str]) -> DataFrame:
     """``n`` rows that differ in ``keys`` (all, if fewer), without reading the whole input.
 

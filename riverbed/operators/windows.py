@@ -2,8 +2,9 @@
 reports, window lookups and watermark-bounded revisions.
 
 Windows are half-open ``[start, end)`` and aligned to the Unix epoch; bounds are
-reported as epoch milliseconds. Spark copies a row into each window it falls in
-(size / slide copies), which is cheap for the small ratios used here.
+reported as epoch milliseconds. Overlapping windows are made of panes as long as the
+slide: rows are summed up once per pane, and the panes into windows, so no row is
+copied into each window it falls in.
 """
 
 from __future__ import annotations
@@ -14,24 +15,53 @@ from pyspark.sql import functions as F
 from riverbed.operators.aggregates import running_max_before
 
 
-def _window(ts: str, size: str, slide: str | None) -> Column:
-    return F.window(ts, size, slide) if slide else F.window(ts, size)
+SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400}
 
 
-def windowed(df: DataFrame, ts: str, size: str, keys: list[str], aggs: list[Column],
+def seconds_of(length: str) -> int:
+    """The seconds in a length of time such as ``10 seconds``."""
+    number, unit = length.split()
+    return int(number) * SECONDS[unit.removesuffix("s")]
+
+
+def panes(df: DataFrame, ts: str, slide: str, keys: list[str], sums: dict[str, Column], watermark: str | None = None) -> DataFrame:
+    """``sums``, aggregates that can be added up, per ``pane_start`` and ``keys``.
+
+    On a stream this is the whole state of overlapping windows: store it with
+    :func:`riverbed.streaming.run.append_changelog`, and readers make windows of it."""
+    if watermark and df.isStreaming:
+        df = df.withWatermark(ts, watermark)
+    return (df.groupBy(F.window(ts, slide).alias("_pane"), *keys).agg(*[c.alias(name) for name, c in sums.items()])
+              .withColumn("pane_start", F.col("_pane.start")).drop("_pane"))
+
+
+def windows_of_panes(pane_sums: DataFrame, size: str, slide: str, keys: list[str], sums: list[str]) -> DataFrame:
+    """Overlapping windows from what :func:`panes` returns. ``size`` is a multiple of ``slide``."""
+    if seconds_of(size) % seconds_of(slide):
+        raise ValueError("a window must hold whole panes")
+    return _with_bounds(pane_sums.groupBy(F.window("pane_start", size, slide).alias("_w"), *keys).agg(*[F.sum(name).alias(name) for name in sums]))
+
+
+def _with_bounds(grouped: DataFrame) -> DataFrame:
+    return (grouped.withColumn("window_start", F.unix_millis(F.col("_w.start")))
+                   .withColumn("window_end", F.unix_millis(F.col("_w.end")))
+                   .drop("_w"))
+
+
+def windowed(df: DataFrame, ts: str, size: str, keys: list[str], sums: dict[str, Column],
              slide: str | None = None, watermark: str | None = None) -> DataFrame:
-    """Group by an event-time window and ``keys``; bounds in epoch ms.
+    """``sums``, aggregates that can be added up, per event-time window and ``keys``; bounds in epoch ms.
 
     ``watermark`` bounds streaming state (rows later than it are dropped);
-    batch runs ignore it.
+    batch runs ignore it. A stream can't add up panes in complete or update mode, so
+    there rows are copied into their windows; :func:`panes` avoids that.
     """
+    if slide and not df.isStreaming and seconds_of(size) % seconds_of(slide) == 0:
+        return windows_of_panes(panes(df, ts, slide, keys, sums), size, slide, keys, list(sums))
     if watermark and df.isStreaming:
         df = df.withWatermark(ts, watermark)
-    return (df.groupBy(_window(ts, size, slide).alias("_w"), *keys)
-              .agg(*aggs)
-              .withColumn("window_start", F.unix_millis(F.col("_w.start")))
-              .withColumn("window_end", F.unix_millis(F.col("_w.end")))
-              .drop("_w"))
+    window = F.window(ts, size, slide) if slide else F.window(ts, size)
+    return _with_bounds(df.groupBy(window.alias("_w"), *keys).agg(*[c.alias(name) for name, c in sums.items()]))
 
 
 def window_count(df: DataFrame, ts: str, size: str, keys: list[str], name: str = "count",
@@ -39,7 +69,7 @@ def window_count(df: DataFrame, ts: str, size: str, keys: list[str], name: str =
                  watermark: str | None = None) -> DataFrame:
     """Rows per window and key; optionally only groups with more than
     ``more_than`` rows (a HAVING)."""
-    out = windowed(df, ts, size, keys, [F.count(F.lit(1)).alias(name)], slide, watermark)
+    out = windowed(df, ts, size, keys, {name: F.count(F.lit(1))}, slide, watermark)
     if more_than is not None:
         out = out.where(F.col(name) > F.lit(more_than))
     return out
@@ -51,7 +81,7 @@ def window_average(df: DataFrame, ts: str, size: str, key: str, value: str,
     """Mean and non-null count of ``value`` per window and key (tumbling when
     ``slide`` is None, hopping otherwise). The mean is null when the count is 0."""
     out = windowed(df, ts, size, [key],
-                   [F.sum(value).alias("_sum"), F.count(value).alias(count_name)],
+                   {"_sum": F.sum(value), count_name: F.count(value)},
                    slide, watermark)
     return out.select(key, "window_start", "window_end",
                       F.try_divide(F.col("_sum"), F.col(count_name)).alias(avg_name), count_name)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riverbed.functions.time import time_bucket
 from riverbed.operators.ml import linear_prediction
 from riverbed.plans.houses import FEATURES, house_sales_archive, saved_price_model
 from riverbed.session import work_path
@@ -105,7 +106,12 @@ def daily_backtest(sales: DataFrame) -> DataFrame:
     return measured.select("day", "train_rows", "test_rows", r2.alias("r2"), "mean_abs_error")
 
 
+def day_of(ts: str) -> F.Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(time_bucket(ts, 86_400).cast("int"))
+
+
 def house_price_daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of a price model retrained each day, on the sales of that day."""
     archive = house_sales_archive(spark, data_dir)
-    return daily_backtest(archive.withColumn("day", F.to_date("sale_hour")))
+    return daily_backtest(archive.withColumn("day", day_of("sale_hour")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riverbed.plans import house_scoring, houses
 from tests.conftest import scale_dir
@@ -46,3 +47,13 @@ def test_backtest_without_earlier_sales(spark):
     sales = spark.range(3).selectExpr(f"{day} day", *[f"id {c}" for c in houses.FEATURES], "5.0 price")
     (row,) = house_scoring.daily_backtest(sales).collect()
     assert (row.train_rows, row.test_rows, row.r2, row.mean_abs_error) == (0, 3, None, None)
+
+
+def test_days_do_not_depend_on_the_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        days = spark.range(1).select(F.timestamp_micros(F.lit(1_780_272_000_000_000)).alias("t")).select(house_scoring.day_of("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert str(days[0]) == "2026-06-01"

@@ -505,6 +505,21 @@ def test_sliding_windows_stream_equals_batch(spark):
     assert same(spark.table("sliding_words"), text.word_count_sliding(spark, scale_dir()))
 
 
+def test_windows_from_a_stream_of_panes_equal_batch(spark):
+    from riverbed.operators.windows import panes, windows_of_panes
+    from riverbed.plans import tweets
+    from riverbed.streaming.run import append_changelog, read_changelog
+    folder, files = split_table("tweet_feed", 3)
+    publish(files, folder)
+    messages = tweets.messages_from(stream_feed(spark, folder, "stream", 1), "user struct<id: bigint>", with_time=True)
+    counted = panes(messages.select("timestamp", F.col("m.user.id").alias("user_id")), "timestamp", "2 seconds", ["user_id"], {"count": F.count("*")})
+    log = tempfile.mkdtemp(prefix="panes-") + "/log"
+    append_changelog(counted, log, tempfile.mkdtemp(prefix="ck-")).awaitTermination()
+    windows = windows_of_panes(read_changelog(spark, log, ["pane_start", "user_id"]), "10 seconds", "2 seconds", ["user_id"], ["count"])
+    batch = tweets.tweet_activity_sliding(spark, scale_dir())
+    assert same(windows.select(*batch.columns), batch)
+
+
 def test_line_queries_stream_equal_batch(spark):
     from riverbed.functions.text import (after_prefix, code_points, digits_only,
                                          starts_with_prefix, words_per_message)
