@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverbed.llm.heavy_keys import join_totals
 from riverbed.session import work_path
 
 
@@ -25,19 +26,22 @@ def _lines(text: Column) -> Column:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 8) -> DataFrame:
-    """``line, first_id`` of lines found on at least ``min_sites`` sites.
+    """``line, first_id, rows`` of lines found on at least ``min_sites`` sites, as a stored table.
 
     ``lines`` has ``line`` (a hash), ``site`` and ``doc_id``; ``first_id`` is the
-    smallest ``doc_id`` with the line. Null sites don't count.
+    smallest ``doc_id`` with the line, ``rows`` how many there are. Null sites don't count.
     """
+    path = work_path(lines.sparkSession, "line-spread")
     error = 3 * 1.04 / math.sqrt(1 << sketch_bits)
-    spread = (lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(sketch_bits)).alias("sites"), F.min("doc_id").alias("first_id"))
+    spread = (lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(sketch_bits)).alias("sites"), F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
               .withColumn("estimate", F.hll_sketch_estimate("sites")).where(F.col("estimate") >= math.floor(min_sites * (1 - error)))
-              .select("line", "first_id", (F.col("estimate") > math.ceil(min_sites * (1 + error))).alias("clear")))
-    near = spread.where("not clear")
-    counted = (lines.join(near.select("line", "first_id"), "line").groupBy("line", "first_id")
+              .select("line", "first_id", "rows", (F.col("estimate") > math.ceil(min_sites * (1 + error))).alias("clear")))
+    spread.write.parquet(f"{path}/estimated")
+    spread = lines.sparkSession.read.parquet(f"{path}/estimated")
+    counted = (join_totals(lines, spread.where("not clear"), ["line"], "rows").groupBy("line", "first_id", "rows")
                .agg(F.count_distinct("site").alias("exact")).where(F.col("exact") >= min_sites))
-    return spread.where("clear").select("line", "first_id").unionAll(counted.select("line", "first_id"))
+    spread.where("clear").drop("clear").unionAll(counted.drop("exact")).write.parquet(f"{path}/counted")
+    return lines.sparkSession.read.parquet(f"{path}/counted")
 
 
 def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 4, removed: str | None = None) -> DataFrame:
@@ -56,7 +60,7 @@ def without_boilerplate(docs: DataFrame, site: str = "source", min_sites: int =
     docs.select("doc_id", F.col(site).cast("string").alias("site"), F.explode(F.array_distinct(hashes)).alias("line")).write.parquet(path)
     lines = spark.read.parquet(path)
     spread = widespread_lines(lines, min_sites)
-    drop = (lines.join(spread, "line").where(F.col("doc_id") != F.col("first_id"))
+    drop = (join_totals(lines, spread, ["line"], "rows").where(F.col("doc_id") != F.col("first_id"))
             .groupBy("doc_id").agg(F.collect_set("line").alias("drop")))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     kept = F.filter(_lines(F.col("row.text")), lambda line: ~F.coalesce(F.array_contains("drop", line_hash(line)), F.lit(False)))

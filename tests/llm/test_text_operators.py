@@ -205,17 +205,60 @@ def test_article_text_without_the_rest(spark):
     assert [found[i] for i in (2, 3, 4, 5)] == [""] * 4
 
 
+LONG = "This is a long paragraph that goes on for quite a while, and then for a bit more than that, as its author has much to say."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<article><p>{LONG}</p></article><aside><p>{LONG}</p></aside><footer><p>{LONG}</p></footer>", LONG),
+    (f"<body><article><p>{LONG}</p></article><div class='comments'><div class='comment'><p>{LONG}</p></div></div></body>", LONG),
+    (f"<article><h1>News</h1><p>{LONG}</p><ul><li>one</li><li>two words</li><li>now three words</li></ul></article>", f"News {LONG} one two words now three words"),
+    ("<p>Closed today.</p>", "Closed today."), ("<html><body><p>Closed today.</p></body></html>", "Closed today."),
+    (f"<body><main><p>{LONG}</p><section class='comments'><p>{LONG}</p></section></main></body>", LONG)])
+def test_blocks_are_judged_by_their_section(page, text):
+    assert html_text.train().extract(page) == text
+
+
+def test_unseen_layouts(spark):
+    """Layouts made up for the test, with names and nesting that the example pages lack, by words kept and lost."""
+    pick, right, kept, wanted = random.Random(8), 0, 0, 0
+    frames = ["<body><div id='masthead'><a>{o}</a></div><div id='primary'><div class='post-content'><h1>{m}</h1><p>{m}</p><ol><li>{m}</li></ol></div></div><div id='comments'><ol><li><p>{o}</p></li></ol></div></body>",
+              "<body><nav><a>{o}</a></nav><main><article class='hentry'><header><h1>{m}</h1></header><p>{m}</p><p>{m}</p></article><aside class='more'><h3>{o}</h3><p>{o}</p></aside></main><footer><div><p>{o}</p></div></footer></body>",
+              "<body><div class='site-header'><p>{o}</p></div><div class='article-text'><p>{m}</p><blockquote>{m}</blockquote><p>{m}</p></div><div class='social share-links'><span>{o}</span></div><div class='related-posts'><ul><li><a>{o}</a></li></ul></div></body>",
+              "<body><h1>{m}</h1><p>{m}</p><p>{m}</p><section class='newsletter-signup'><p>{o}</p></section><footer>{o}</footer></body>"]
+    for i in range(200):
+        number = iter(range(1000))
+        page = re.sub(r"{(.)}", lambda m: " ".join(f"{m[1]}{next(number)}" for _ in range(pick.choice((2, 8, 40)))), frames[i % 4])
+        got, want = Counter(html_text.train().extract(page).split()), Counter(re.findall(r"m\d+", page))
+        right, kept, wanted = right + (got & want).total(), kept + got.total(), wanted + want.total()
+    assert right / kept >= 0.9 and right / wanted >= 0.9, (right / kept, right / wanted)
+
+
+@pytest.mark.parametrize("piece", ["<p class='open>", "<div ", "<!x", "<p class='a<"])
+def test_broken_markup_takes_time_in_proportion(piece):
+    import time
+    took = []
+    for size in (100_000, 800_000):
+        start = time.perf_counter()
+        html_text.train().extract(piece * (size // len(piece)))
+        took.append(time.perf_counter() - start)
+    assert took[1] < 20 * took[0] + 0.2
+
+
+def test_odd_pages(spark):
+    pages = spark.createDataFrame([(1, "<p>Hi there.</p>", "old")] * 2, "page_id int, html string, text string")
+    assert [tuple(r) for r in html_text.with_article_text(pages).collect()] == [(1, "Hi there.")] * 2
+    assert html_text.with_article_text(pages.limit(0)).count() == 0
+
+
 def test_page_probabilities_match_enumeration():
     from itertools import product
     page = html_text.parse("<div class=ad><p>some text here</p></div><article><p>more text</p></article>")
     model = html_text.train()
     n, total = len(page.parent), 0.0
     want = np.zeros(n)
-    for labels in product((0, 1), repeat=n):
-        weight = model.root if labels[0] else 1 - model.root
-        for i, label in enumerate(labels):
-            weight *= np.exp(sum(model.seen.get(s, 0) for s in html_text.signs(page, i))) if label else 1
-            weight *= model.follows[labels[page.parent[i]]][label] if i else 1
+    for labels in product((0, 1), repeat=n - 1):
+        labels = (0, *labels)  # the page itself is not article text
+        weight = np.exp(sum(model.leaning(page, i)[labels[page.parent[i]]] for i in range(1, n) if labels[i]))
         total += weight
         want += weight * np.array(labels)
     assert model.marginals(page) == pytest.approx(want / total)
@@ -247,3 +290,17 @@ def test_toxic_words_are_learned_where_most_texts_are_toxic(spark, calm_every):
     model = toxicity.train(known.where("doc_id < 400"), trees=5)
     assert {*rude} <= {*model.lexicon} and "mildword" not in model.lexicon
     assert all((r.score > 0.5) == bool(r.label) for r in model.score(known.where("doc_id >= 400")).collect())
+
+
+def test_line_spread_equals_exact_counts_on_few_and_many_sites(spark):
+    """Made-up lines on one to 200 sites, some on exactly the threshold, against sets of sites."""
+    pick = random.Random(6)
+    on = {f"line {i}": pick.sample(range(200), n) for i, n in enumerate([1, 2, 3, 4, 5, 6, 8, 20, 199, 200] * 4)}
+    docs = [(s, "\n".join([f"own {s}", *(line for line, sites in on.items() if s in sites), "", "own too"]), f"site {s % 190}") for s in range(200)]
+    table = spark.createDataFrame(docs, "doc_id bigint, text string, source string").repartition(4)
+    got = {r.doc_id: (r.text, r.n) for r in lines.without_boilerplate(table, removed="n").collect()}
+    on |= {"own too": list(range(200))}
+    wide = {line: min(sites) for line, sites in on.items() if len({s % 190 for s in sites}) >= 4}
+    for doc, text, _ in docs:
+        kept = [line for line in text.split("\n") if wide.get(line, doc) == doc]
+        assert got[doc] == ("\n".join(kept), len(text.split("\n")) - len(kept))
