@@ -169,3 +169,39 @@ def test_history_folders_feed_the_trainer(spark):
     assert history.exceptAll(batch).count() == 0 and batch.exceptAll(history).count() == 0
     model, rows = houses.fit_price_model(history, base + "/model")
     assert len(model.stages[-1].coefficients) == len(houses.FEATURES)
+
+
+def test_readers_switch_to_a_recount_once_it_is_complete(spark, tmp_path):
+    """Between two files of the recount, readers of the served view still see the old count."""
+    import time
+
+    from riverbed.streaming.run import reprocess
+    for i in range(3):
+        spark.range(i * 10, i * 10 + 10).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    spark.createDataFrame([(-1,)], "n bigint").createOrReplaceTempView("served_count")
+    seen = []
+
+    def slow(df):
+        watch = F.udf(lambda i: (time.sleep(0.05), i)[1], "bigint")
+        return df.select(watch("id").alias("id")).agg(F.count("*").alias("n"))
+
+    source = lambda: spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    query = reprocess(spark, source, slow, "recount", f"{tmp_path}/ck", serve_as="served_count")
+    while query.isActive:
+        seen.append(spark.table("served_count").first().n)
+    for _ in range(100):
+        seen.append(spark.table("served_count").first().n)
+        if seen[-1] == 30:
+            break
+        time.sleep(0.1)
+    assert set(seen) == {-1, 30}
+
+
+def test_groups_are_read_from_the_state_of_a_query(spark, tmp_path):
+    from riverbed.streaming.run import run_stream, running_groups
+    spark.range(1000).selectExpr("id % 7 AS k", "id AS v").write.parquet(f"{tmp_path}/in")
+    counted = spark.readStream.schema("k bigint, v bigint").parquet(f"{tmp_path}/in").groupBy("k").agg(F.count("*").alias("n"), F.sum("v").alias("total"))
+    run_stream(counted, "noop", "update", f"{tmp_path}/ck").awaitTermination()
+    found = running_groups(spark, f"{tmp_path}/ck", {"k": "key.k", "n": "value.count", "total": "value.sum"})
+    want = spark.read.parquet(f"{tmp_path}/in").groupBy("k").agg(F.count("*").alias("n"), F.sum("v").alias("total"))
+    assert found.exceptAll(want).count() == 0 and found.count() == 7
