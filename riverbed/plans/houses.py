@@ -19,8 +19,9 @@ from riverbed.operators.ml import (hash_percent, linear_prediction, load_model,
                                    save_model, split_dataset, train_regression)
 from riverbed.operators.windows import (closed_windows, late_tolerant_records, window_average,
                                         window_lookup)
-from riverbed.session import checkpoint_root, path_exists
+from riverbed.session import checkpoint_root, path_exists, work_path
 from riverbed.sources.envelope import read_feed, read_table, records_once
+from riverbed.sources.merged_archive import live_files, merge_closed_hours, read_archive
 
 PRICE_FIELDS = "price double, yr_built bigint"
 SALE_FIELDS = ("id bigint, price double, bedrooms int, bathrooms double, sqft_living int, "
@@ -164,6 +165,19 @@ def house_sales_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return seed.unionByName(sales_records_from(_sales(spark, data_dir)))
 
 
+def house_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and data files of every closed hour, after the small files of the hourly archive were merged."""
+    path = work_path(spark, "sales-archive")
+    feed = read_table(spark, data_dir, "house_sales")
+    sales_records_from(_sales(spark, data_dir)).write.partitionBy("sale_hour").parquet(path)
+    latest = F.timestamp_micros(F.lit(feed.agg(F.unix_micros(F.max("timestamp"))).first()[0]))
+    merge_closed_hours(spark, path, latest)
+    files = live_files(spark, path).groupBy("hour").agg(F.count("*").alias("files"))
+    sales = read_archive(spark, path).groupBy("sale_hour").agg(F.count("*").alias("sales"))
+    return (sales.join(files, F.col("hour") == F.col("sale_hour")).where(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= latest)
+            .select("sale_hour", "sales", "files"))
+
+
 def house_dataset_split(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Labelled listings split 40/50/10 into history, stream and unlabelled,
     and history 70/30 into train and test, by hashes of (id, seed)."""
@@ -357,3 +371,7 @@ SELECT * FROM (
          {_sale_field('view', 'INTEGER')}, {_sale_field('yr_built', 'INTEGER')}
   FROM ({_SALES_SQL}))
 WHERE id IS NOT NULL AND price IS NOT NULL"""
+
+HOUSE_ARCHIVE_COMPACTION_SQL = f"""
+SELECT sale_hour, count(*) AS sales, CAST(1 AS BIGINT) AS files FROM ({HOUSE_SALES_ARCHIVE_SQL})
+WHERE sale_hour + INTERVAL 1 HOUR <= (SELECT max("timestamp") FROM house_sales) GROUP BY sale_hour"""

@@ -182,8 +182,8 @@ def test_readers_switch_to_a_recount_once_it_is_complete(spark, tmp_path):
     seen = []
 
     def slow(df):
-        watch = F.udf(lambda i: (time.sleep(0.05), i)[1], "bigint")
-        return df.select(watch("id").alias("id")).agg(F.count("*").alias("n"))
+        waiting = F.udf(lambda i: (time.sleep(0.05), i)[1], "bigint")
+        return df.select(waiting("id").alias("id")).agg(F.count("id").alias("n"))
 
     source = lambda: spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
     query = reprocess(spark, source, slow, "recount", f"{tmp_path}/ck", serve_as="served_count")
