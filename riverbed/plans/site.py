@@ -261,6 +261,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY "timestamp" DESC, "of
       FROM ({_SITE_SQL}) WHERE topic = 'users' AND k IS NOT NULL)
 WHERE rn = 1 AND value IS NOT NULL"""
 
+SITE_USERS_CHANGES_SQL = f"""
+SELECT k AS user_key, {_jint('$.registertime')} AS registertime, {_jstr('$.gender')} AS gender, {_jstr('$.regionid')} AS regionid,
+       {_jstr('$.userid')} AS userid, "timestamp" AS ts, "offset" AS o, "partition" AS p, value IS NULL AS deletes
+FROM ({_SITE_SQL}) WHERE topic = 'users' AND k IS NOT NULL"""
+
 _ENRICHED_VIEWS_SQL = f"""
     WITH rows AS (
       SELECT "partition", "offset", userid AS k, pageid, event_time AS ts, 1 AS side,

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from riverbed.plans import election_audit, game, sensors, site, tweets, votes
+from riverbed.plans import election_audit, feeds, game, sensors, site, site_visits, tweets, votes
 from tests.conftest import assert_same_rows, scale_dir
 
 CASES = [
@@ -18,6 +18,9 @@ CASES = [
     (sensors, "sensor_board_current", sensors.SENSOR_BOARD_CURRENT_SQL),
     (tweets, "hashtag_trends_hourly", tweets.HASHTAG_TRENDS_HOURLY_SQL),
     (game, "game_user_sessions", game.GAME_USER_SESSIONS_SQL),
+    (site_visits, "pageview_sessions", site_visits.PAGEVIEW_SESSIONS_SQL),
+    (site_visits, "site_user_history", site_visits.SITE_USER_HISTORY_SQL),
+    (feeds, "feed_lateness_report", feeds.FEED_LATENESS_REPORT_SQL),
 ]
 
 
@@ -47,3 +50,19 @@ def test_reasons_of_uncounted_ballots(spark):
 @pytest.mark.parametrize("party,column", [("UNIÓN RURAL", "union_rural"), ("P.L.", "p_l"), ("¡!", None), (None, None)])
 def test_party_column(party, column):
     assert election_audit.party_column(party) == column
+
+
+def test_visits_split_after_more_than_half_an_hour(spark):
+    # Views made up for this test: minutes after midnight, user and page.
+    views = [(0, "a", "p1"), (30, "a", "p2"), (61, "a", ""), (61, "b", "p1"), (60 * 5, "a", "p1"), (60 * 5 + 29, "a", "p1"), (62, "", "p1")]
+    feed = spark.createDataFrame([(i, m, f"1,{u},{p}") for i, (m, u, p) in enumerate(views)], "offset bigint, m int, v string").selectExpr(
+        "'pageviews' topic", "0 partition", "offset", "timestamp_seconds(m * 60) timestamp", "cast(v as binary) value", "cast(null as binary) key")
+    found = site_visits.sessions_of_buckets(site_visits.view_buckets(feed)).withColumn("from", F.unix_seconds("session_start") / 60)
+    assert sorted((r.userid, r["from"], r.views, r.pages, r.entry_page, r.exit_page) for r in found.collect()) == [
+        ("a", 0, 2, 2, "p1", "p2"), ("a", 61, 1, 0, None, None), ("a", 300, 2, 1, "p1", "p1"), ("b", 61, 1, 1, "p1", "p1")]
+
+
+def test_user_history_agrees_with_the_current_table(spark):
+    history = site_visits.site_user_history(spark, scale_dir()).where("valid_to is null")
+    current = site.site_users_current(spark, scale_dir()).select("user_key", "registertime", "gender", "regionid", "userid", F.col("since").alias("valid_from"))
+    assert history.select(*current.columns).exceptAll(current).count() == 0 == current.exceptAll(history.select(*current.columns)).count()

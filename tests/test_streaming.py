@@ -520,6 +520,17 @@ def test_windows_from_a_stream_of_panes_equal_batch(spark):
     assert same(windows.select(*batch.columns), batch)
 
 
+def test_visits_from_a_stream_equal_batch(spark):
+    from riverbed.plans import site_visits
+    from riverbed.streaming.run import append_changelog, read_changelog
+    folder, files = split_table("site_feed", 3)
+    publish(files, folder)
+    log = tempfile.mkdtemp(prefix="visits-") + "/log"
+    append_changelog(site_visits.view_buckets(stream_feed(spark, folder, "pageviews", 1)), log, tempfile.mkdtemp(prefix="ck-")).awaitTermination()
+    visits = site_visits.sessions_of_buckets(read_changelog(spark, log, ["userid", "bucket"]))
+    assert same(visits, site_visits.pageview_sessions(spark, scale_dir()))
+
+
 def test_line_queries_stream_equal_batch(spark):
     from riverbed.functions.text import (after_prefix, code_points, digits_only,
                                          starts_with_prefix, words_per_message)
