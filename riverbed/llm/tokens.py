@@ -105,9 +105,9 @@ class TokenEncoder:
 
     def _encode_by_word(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # The tokenizer lower-cases, and separates a letter or number from the marks
-        # after it, so doing both first changes no id and leaves fewer words. Other
-        # letters stay, as some change in lower case with what follows them.
-        text = pc.replace_substring_regex(pc.ascii_lower(text), r"([a-z0-9])([.,;:!?|)]+)(\s|$)", r"\1 \2\3")
+        # after it, so doing both first changes no id and leaves fewer words. Letters
+        # beyond Latin-1 stay, as some change in lower case with what follows them.
+        text = pc.replace_substring_regex(pc.ascii_lower(text), r"([a-z0-9À-ÖØ-öø-ÿ])([.,;:!?|)]+)(\s|$)", r"\1 \2\3")
         words = pc.ascii_split_whitespace(text)
         coded = words.values.slice(words.offsets[0].as_py()).dictionary_encode()
         coded_ids = self._word_ids(coded.dictionary.to_pylist())
