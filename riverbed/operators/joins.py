@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.functions.geo import haversine_km, latitude_band_deg
+from riverbed.streaming.counted_pairs import counted_pairs
 
 
 # Copies that one step of a repetition produces from one row.
@@ -58,13 +59,20 @@ def bag_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     so a key with n rows on each side never makes one task hold n x n pairs
     before output (adaptive execution also splits a skewed left partition).
 
-    Stream: a plain stream-stream inner join; its state keeps all history.
+    Two streams: equal records are counted in the state of their key, see
+    :mod:`riverbed.streaming.counted_pairs`. One stream: a plain join.
     """
+    if left.isStreaming and right.isStreaming:
+        return _repeated(counted_pairs(left, right.select(*right_cols), left_key, right_key))
     if left.isStreaming or right.isStreaming:
         return left.join(right, left[left_key] == right[right_key], "inner")
     variants = (right.where(F.col(right_key).isNotNull())
                      .groupBy(*right_cols).agg(F.count(F.lit(1)).alias("_copies")))
-    joined = left.join(variants, left[left_key] == variants[right_key], "inner")
+    return _repeated(left.join(variants, left[left_key] == variants[right_key], "inner"))
+
+
+def _repeated(joined: DataFrame) -> DataFrame:
+    """Each row as often as its ``_copies`` say."""
     # Repeated in two steps, so that no row holds an array as long as its count.
     blocks = F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / REPEAT_BLOCK).cast("bigint"))
     here = F.least(F.lit(REPEAT_BLOCK), F.col("_copies") - F.col("_block") * REPEAT_BLOCK).cast("int")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.functions.payload import decode_delimited, parse_once, with_json_fields
 from riverbed.operators.asof import BUSY_ROWS, asof_join
@@ -79,14 +80,18 @@ def pageview_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         *ENRICHED_COLUMNS)
 
 
-def site_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current users table; a null value deletes the user."""
-    changes = site_user_changes_from(_feed(spark, data_dir, "users"))
-    table = latest_by_key(changes, "user_key", ["timestamp", "offset", "partition"],
+def site_users_from(feed: DataFrame, keep_deleted: bool = False) -> DataFrame:
+    """The current users table; a null value deletes the user. With ``keep_deleted``,
+    deleted users stay, flagged, so that readers of a stream can remove them."""
+    table = latest_by_key(site_user_changes_from(feed), "user_key", ["timestamp", "offset", "partition"],
                           ["registertime", "gender", "regionid", "userid", "timestamp"],
-                          deleted="_tomb")
-    return table.select("user_key", "registertime", "gender", "regionid", "userid",
-                        F.col("timestamp").alias("since"))
+                          deleted="_tomb", keep_deleted=keep_deleted)
+    return table.withColumnRenamed("timestamp", "since")
+
+
+def site_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users of the site as their latest records show them."""
+    return site_users_from(_feed(spark, data_dir, "users"))
 
 
 def female_views(enriched: DataFrame) -> DataFrame:
@@ -135,19 +140,25 @@ def _json_events(feed: DataFrame, topic: str, fields: str) -> DataFrame:
     return records_once(rows)
 
 
-def order_shipment_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new order paired with its shipments recorded within an hour of it."""
-    feed = _feed(spark, data_dir, ["new_orders", "shipments"])
+def shipped_orders_from(feed: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Each new order paired with its shipments recorded within an hour of it.
+
+    A stream needs ``lateness``: how late a record may arrive."""
     orders = _json_events(feed, "new_orders", NEW_ORDER_FIELDS).select(
         "order_id", "total_amount", "customer_name", F.col("timestamp").alias("order_time"))
     ships = _json_events(feed, "shipments", SHIPMENT_FIELDS).select(
         F.col("order_id").alias("ship_order_id"), "shipment_id", "warehouse",
         F.col("timestamp").alias("ship_time"))
     pairs = interval_join(orders, ships, "order_id", "ship_order_id", "order_time", "ship_time",
-                          "1 hour")
+                          "1 hour", lateness)
     return pairs.select("order_id", "total_amount", "customer_name", "shipment_id", "warehouse")
 
 
+def order_shipment_within_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New orders beside the shipments that followed or preceded them by an hour at most."""
+    return shipped_orders_from(_feed(spark, data_dir, ["new_orders", "shipments"]))
+
+
 def _current(feed: DataFrame, topic: str, fields: str, payload: list[str]) -> DataFrame:
     rows = with_json_fields(feed.where(F.col("topic") == topic), fields,
                             [text_of("key").alias("_key"), "timestamp", "offset", "partition",
@@ -367,9 +378,10 @@ SELECT {_jint('$.orderid')} AS orderid, {_jstr('$.address.city')} AS city,
 FROM ({_SITE_SQL}) WHERE topic = 'orders_local'"""
 
 
-def run_enriched_pageviews(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
-                           history_path: str, file_name_glob: str | None = None,
-                           max_files_per_trigger: int | None = None, **summing: int):
+def start_enriched_pageviews(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
+                             history_path: str, file_name_glob: str | None = None,
+                             max_files_per_trigger: int | None = None,
+                             trigger: str | None = "available_now", **summing: int) -> StreamingQuery:
     """Stream page views from envelope files into a derived parquet table of
     enriched views (users changelog kept in ``history_path`` across restarts;
     ``summing`` says how often it is summed up)."""
@@ -377,10 +389,15 @@ def run_enriched_pageviews(spark: SparkSession, source_dir: str, out_path: str,
     from riverbed.streaming.asof import append_parquet, run_history_asof
     feed = stream_feed(spark, source_dir, ["pageviews", "users"], max_files_per_trigger,
                        file_name_glob)
-    q = run_history_asof(spark, feed, history_path, F.col("topic") == "users", text_of("key"),
-                         enriched_pageviews_from, append_parquet(out_path), checkpoint, **summing)
-    q.awaitTermination()
-    return q
+    return run_history_asof(spark, feed, history_path, F.col("topic") == "users", text_of("key"),
+                            enriched_pageviews_from, append_parquet(out_path), checkpoint, trigger, **summing)
+
+
+def run_enriched_pageviews(*args, **options) -> StreamingQuery:
+    """Enriches all page views there are, then stops; takes what :func:`start_enriched_pageviews` takes."""
+    query = start_enriched_pageviews(*args, **options)
+    query.awaitTermination()
+    return query
 
 
 def warehouse_join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from riverbed.functions.text import ascii_only, has_hashtag
 from riverbed.functions.time import parse_event_time, truncate_seconds
 from riverbed.operators.joins import bag_join
 from riverbed.operators.reshape import fan_out
-from riverbed.operators.windows import window_count
+from riverbed.operators.windows import panes, window_count, windows_of_panes
 from riverbed.sources.envelope import read_feed, records_once, text_of
 
 MESSAGE_FIELDS = ("created_at string, id bigint, text string, "
@@ -106,12 +106,12 @@ def fan_out_topic_records(routes: DataFrame, topics: dict[str, str] | None = Non
     return routes.select(topic.alias("topic"), F.col("value"))
 
 
-def tweet_author_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_pairs_from(feed: DataFrame) -> DataFrame:
     """Messages joined to every author record published with them (bag
     semantics: n messages by one author give n x n rows)."""
     fields = ("id bigint, text string, "
               "user struct<id: bigint, screen_name: string, location: string, name: string>")
-    m = messages_from(_feed(spark, data_dir, "stream"), fields).where(F.col("m.user").isNotNull())
+    m = messages_from(feed, fields).where(F.col("m.user").isNotNull())
     messages = m.select(F.col("m.id").alias("message_id"), F.col("m.text").alias("text"),
                         F.col("m.user.id").alias("_msg_user"))
     authors = m.select(F.col("m.user.id").alias("user_id"),
@@ -123,6 +123,24 @@ def tweet_author_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("message_id", "text", "user_id", "screen_name", "location", "name")
 
 
+def tweet_author_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message beside every author record of its author."""
+    return author_pairs_from(_feed(spark, data_dir, "stream"))
+
+
+def activity_panes(feed: DataFrame) -> DataFrame:
+    """Messages per author and two seconds, of which :func:`activity_of_panes` makes windows."""
+    messages = messages_from(feed, "user struct<id: bigint>", with_time=True)
+    return panes(messages.select("timestamp", F.col("m.user.id").alias("user_id")), "timestamp", "2 seconds", ["user_id"],
+                 {"count": F.count(F.lit(1))})
+
+
+def activity_of_panes(counted: DataFrame) -> DataFrame:
+    """Messages per author in 10-second windows sliding every 2 seconds, from stored panes."""
+    windows = windows_of_panes(counted, "10 seconds", "2 seconds", ["user_id"], ["count"])
+    return windows.select("window_start", "window_end", "user_id", "count")
+
+
 def activity_from(messages: DataFrame, watermark: str | None = "1 minute") -> DataFrame:
     """Messages per author in 10-second windows sliding every 2 seconds."""
     rows = messages.select("timestamp", F.col("m.user.id").alias("user_id"))

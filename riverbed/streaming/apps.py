@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.sources.envelope import read_table, stream_feed
-from riverbed.streaming.run import console_sink, foreach_batch, live_view, upsert_sink
+from riverbed.streaming.run import append_changelog, console_sink, file_sink, foreach_batch, live_view, read_changelog, upsert_sink
 
 
 def _jdbc_overwrite(url: str, table: str, properties: dict | None = None):
@@ -132,6 +132,47 @@ def start_current_warehouses(spark: SparkSession, feed_dir: str, checkpoint: str
                         trigger=trigger)]
 
 
+def start_site_users(spark: SparkSession, feed_dir: str, checkpoint: str, jdbc_url: str,
+                     table: str = "SITE_USERS", trigger: str | None = "1 second",
+                     max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """The current users of the site as a database table, one row per record key."""
+    from riverbed.plans.site import site_users_from
+    users = site_users_from(stream_feed(spark, feed_dir, "users", max_files_per_trigger), keep_deleted=True)
+    return [upsert_sink(users, jdbc_url, table, ["user_key"], checkpoint, column_types="user_key VARCHAR(255)",
+                        trigger=trigger)]
+
+
+def start_author_pairs(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
+                       trigger: str | None = "1 second", max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Messages beside every author record published with them, appended to ``out_dir``."""
+    from riverbed.plans.tweets import author_pairs_from
+    pairs = author_pairs_from(stream_feed(spark, feed_dir, "stream", max_files_per_trigger))
+    return [file_sink(pairs, out_dir, checkpoint, trigger=trigger)]
+
+
+def start_activity_panes(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
+                         trigger: str | None = "1 second", max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Messages per author and two seconds, every revision appended to ``out_dir``;
+    :func:`activity_windows` reads them as sliding windows."""
+    from riverbed.plans.tweets import activity_panes
+    return [append_changelog(activity_panes(stream_feed(spark, feed_dir, "stream", max_files_per_trigger)), out_dir, checkpoint, trigger)]
+
+
+def activity_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Messages per author in sliding windows, as of the last batch of :func:`start_activity_panes`."""
+    from riverbed.plans.tweets import activity_of_panes
+    return activity_of_panes(read_changelog(spark, out_dir, ["pane_start", "user_id"]))
+
+
+def start_shipped_orders(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str, lateness: str,
+                         trigger: str | None = "1 second", max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Orders beside their shipments within an hour, appended to ``out_dir``. Records
+    later than ``lateness`` may miss their partner."""
+    from riverbed.plans.site import shipped_orders_from
+    feed = stream_feed(spark, feed_dir, ["new_orders", "shipments"], max_files_per_trigger)
+    return [file_sink(shipped_orders_from(feed, lateness), out_dir, checkpoint, trigger=trigger)]
+
+
 def start_account_sync(spark: SparkSession, driver: str, connect: dict, table: str, checkpoint: str, topic_dir: str,
                        jdbc_url: str | None = None, trigger: str | None = "1 second") -> list[StreamingQuery]:
     """Publish new rows of a database's accounts table to the folder ``topic_dir``,
@@ -195,70 +236,57 @@ def wait_or_stop(queries: list[StreamingQuery], seconds: float | None = None) ->
             q.stop()
 
 
-def main(argv: list[str] | None = None) -> None:
+def _enriched_pageviews(spark: SparkSession, args: argparse.Namespace) -> list[StreamingQuery]:
+    from riverbed.plans.site import start_enriched_pageviews
+    return [start_enriched_pageviews(spark, args.feed, args.out, args.checkpoint, args.history, trigger=args.trigger)]
+
+
+def command_line() -> argparse.ArgumentParser:
+    """One command per application; ``start`` of the parsed arguments begins its queries."""
     parser = argparse.ArgumentParser(prog="riverbed.streaming.apps")
-    sub = parser.add_subparsers(dest="app", required=True)
-    v = sub.add_parser("vote-tally")
-    v.add_argument("--feed", required=True)
-    v.add_argument("--tables")
-    v.add_argument("--jdbc-url")
-    v.add_argument("--municipalities-jdbc-url")
-    h = sub.add_parser("decade-windows")
-    h.add_argument("--feed", required=True)
-    h.add_argument("--out", required=True)
-    w = sub.add_parser("word-count")
-    w.add_argument("--feed", required=True)
-    b = sub.add_parser("batch-word-count")
-    b.add_argument("--feed", required=True)
-    b.add_argument("--out", required=True)
-    d = sub.add_parser("house-dashboard")
-    d.add_argument("--feed", required=True)
-    d.add_argument("--lateness", required=True, help="how late a sale may arrive, e.g. '7 hours'")
-    n = sub.add_parser("login-notices")
-    n.add_argument("--feed", required=True)
-    o = sub.add_parser("online-users")
-    o.add_argument("--feed", required=True)
-    o.add_argument("--jdbc-url", required=True)
-    c = sub.add_parser("current-warehouses")
-    c.add_argument("--feed", required=True)
-    c.add_argument("--jdbc-url", required=True)
-    a = sub.add_parser("account-sync")
-    a.add_argument("--driver", required=True, help="a Python database driver, e.g. psycopg2")
-    a.add_argument("--connect", required=True, type=json.loads, help="arguments of its connect function, as JSON")
-    a.add_argument("--table", default="accounts")
-    a.add_argument("--topic-dir", required=True)
-    a.add_argument("--jdbc-url")
-    for p in (v, h, w, b, d, n, o, c, a):
-        p.add_argument("--checkpoint", required=True)
-        p.add_argument("--seconds", type=float)
-        p.add_argument("--trigger", default="1 second")
-    args = parser.parse_args(argv)
+    commands = parser.add_subparsers(dest="app", required=True)
+
+    def command(name: str, start, *required: str, feed: bool = True) -> argparse.ArgumentParser:
+        added = commands.add_parser(name)
+        for option in (*(["--feed"] if feed else []), *required, "--checkpoint"):
+            added.add_argument(option, required=True)
+        added.add_argument("--seconds", type=float)
+        added.add_argument("--trigger", default="1 second")
+        added.set_defaults(start=start)
+        return added
+
+    tally = command("vote-tally", lambda spark, a: start_vote_tally(
+        spark, a.feed, a.tables, a.checkpoint, trigger=a.trigger, jdbc_url=a.jdbc_url, munis_url=a.municipalities_jdbc_url))
+    for option in ("--tables", "--jdbc-url", "--municipalities-jdbc-url"):
+        tally.add_argument(option)
+    command("decade-windows", lambda spark, a: start_decade_windows(spark, a.feed, a.out, a.checkpoint, trigger=a.trigger), "--out")
+    command("word-count", lambda spark, a: start_word_count(spark, a.feed, a.checkpoint, a.trigger))
+    command("batch-word-count", lambda spark, a: start_batch_word_count(spark, a.feed, a.checkpoint, a.out, a.trigger), "--out")
+    late = {"help": "how late a record may arrive, e.g. '7 hours'", "required": True}
+    command("house-dashboard", lambda spark, a: start_house_dashboard(
+        spark, a.feed, a.checkpoint, a.lateness, a.trigger)).add_argument("--lateness", **late)
+    command("login-notices", lambda spark, a: start_login_notices(spark, a.feed, a.checkpoint, a.trigger))
+    for name, start in (("online-users", start_online_users), ("current-warehouses", start_current_warehouses), ("site-users", start_site_users)):
+        command(name, lambda spark, a, start=start: start(spark, a.feed, a.checkpoint, a.jdbc_url, trigger=a.trigger), "--jdbc-url")
+    for name, start in (("author-pairs", start_author_pairs), ("activity-panes", start_activity_panes)):
+        command(name, lambda spark, a, start=start: start(spark, a.feed, a.out, a.checkpoint, a.trigger), "--out")
+    command("shipped-orders", lambda spark, a: start_shipped_orders(
+        spark, a.feed, a.out, a.checkpoint, a.lateness, a.trigger), "--out").add_argument("--lateness", **late)
+    command("enriched-pageviews", _enriched_pageviews, "--out", "--history")
+    accounts = command("account-sync", lambda spark, a: start_account_sync(
+        spark, a.driver, a.connect, a.table, a.checkpoint, a.topic_dir, a.jdbc_url, a.trigger), "--topic-dir", feed=False)
+    accounts.add_argument("--driver", required=True, help="a Python database driver, e.g. psycopg2")
+    accounts.add_argument("--connect", required=True, type=json.loads, help="arguments of its connect function, as JSON")
+    accounts.add_argument("--table", default="accounts")
+    accounts.add_argument("--jdbc-url")
+    return parser
+
+
+def main(argv: list[str] | None = None) -> None:
+    args = command_line().parse_args(argv)
     from riverbed.session import build_session
     spark = build_session(app_name=f"riverbed-{args.app}")
-    if args.app == "vote-tally":
-        queries = start_vote_tally(spark, args.feed, args.tables, args.checkpoint,
-                                   trigger=args.trigger, jdbc_url=args.jdbc_url,
-                                   munis_url=args.municipalities_jdbc_url)
-    elif args.app == "decade-windows":
-        queries = start_decade_windows(spark, args.feed, args.out, args.checkpoint,
-                                       trigger=args.trigger)
-    elif args.app == "batch-word-count":
-        queries = start_batch_word_count(spark, args.feed, args.checkpoint, args.out,
-                                         trigger=args.trigger)
-    elif args.app == "house-dashboard":
-        queries = start_house_dashboard(spark, args.feed, args.checkpoint, args.lateness,
-                                        trigger=args.trigger)
-    elif args.app == "login-notices":
-        queries = start_login_notices(spark, args.feed, args.checkpoint, trigger=args.trigger)
-    elif args.app == "online-users":
-        queries = start_online_users(spark, args.feed, args.checkpoint, args.jdbc_url, trigger=args.trigger)
-    elif args.app == "current-warehouses":
-        queries = start_current_warehouses(spark, args.feed, args.checkpoint, args.jdbc_url, trigger=args.trigger)
-    elif args.app == "account-sync":
-        queries = start_account_sync(spark, args.driver, args.connect, args.table, args.checkpoint, args.topic_dir, args.jdbc_url, args.trigger)
-    else:
-        queries = start_word_count(spark, args.feed, args.checkpoint, trigger=args.trigger)
-    wait_or_stop(queries, args.seconds)
+    wait_or_stop(args.start(spark, args), args.seconds)
 
 
 if __name__ == "__main__":

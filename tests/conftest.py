@@ -27,6 +27,8 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.driver.memory", "4g")
                .config("spark.checkpoint.dir", checkpoint)
                .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="riverbed-wh-"))
