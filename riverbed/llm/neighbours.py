@@ -10,6 +10,7 @@ may miss a neighbour; at one the search is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -100,8 +101,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, relax: float =
     compared only with others of their length. Repeated rows of ``vectors`` are each
     found; a repeated query is answered once, and queries that share an id but not
     the vector are ranked apart.
-    Shards hold at least ``shard_rows`` vectors and are no more than the session's
-    shuffle partitions, so each fits a task.
+    There are as many shards as the session has shuffle partitions, but no shard has
+    fewer than about ``shard_rows`` vectors or more than 64 times as many, so each fits a task.
     """
     spark = vectors.sparkSession
 
@@ -131,7 +132,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, relax: float =
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, times)), pa.array(np.repeat(asked.field("query").to_numpy(), times)),
                                                   pa.array(near[there]), pa.array(away[there])], names=["query_id", "query", "vec_id", "score"])
 
-    shards = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-vectors.count() // shard_rows)))
+    most = vectors.count() / shard_rows
+    shards = max(1, ceil(most / 64), min(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(most)))
     blocks = -(-queries.count() // block) or 1
     trees = (usable(vectors).groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), "length")
              .applyInArrow(tree, "shard bigint, length int, ids binary, data binary, nodes binary"))

@@ -153,6 +153,16 @@ def distinct_surroundings(data: np.ndarray, ids: np.ndarray, ends: np.ndarray, f
     return places, b"".join(known_at), np.uint64(2**64 - 1) >> (64 - np.array(known, np.uint64))
 
 
+def by_part(hashes: np.ndarray, parts: int) -> tuple[list[int], list[np.ndarray]]:
+    """The parts that share out the ``hashes``, and where each one's hashes are, in order."""
+    if not len(hashes):
+        return [], []
+    part = (hashes >> np.uint64(32)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    there, begin = np.unique(part[order], return_index=True)
+    return there.tolist(), np.split(order, begin[1:])
+
+
 def without_repeats(docs: DataFrame, length: int = 50, often: int = 100_000) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``doc_id, text``.
 
@@ -189,10 +199,10 @@ def without_repeats(docs: DataFrame, length: int = 50, often: int = 100_000) ->
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row, data, _, ends in opened(batches):
             h = marks(data, ends, length)[1]
-            part, rest = (h >> np.uint64(32)) % np.uint64(parts), h.astype("<u4")
-            there = np.unique(part)
-            yield pa.RecordBatch.from_arrays([pa.array(there.astype(np.int32)), pa.array([batch["chunk"][row].as_py()] * len(there), pa.int64()),
-                                              pa.array([rest[part == p].tobytes() for p in there], pa.binary())], names=["part", "chunk", "hashes"])
+            there, own = by_part(h, parts)
+            rest = h.astype("<u4")
+            yield pa.RecordBatch.from_arrays([pa.array(there, pa.int32()), pa.array([batch["chunk"][row].as_py()] * len(there), pa.int64()),
+                                              pa.array([rest[at].tobytes() for at in own], pa.binary())], names=["part", "chunk", "hashes"])
 
     def several(rows: pa.Table) -> pa.Table:
         every = [np.frombuffer(x, "<u4") for x in rows["hashes"].to_pylist()]
@@ -204,9 +214,9 @@ def without_repeats(docs: DataFrame, length: int = 50, often: int = 100_000) ->
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row, data, ids, ends in opened(batches):
             found = marks(data, ends, length)
-            part, flags = (found[1] >> np.uint64(32)) % np.uint64(parts), np.zeros((2, len(found[1])), bool)
+            flags, places_of = np.zeros((2, len(found[1])), bool), dict(zip(*by_part(found[1], parts)))
             for answer in batch["answers"][row].as_py():
-                own = np.flatnonzero(part == answer["part"])
+                own = places_of[answer["part"]]
                 flags[:, own] = np.unpackbits(np.frombuffer(answer["several"], np.uint8), count=2 * len(own)).reshape(2, -1)
             repeated, many = flags
             places, known_at, known = distinct_surroundings(data, ids, ends, tuple(x[repeated] for x in found), many[repeated], length)
