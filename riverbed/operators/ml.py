@@ -3,6 +3,7 @@ hand-off between jobs, and scoring of tables or streams."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -59,6 +60,59 @@ def train_regression(df: DataFrame, label: str, features: list[str]) -> Pipeline
     return Pipeline(stages=[assembler, lr]).fit(df)
 
 
+def fit_from_moments(products: np.ndarray, varies: np.ndarray) -> np.ndarray:
+    """Least-squares coefficients (intercept first) from the sums of products of (1, features, label).
+
+    Features that don't vary get the coefficient zero."""
+    n = products[0, 0]
+    mean = products[0, 1:] / n
+    spread = products[1:, 1:] - n * np.outer(mean, mean)
+    scale = np.sqrt(np.maximum(np.diag(spread)[:-1], 0))
+    used = np.flatnonzero(varies & (scale > 0))
+    slopes = np.zeros(len(scale))
+    if len(used):
+        unit = scale[used]
+        slopes[used] = np.linalg.lstsq(spread[np.ix_(used, used)] / np.outer(unit, unit), spread[used, -1] / unit, rcond=None)[0] / unit
+    return np.concatenate([[mean[-1] - slopes @ mean[:-1]], slopes])
+
+
+def product_sums(df: DataFrame, label: str, features: list[str], group: str) -> DataFrame:
+    """What a least-squares fit needs to know of each ``group``: its ``rows``, ``means`` and ``products``.
+
+    The products are those of each pair of columns (features, then the label) about
+    the group's means, so values far from zero lose no digits. Rows lacking a value
+    don't count. Sums of new rows can be stored beside those of earlier ones, and
+    :func:`fit_sums` fits them all without reading the rows again."""
+    columns = [*features, label]
+    values = [F.col(c).cast("double") for c in columns]
+    rows = F.count(F.lit(1))
+    products = [F.covar_pop(a, b) * rows for i, a in enumerate(values) for b in values[i:]]
+    return df.dropna(subset=columns).groupBy(group).agg(
+        rows.alias("rows"), F.array(*[F.avg(v) for v in values]).alias("means"), F.array(*products).alias("products"))
+
+
+def fit_sums(sums: DataFrame, features: list[str]) -> dict[str, float] | None:
+    """Least-squares coefficients by feature, and the ``intercept``, from what :func:`product_sums` stored.
+
+    A feature that doesn't vary gets zero. Without rows there is no fit: null."""
+    size = len(features) + 1
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    rows, *totals = sums.agg(F.sum("rows"), *[F.sum(F.col("rows") * F.col("means")[i]) for i in range(size)]).first()
+    if not rows:
+        return None
+    centre = np.array(totals) / rows
+    away = [F.col("means")[i] - F.lit(float(c)) for i, c in enumerate(centre)]
+    merged = sums.agg(*[F.sum(F.col("products")[k] + F.col("rows") * away[i] * away[j]) for k, (i, j) in enumerate(pairs)]).first()
+    matrix = np.zeros((size + 1, size + 1))
+    matrix[0, 0] = rows
+    for (i, j), value in zip(pairs, merged):
+        matrix[i + 1, j + 1] = matrix[j + 1, i + 1] = value
+    # The means of a constant differ by rounding at most.
+    varies = np.diag(matrix)[1:-1] > rows * (1e-12 * centre[:-1]) ** 2
+    slopes = fit_from_moments(matrix, varies)[1:]
+    return {"intercept": float(centre[-1] - slopes @ centre[:-1]), **dict(zip(features, slopes.tolist()))}
+
+
 def linear_prediction(model: PipelineModel, features: list[str]) -> Column:
     """The model as a native expression: intercept + sum of coefficient x feature.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.payload import with_json_fields
+from riverbed.functions.time import truncate_seconds
 from riverbed.operators.aggregates import running_totals, signed_counts
 from riverbed.operators.changelog import latest_by_key
 from riverbed.operators.joins import radius_join, within_radius
@@ -165,6 +166,33 @@ def game_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_sessions_from(_feed(spark, data_dir, "users"))
 
 
+def online_hourly_from(feed: DataFrame) -> DataFrame:
+    """Per hour, the most users online at one moment, the first such moment, and the average.
+
+    Sessions are reduced to the change in users at each instant. Every hour gets a
+    change of zero at its start, so it shows the users it began with."""
+    sessions = user_sessions_from(feed).where("logoff_time is null or logoff_time > login_time")
+    changes = sessions.select(F.explode(F.array(F.struct(F.col("login_time").alias("at"), F.lit(1).alias("change")),
+                                                F.struct(F.col("logoff_time").alias("at"), F.lit(-1).alias("change")))).alias("c")).select("c.*")
+    keyed = feed.where(text_of("key").isNotNull())
+    ends = keyed.agg(F.min(F.when(F.col("value").isNotNull(), F.col("timestamp"))).alias("first"), F.max("timestamp").alias("last"))
+    hours = ends.where("first is not null").select(
+        F.explode(F.sequence(truncate_seconds("first", 3600), truncate_seconds("last", 3600), F.expr("INTERVAL 1 HOUR"))).alias("at"), F.lit(0).alias("change"))
+    instants = changes.where("at is not null").unionAll(hours).groupBy("at").agg(F.sum("change").alias("change"))
+    levels = running_totals(instants, {"users": F.col("change")}, ["at"], "at").withColumn("hour_start", truncate_seconds("at", 3600))
+    # Each change lasts until the end of the hour, and the users at its start stay all of it.
+    into = F.unix_micros("at") - F.unix_micros("hour_start")
+    present = F.when(into == 0, F.col("users")).otherwise(F.col("change")) * (3_600_000_000 - into)
+    return levels.groupBy("hour_start").agg(
+        F.max("users").alias("peak_users"), F.max_by("at", F.struct("users", -into)).alias("peak_time"),
+        (F.sum(present) / 3_600_000_000).alias("avg_users"))
+
+
+def game_online_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy the game is in each hour, to plan its servers."""
+    return online_hourly_from(_feed(spark, data_dir, "users"))
+
+
 # DuckDB statements of the expected results, over the tables as views.
 _GAME_SQL = """
     SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value, try(decode(value)) AS t
@@ -265,3 +293,21 @@ FROM (SELECT user_id, logoffs_before AS stretch, min(ts) FILTER (WHERE login) AS
              max(ts) FILTER (WHERE NOT login) AS logoff_time, CAST(count(*) FILTER (WHERE login) AS BIGINT) AS logins
       FROM numbered GROUP BY user_id, logoffs_before)
 WHERE logins > 0"""
+
+
+GAME_ONLINE_HOURLY_SQL = f"""
+WITH s AS (SELECT login_time, coalesce(logoff_time, TIMESTAMPTZ '9999-01-01') AS logoff_time FROM ({GAME_USER_SESSIONS_SQL})),
+h AS (
+  SELECT unnest(generate_series(date_trunc('hour', (SELECT min(login_time) FROM s)), date_trunc('hour', max("timestamp")), INTERVAL 1 HOUR)) AS hour_start
+  FROM game_feed WHERE topic = 'users' AND key IS NOT NULL
+), levels AS (
+  SELECT p.moment, count(s.login_time) AS users
+  FROM (SELECT hour_start AS moment FROM h UNION SELECT login_time FROM s UNION SELECT logoff_time FROM s) p
+  LEFT JOIN s ON s.login_time <= p.moment AND p.moment < s.logoff_time GROUP BY p.moment
+), spent AS (
+  SELECT hour_start, sum(greatest(epoch_us(least(logoff_time, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(login_time, hour_start)), 0)) AS us
+  FROM h LEFT JOIN s ON login_time < hour_start + INTERVAL 1 HOUR AND logoff_time > hour_start GROUP BY hour_start
+)
+SELECT hour_start, CAST(max(users) AS BIGINT) AS peak_users, arg_max(moment, (users, -epoch_us(moment))) AS peak_time,
+       any_value(coalesce(us, 0)) / 3600000000 AS avg_users
+FROM h JOIN levels ON moment >= hour_start AND moment < hour_start + INTERVAL 1 HOUR JOIN spent USING (hour_start) GROUP BY hour_start"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.functions.time import time_bucket
-from riverbed.operators.ml import linear_prediction
+from riverbed.operators.ml import fit_from_moments, linear_prediction
 from riverbed.plans.houses import FEATURES, house_sales_archive, saved_price_model
 from riverbed.session import work_path
 from riverbed.sources.envelope import table_glob
@@ -44,22 +44,6 @@ def house_price_scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(fields).parquet(f"{run}/scores")
 
 
-def fit_from_moments(products: np.ndarray, varies: np.ndarray) -> np.ndarray:
-    """Least-squares coefficients (intercept first) from the sums of products of (1, features, label).
-
-    Features that don't vary get the coefficient zero."""
-    n = products[0, 0]
-    mean = products[0, 1:] / n
-    spread = products[1:, 1:] - n * np.outer(mean, mean)
-    scale = np.sqrt(np.maximum(np.diag(spread)[:-1], 0))
-    used = np.flatnonzero(varies & (scale > 0))
-    slopes = np.zeros(len(scale))
-    if len(used):
-        unit = scale[used]
-        slopes[used] = np.linalg.lstsq(spread[np.ix_(used, used)] / np.outer(unit, unit), spread[used, -1] / unit, rcond=None)[0] / unit
-    return np.concatenate([[mean[-1] - slopes @ mean[:-1]], slopes])
-
-
 def daily_backtest(sales: DataFrame) -> DataFrame:
     """How well a fit on everything before a day estimates that day's sales.
 

@@ -10,18 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.functions.format import format_summary
 from riverbed.functions.payload import is_json_object, with_json_fields
 from riverbed.functions.time import decade, truncate_seconds
 from riverbed.operators.aggregates import running_average
-from riverbed.operators.ml import (hash_percent, linear_prediction, load_model, r2_by_group,
-                                   save_model, split_dataset, train_regression)
+from riverbed.operators.ml import (fit_sums, hash_percent, linear_prediction, load_model,
+                                   product_sums, r2_by_group, save_model, split_dataset, train_regression)
 from riverbed.operators.windows import (closed_windows, late_tolerant_records, window_average,
                                         window_lookup)
 from riverbed.session import checkpoint_root, path_exists, work_path
 from riverbed.sources.envelope import read_feed, read_table, records_once
 from riverbed.sources.merged_archive import live_files, merge_closed_hours, read_archive
+from riverbed.streaming.run import foreach_batch
 
 PRICE_FIELDS = "price double, yr_built bigint"
 SALE_FIELDS = ("id bigint, price double, bedrooms int, bathrooms double, sqft_living int, "
@@ -241,6 +243,36 @@ def house_price_train(spark: SparkSession, data_dir: str, path: str | None = Non
     return r2_by_group(scored, "price", "_prediction", "part").select("part", "rows", "r2")
 
 
+def price_sums(history: DataFrame) -> DataFrame:
+    """Per hour of the sales history, the sums that a fit of the price model needs of its train part."""
+    return product_sums(training_rows(history).where(F.col("part") == "train"), "price", FEATURES, "sale_hour")
+
+
+def start_price_sums(spark: SparkSession, sales: DataFrame, seed: DataFrame, path: str, checkpoint: str,
+                     trigger: str | None = "available_now") -> StreamingQuery:
+    """Keep the sums of all sales at ``path`` up to date: of ``seed``, the earlier sales,
+    once, and of every batch of the stream ``sales`` (:func:`sales_records_from`).
+
+    However late a sale arrives, it counts. :func:`price_coefficients` retrains from the sums."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        price_sums(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+
+    if not path_exists(spark, path):
+        add(seed, -1)
+    return foreach_batch(sales, add, checkpoint, trigger=trigger)
+
+
+def price_coefficients(spark: SparkSession, path: str) -> dict[str, float] | None:
+    """The price model as of the last stored sums. A batch stored twice after a failure counts once."""
+    return fit_sums(spark.read.parquet(path).dropDuplicates(["batch_id", "sale_hour"]), FEATURES)
+
+
+def house_price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature of a house adds to its price, by the price model of all sales so far."""
+    found = fit_sums(price_sums(house_sales_archive(spark, data_dir)), FEATURES) or {}
+    return spark.createDataFrame(list(found.items()), "feature string, coefficient double")
+
+
 def saved_price_model(spark: SparkSession, data_dir: str, path: str | None = None):
     """The price model saved for this data; trained only when none has been saved."""
     path = path or model_path(spark, data_dir)

@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riverbed.plans import house_scoring, houses
+from riverbed.operators.ml import fit_sums, product_sums
+from riverbed.sources.envelope import stream_feed
 from tests.conftest import scale_dir
+from tests.test_streaming import publish, split_table
 
 
 def test_stream_scores_equal_predictions(spark):
@@ -57,3 +60,27 @@ def test_days_do_not_depend_on_the_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert str(days[0]) == "2026-06-01"
+
+
+def test_sums_of_a_stream_give_the_trained_model(spark, tmp_path):
+    trained = houses.saved_price_model(spark, scale_dir()).stages[-1]
+    wanted = dict(zip(["intercept", *houses.FEATURES], [trained.intercept, *trained.coefficients.toArray()]))
+    seed = houses.seed_history(spark.read.parquet(scale_dir() + "/house_listings.parquet"))
+    sums, checkpoint = str(tmp_path / "sums"), str(tmp_path / "ckpt")
+    folder, files = split_table("house_sales", 4)
+    for part in (files[:2], files[2:]):
+        publish(part, folder)
+        sales = houses.sales_records_from(stream_feed(spark, folder, "houses", 1))
+        houses.start_price_sums(spark, sales, seed, sums, checkpoint).awaitTermination()
+    assert houses.price_coefficients(spark, sums) == pytest.approx(wanted, rel=1e-6)
+    spark.read.parquet(sums).where("batch_id = 1").write.parquet(str(tmp_path / "again"))
+    spark.read.parquet(str(tmp_path / "again")).write.mode("append").parquet(sums)  # as after a failure
+    assert houses.price_coefficients(spark, sums) == pytest.approx(wanted, rel=1e-6)
+    listed = {r.feature: r.coefficient for r in houses.house_price_coefficients(spark, scale_dir()).collect()}
+    assert listed == pytest.approx(wanted, rel=1e-6)
+
+
+def test_sums_without_rows_or_spread(spark):
+    rows = spark.range(9).selectExpr("id % 3 part", "0.1 same", "id * 1.0 x", "id * 2.0 + 1e9 y")
+    assert fit_sums(product_sums(rows.limit(0), "y", ["same", "x"], "part"), ["same", "x"]) is None
+    assert fit_sums(product_sums(rows, "y", ["same", "x"], "part"), ["same", "x"]) == pytest.approx({"intercept": 1e9, "same": 0, "x": 2})

@@ -18,6 +18,8 @@ CASES = [
     (sensors, "sensor_board_current", sensors.SENSOR_BOARD_CURRENT_SQL),
     (tweets, "hashtag_trends_hourly", tweets.HASHTAG_TRENDS_HOURLY_SQL),
     (game, "game_user_sessions", game.GAME_USER_SESSIONS_SQL),
+    (game, "game_online_hourly", game.GAME_ONLINE_HOURLY_SQL),
+    (election_audit, "election_seats", election_audit.ELECTION_SEATS_SQL),
     (site_visits, "pageview_sessions", site_visits.PAGEVIEW_SESSIONS_SQL),
     (site_visits, "site_user_history", site_visits.SITE_USER_HISTORY_SQL),
     (feeds, "feed_lateness_report", feeds.FEED_LATENESS_REPORT_SQL),
@@ -66,3 +68,18 @@ def test_user_history_agrees_with_the_current_table(spark):
     history = site_visits.site_user_history(spark, scale_dir()).where("valid_to is null")
     current = site.site_users_current(spark, scale_dir()).select("user_key", "registertime", "gender", "regionid", "userid", F.col("since").alias("valid_from"))
     assert history.select(*current.columns).exceptAll(current).count() == 0 == current.exceptAll(history.select(*current.columns)).count()
+
+
+def test_seats_go_to_the_highest_averages(spark):
+    totals = spark.createDataFrame([("x", "a", 100), ("x", "b", 50), ("x", "c", 50), ("x", "d", 0), ("y", "a", 7)], "p string, name string, n bigint")
+    seats = election_audit.highest_averages(totals, "name", "n", F.when(F.col("p") == "x", 3).otherwise(2), ["p"])
+    assert sorted(tuple(r) for r in seats.collect()) == [("x", "a", 2), ("x", "b", 1), ("y", "a", 2)]
+
+
+def test_hourly_load_counts_moments_not_logins(spark):
+    # Records made up for this test: seconds, user, and whether it is a login.
+    records = [(0, "a", True), (10, "b", True), (10, "a", False), (20, "a", True), (30, "c", True), (30, "c", False), (40, "b", False), (9000, "d", False)]
+    feed = spark.createDataFrame([(i, *r) for i, r in enumerate(records)], "offset bigint, s int, u string, login boolean").selectExpr(
+        "'users' topic", "0 partition", "offset", "timestamp_seconds(s) timestamp", "cast(u as binary) key", "if(login, cast('{}' as binary), null) value")
+    found = game.online_hourly_from(feed).selectExpr("unix_seconds(hour_start)", "peak_users", "unix_seconds(peak_time)", "avg_users").collect()
+    assert sorted(tuple(r) for r in found) == [(0, 2, 20, (10 + 30 + 3580) / 3600), (3600, 1, 3600, 1), (7200, 1, 7200, 1)]
