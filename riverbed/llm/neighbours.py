@@ -17,7 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAF = 32
+LEAF = 256
+
+# How far rounding may move a squared distance found by a matrix product, as a share of the squared lengths.
+ROUNDING = 1e-11
 
 # Per node: first and last row, where the outer branch begins, the two branches'
 # smallest and largest distance to the node's vector, and the branches' nodes.
@@ -58,37 +61,77 @@ class TreeSearch:
         self.query_ids, self.queries = query_ids, queries
         self.best = np.full((len(queries), self.k), np.inf)
         self.found = np.full((len(queries), self.k), np.iinfo(np.int64).max)
+        self.home = np.full(len(queries), -1)
         if len(self.ids):
+            self._settle(0, np.arange(len(queries)))
             self._visit(0, np.arange(len(queries)))
         return self.best, self.found
 
-    def _offer(self, active: np.ndarray, rows: slice, away: np.ndarray) -> None:
-        ids = np.broadcast_to(self.ids[rows], away.shape)
-        away = np.where(ids == self.query_ids[active][:, None], np.inf, away)
+    def _candidates(self, active: np.ndarray, rows: slice) -> np.ndarray:
+        """Which rows may be among a query's nearest: a superset, as a matrix product rounds."""
+        queries, vectors = self.queries[active], self.vectors[rows]
+        with np.errstate(over="ignore", invalid="ignore"):
+            long, wide = (queries ** 2).sum(axis=1), (vectors ** 2).sum(axis=1)
+            about = long[:, None] + wide - 2 * (queries @ vectors.T)
+            about[self.ids[rows] == self.query_ids[active][:, None]] = np.inf
+            slack = 2 * ROUNDING * (long + wide.max())
+            limit = self.best[active, -1] ** 2 + slack
+            # Written so that overflowing numbers stay candidates.
+            near = ~(about > limit[:, None])
+            crowded = np.flatnonzero(near.sum(axis=1) > self.k)
+            if len(crowded):
+                kth = np.partition(about[crowded], self.k - 1, axis=1)[:, self.k - 1]
+                near[crowded] &= ~(about[crowded] > (kth + slack[crowded])[:, None])
+        return near
+
+    def _offer(self, active: np.ndarray, rows: slice, near: np.ndarray) -> None:
+        """Keep the nearest of what each query has and its rows marked in ``near``."""
+        times = near.sum(axis=1)
+        some = np.flatnonzero(times)
+        if not len(some):
+            return
+        query, row = np.nonzero(near[some])
+        place = np.arange(len(query)) - np.repeat(np.cumsum(times[some]) - times[some], times[some])
+        away, ids = np.full((len(some), times.max()), np.inf), np.full((len(some), times.max()), np.iinfo(np.int64).max)
+        active = active[some]
+        ids[query, place] = self.ids[rows][row]
+        away[query, place] = np.sqrt(((self.queries[active[query]] - self.vectors[rows][row]) ** 2).sum(axis=1))
+        away[ids == self.query_ids[active][:, None]] = np.inf
         away, ids = np.hstack([self.best[active], away]), np.hstack([self.found[active], ids])
         by = np.lexsort((ids, away), axis=1)[:, :self.k]
         self.best[active], self.found[active] = np.take_along_axis(away, by, 1), np.take_along_axis(ids, by, 1)
 
-    def _visit(self, number: int, active: np.ndarray) -> None:
+    def _settle(self, number: int, active: np.ndarray) -> None:
+        """Search the one leaf where each query would stand, for a first bound."""
         node = self.nodes[number]
         if node["outer"] < 0:
             rows = slice(node["start"], node["end"])
-            self._offer(active, rows, distances(self.queries[active], self.vectors[rows]))
+            self.home[active] = number
+            self._offer(active, rows, self._candidates(active, rows))
+            return
+        away = distances(self.queries[active], self.vectors[node["start"]][None])[:, 0]
+        outer = away > (node["range"][0, 1] + node["range"][1, 0]) / 2
+        for branch, into in enumerate((active[~outer], active[outer])):
+            if len(into):
+                self._settle(int(node["child"][branch]), into)
+
+    def _visit(self, number: int, active: np.ndarray) -> None:
+        """Search the rest, each leaf once for all queries that it may help."""
+        node = self.nodes[number]
+        if node["outer"] < 0:
+            active, rows = active[self.home[active] != number], slice(node["start"], node["end"])
+            if len(active):
+                self._offer(active, rows, self._candidates(active, rows))
             return
         rows = slice(node["start"], node["start"] + 1)
         away = distances(self.queries[active], self.vectors[rows])
-        self._offer(active, rows, away)
-        away, (inner, outer) = away[:, 0], node["range"]
-        first_outer = away > (inner[1] + outer[0]) / 2
-        for side in (first_outer, ~first_outer):  # each query's likelier branch, then the other
-            for branch in (0, 1):
-                chosen = side == bool(branch)
-                low, high = node["range"][branch]
-                least = np.maximum(low - away, away - high)[chosen]
-                # Rounding must not skip a vector exactly as far as the last one kept.
-                into = active[chosen][least * self.relax <= self.best[active[chosen], -1] * (1 + 1e-9) + 1e-12]
-                if len(into):
-                    self._visit(int(node["child"][branch]), into)
+        self._offer(active, rows, away <= self.best[active, -1:])
+        for branch, (low, high) in enumerate(node["range"]):
+            least = np.maximum(low - away[:, 0], away[:, 0] - high)
+            # Rounding must not skip a vector exactly as far as the last one kept.
+            into = active[least * self.relax <= self.best[active, -1] * (1 + 1e-9) + 1e-12]
+            if len(into):
+                self._visit(int(node["child"][branch]), into)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, relax: float = 1.2, shard_rows: int = 1024, block: int = 1024) -> DataFrame:
@@ -101,8 +144,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, relax: float =
     compared only with others of their length. Repeated rows of ``vectors`` are each
     found; a repeated query is answered once, and queries that share an id but not
     the vector are ranked apart.
-    There are as many shards as the session has shuffle partitions, but no shard has
-    fewer than about ``shard_rows`` vectors or more than 64 times as many, so each fits a task.
+    There are a few shards per core, as every one of them gets a copy of all queries, and at most
+    as many as the session has shuffle partitions. But no shard has fewer than about
+    ``shard_rows`` vectors or more than 64 times as many, so each fits a task.
     """
     spark = vectors.sparkSession
 
@@ -133,7 +177,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, relax: float =
                                                   pa.array(near[there]), pa.array(away[there])], names=["query_id", "query", "vec_id", "score"])
 
     most = vectors.count() / shard_rows
-    shards = max(1, ceil(most / 64), min(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(most)))
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    shards = max(1, ceil(most / 64), min(tasks, ceil(most)))
     blocks = -(-queries.count() // block) or 1
     trees = (usable(vectors).groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), "length")
              .applyInArrow(tree, "shard bigint, length int, ids binary, data binary, nodes binary"))
@@ -141,6 +186,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, relax: float =
     asked = (usable(queries).distinct().withColumn("query", F.xxhash64("vector")).groupBy("length", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
              .agg(F.collect_list(F.struct("vec_id", "query", "vector")).alias("asked"))
              .select("length", "asked", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint"))).alias("shard")))
-    near = trees.join(asked, ["shard", "length"]).select("ids", "data", "nodes", "asked").mapInArrow(found, "query_id bigint, query bigint, vec_id bigint, score double")
+    # Spark judges the queries by their size before they are repeated for every shard, so it would broadcast far too much.
+    near = asked.join(trees.hint("merge"), ["shard", "length"]).select("ids", "data", "nodes", "asked").mapInArrow(found, "query_id bigint, query bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy("score", "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

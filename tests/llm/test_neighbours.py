@@ -42,3 +42,11 @@ def test_repeated_queries_are_answered_once(spark):
     assert sorted(nearest(table, one.unionAll(one), relax=1).collect()) == want
     renamed = other.selectExpr("7L AS vec_id", "embedding")
     assert sorted(nearest(table, one.unionAll(renamed), relax=1).collect()) == sorted(want + nearest(table, renamed, relax=1).collect())
+
+
+def test_queries_repeated_for_every_shard_are_not_broadcast(spark):
+    vectors = np.random.default_rng(5).normal(size=(400, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    near = nearest(table, table.where("vec_id % 100 = 0"), shard_rows=50)
+    assert len(near.collect()) == 40
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
