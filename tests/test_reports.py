@@ -83,3 +83,17 @@ def test_hourly_load_counts_moments_not_logins(spark):
         "'users' topic", "0 partition", "offset", "timestamp_seconds(s) timestamp", "cast(u as binary) key", "if(login, cast('{}' as binary), null) value")
     found = game.online_hourly_from(feed).selectExpr("unix_seconds(hour_start)", "peak_users", "unix_seconds(peak_time)", "avg_users").collect()
     assert sorted(tuple(r) for r in found) == [(0, 2, 20, (10 + 30 + 3580) / 3600), (3600, 1, 3600, 1), (7200, 1, 7200, 1)]
+
+
+def test_percentiles_are_exact_in_ranges_of_any_width(spark):
+    values = {None: [0] * 90 + list(range(1, 11)), "a": [7], "b": [i * i for i in range(1000)]}
+    rows = spark.createDataFrame([((k, "x"), v) for k, vs in values.items() for v in vs], "g struct<k: string, x: string>, v bigint")
+    counts = rows.groupBy("g", "v").agg(F.count("*").alias("n"))
+    for width in (1, 100, 1 << 20):
+        found = {r.g.k: (r.p99, r.p999) for r in feeds.exact_percentiles(counts, "g", "v", {"p99": "0.99", "p999": "0.999"}, width).collect()}
+        assert found == {k: tuple(vs[-(-len(vs) * share // 1000) - 1] for share in (990, 999)) for k, vs in values.items()}
+
+
+def test_lateness_report_gathers_no_topic_in_one_task(spark):
+    plan = feeds.feed_lateness_report(spark, scale_dir())._jdf.queryExecution().optimizedPlan().toString()
+    assert "percentile" not in plan
