@@ -29,6 +29,9 @@ from riverbed.session import work_path
 # Text aligned at once, in bytes. The more, the fewer rows a frequent pair of tokens has.
 CHUNK_BYTES = 2 << 20
 
+# A chunk is one long row, and Spark may read all rows of a file at once.
+CHUNKS_PER_FILE = 16
+
 WORDS_AT_ONCE = 256
 
 
@@ -251,27 +254,22 @@ def link_agreement(docs: DataFrame, byte_tokenizer: str, piece_model: bytes) ->
                 names=["chunk", *PER_TEXT, "groups_sha256", "pairs", "links"])
             number += 1
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch[name][i] for name in batch.schema.names}
-                per_text = {name: row[name].values.to_numpy(zero_copy_only=False) for name in PER_TEXT[1:]}
-                links = np.frombuffer(row["links"].as_buffer(), "<u4").astype(np.int64)
-                values = np.zeros((2, int(links.max(initial=-1)) + 1), np.int64)
-                if row["counted"].is_valid:
-                    at, total, best = (field.to_numpy(zero_copy_only=False) for field in row["counted"].values.flatten())
-                    values[:, at] = total, best
-                sums = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(values[:, links], axis=1)], axis=1)
-                ends = np.concatenate([[0], np.cumsum(per_text["n_groups"])])
-                count_sum, n_best = np.diff(sums[:, ends], axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [row["doc_id"].values, *map(pa.array, (*per_text.values(), per_text["n_groups"], n_best, count_sum)), row["groups_sha256"].values],
-                    names=[*PER_TEXT, "n_links", "n_best", "count_sum", "groups_sha256"])
+    def summed(chunk: pa.Table, counted: pa.Table) -> pa.Table:
+        row = {name: chunk[name][0] for name in chunk.schema.names}
+        per_text = {name: row[name].values.to_numpy(zero_copy_only=False) for name in PER_TEXT[1:]}
+        links = np.frombuffer(row["links"].as_buffer(), "<u4").astype(np.int64)
+        values = np.zeros((2, int(links.max(initial=-1)) + 1), np.int64)
+        values[:, counted["at"].to_numpy()] = counted["total"].to_numpy(), counted["best"].to_numpy()
+        sums = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(values[:, links], axis=1)], axis=1)
+        ends = np.concatenate([[0], np.cumsum(per_text["n_groups"])])
+        count_sum, n_best = np.diff(sums[:, ends], axis=1)
+        return pa.table([row["doc_id"].values, *map(pa.array, (*per_text.values(), per_text["n_groups"], n_best, count_sum)), row["groups_sha256"].values],
+                        names=[*PER_TEXT, "n_links", "n_best", "count_sum", "groups_sha256"])
 
     spark = docs.sparkSession
     stored, totalled = work_path(spark, "aligned-texts"), work_path(spark, "aligned-pairs")
     (docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(chunked, CHUNK_SCHEMA)
-     .write.option("compression", "zstd").parquet(stored))
+     .write.option("compression", "zstd").option("maxRecordsPerFile", CHUNKS_PER_FILE).parquet(stored))
     chunks = spark.read.parquet(stored)
     pairs = chunks.select("chunk", F.posexplode("pairs").alias("at", "pair")).select("chunk", "at", "pair.*")
     pairs.groupBy("a", "b").agg(F.sum("n").alias("total"), F.count("*").alias("chunks")).write.parquet(totalled)
@@ -279,6 +277,6 @@ def link_agreement(docs: DataFrame, byte_tokenizer: str, piece_model: bytes) ->
     # One row per id of the second tokenizer, so never more than its vocabulary.
     most = totals.groupBy("b").agg(F.max("total").alias("most"))
     judged = totals.join(F.broadcast(most), "b").select("a", "b", "chunks", "total", (F.col("total") == F.col("most")).cast("bigint").alias("best"))
-    counted = (join_totals(pairs.drop("n"), judged, ["a", "b"], "chunks")
-               .groupBy("chunk").agg(F.collect_list(F.struct("at", "total", "best")).alias("counted")))
-    return chunks.drop("pairs").join(counted, "chunk", "left").mapInArrow(summed, SUMMARY_SCHEMA)
+    counted = join_totals(pairs.drop("n"), judged, ["a", "b"], "chunks").select("chunk", "at", "total", "best")
+    # Spark sorts the pairs by chunk, on disk if need be; a task holds those of one chunk at a time.
+    return spark.read.parquet(stored).drop("pairs").groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(summed, SUMMARY_SCHEMA)

@@ -157,6 +157,12 @@ def test_groups_and_link_counts(spark, tokenizers):
     assert alignment.link_agreement(docs.limit(0), *tokenizers).count() == 0
 
 
+def test_pairs_of_a_chunk_are_sorted_not_collected(spark, tokenizers):
+    docs = spark.createDataFrame([(1, "a word and another word")], "doc_id bigint, text string")
+    plan = alignment.link_agreement(docs, *tokenizers)._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" not in plan
+
+
 def test_ids_equal_the_tokenizers_on_any_letters():
     pick = random.Random(9)
     letters = "aZ9.,;:!?|)('-\" \t\n" * 3 + "İıßéÉΣσςǅΩ日本١²½ﬁ̇ ‍☃𝄞"
